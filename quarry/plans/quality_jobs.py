@@ -290,3 +290,77 @@ SELECT batch_id, count(*) AS rows, min(loaded_at) AS first_loaded_at, max(loaded
        count_if(wm_flag = 'Y') AS done_rows
 FROM alarm_raw GROUP BY batch_id
 """
+
+
+# ------------------------------------------------------- follow-up jobs
+
+ALARM_FIXES = {
+    # Replacement values the repair job gives every open alarm reject.
+    "date_time_notif": F.lit("2024-02-25 13:59:59").cast("timestamp"),
+    "tipo_notif": F.lit("H"),
+}
+
+_ALARM_BODY = list(ALARM.columns)
+
+
+def repair_alarm_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quarry.plans.rejects import repair_rejects
+    lake, _ = run_curation(spark, data_dir, ALARM)
+    added = repair_rejects(lake, ALARM, ALARM_FIXES)
+    return added.select(*_ALARM_BODY, "dq_status", "crtd_by")
+
+
+def resolve_resent_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quarry.plans.rejects import resolve_resent
+    lake, _ = run_curation(spark, data_dir, ALARM)
+    out = resolve_resent(lake, ALARM, "id_alarm", curation.now_utc())
+    return out.select("id_alarm", "tipo_notif", "dq_status")
+
+
+def reopen_alarm_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quarry.plans.rejects import reopen_rejects, repair_rejects
+    lake, _ = run_curation(spark, data_dir, ALARM)
+    repair_rejects(lake, ALARM, ALARM_FIXES)
+    out = reopen_rejects(lake, ALARM)
+    return out.select("id_alarm", "tipo_notif", "date_time_notif", "dq_status")
+
+
+def curate_topology(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quarry.plans import topology
+    lake = Lake(spark, new_area(spark, "curate-topology"))
+    drops = read_raw(spark, data_dir, "topology_drop")
+    topology.load_topology(lake, drops, curation.now_utc())
+    return lake.read(topology.TARGET).select(*topology.OUT_COLUMNS)
+
+
+def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts per layer and dataset after one curation run of every feed.
+
+    The counts are appended to a count-history table; the rows of this run are
+    returned.
+    """
+    from quarry.plans import topology
+    lake = Lake(spark, new_area(spark, "layer-counts"))
+    for spec in (ALARM, OUTAGE, MODEM, DEVICE):
+        run_curation(spark, data_dir, spec, lake=lake)
+    drops = read_raw(spark, data_dir, "topology_drop")
+    topology.load_topology(lake, drops, curation.now_utc())
+    target = lake.read(topology.TARGET)
+
+    def count(name):
+        return lake.read(name).count() if lake.exists(name) else 0
+
+    raw = {s.dataset: read_raw(spark, data_dir, s.raw_table).count() for s in (ALARM, OUTAGE, MODEM, DEVICE)}
+    raw["topology"] = drops.count()
+    cur = {s.dataset: count(s.curated) for s in (ALARM, OUTAGE, MODEM, DEVICE)}
+    cur["topology"] = target.where("side = 'curated'").count()
+    rej = {s.dataset: count(s.rejects) for s in (ALARM, OUTAGE, MODEM, DEVICE)}
+    rej["topology"] = target.where("side = 'rejected'").count()
+    at = curation.now_utc()
+    names = ["alarm", "breakdown", "cablemodem", "inhome", "topology"]
+    rows = [(layer, *[int(d[n]) for n in names], at) for layer, d in
+            (("raw", raw), ("curated", cur), ("rejected", rej))]
+    schema = "layer string, alarm bigint, breakdown bigint, cablemodem bigint, inhome bigint, topology bigint, counted_at timestamp"
+    out = spark.createDataFrame(rows, schema)
+    lake.append(out, "layer_count_history")
+    return lake.read("layer_count_history")

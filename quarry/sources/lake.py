@@ -59,3 +59,13 @@ class Lake:
     def truncate(self, name: str, schema: StructType) -> None:
         """Leave the table empty with the given schema."""
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
+
+
+def rewrite(lake: Lake, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace a table with ``df`` even when ``df`` reads that same table.
+
+    The new rows are first checkpointed to the shared checkpoint folder, which
+    cuts the lineage back to the files about to be replaced.
+    """
+    frozen = df.checkpoint(eager=True)
+    lake.overwrite(frozen, name, partition_by)
