@@ -294,11 +294,9 @@ FROM alarm_raw GROUP BY batch_id
 
 # ------------------------------------------------------- follow-up jobs
 
-ALARM_FIXES = {
-    # Replacement values the repair job gives every open alarm reject.
-    "date_time_notif": F.lit("2024-02-25 13:59:59").cast("timestamp"),
-    "tipo_notif": F.lit("H"),
-}
+def alarm_fixes() -> dict:
+    """Replacement values the repair job gives every open alarm reject."""
+    return {"date_time_notif": F.lit("2024-02-25 13:59:59").cast("timestamp"), "tipo_notif": F.lit("H")}
 
 _ALARM_BODY = list(ALARM.columns)
 
@@ -306,7 +304,7 @@ _ALARM_BODY = list(ALARM.columns)
 def repair_alarm_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.plans.rejects import repair_rejects
     lake, _ = run_curation(spark, data_dir, ALARM)
-    added = repair_rejects(lake, ALARM, ALARM_FIXES)
+    added = repair_rejects(lake, ALARM, alarm_fixes())
     return added.select(*_ALARM_BODY, "dq_status", "crtd_by")
 
 
@@ -320,7 +318,7 @@ def resolve_resent_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 def reopen_alarm_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.plans.rejects import reopen_rejects, repair_rejects
     lake, _ = run_curation(spark, data_dir, ALARM)
-    repair_rejects(lake, ALARM, ALARM_FIXES)
+    repair_rejects(lake, ALARM, alarm_fixes())
     out = reopen_rejects(lake, ALARM)
     return out.select("id_alarm", "tipo_notif", "date_time_notif", "dq_status")
 

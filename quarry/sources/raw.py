@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.session import table_path
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan table ``name`` under ``data_dir``; filters and projections push down."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Scan table ``name`` under ``data_dir``; filters and projections push down.
+
+    Zone-less Parquet timestamps are exposed as session (UTC) timestamps. With
+    ``spark.sql.parquet.inferTimestampNTZ.enabled=false`` (set by
+    :func:`quarry.session.get_session`) the scan already yields them and
+    filters on them push down; otherwise they are cast here.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if not any(isinstance(f.dataType, T.TimestampNTZType) for f in df.schema.fields):
+        return df
+    return df.select(*[F.col(f.name).cast("timestamp").alias(f.name) if isinstance(f.dataType, T.TimestampNTZType)
+                       else F.col(f.name) for f in df.schema.fields])
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
