@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.plans.feeds import FeedSpec
+from quarry.session import checkpoint
 from quarry.sources.lake import Lake, rewrite
 
 PARTITION = ["batch_id"]
@@ -42,7 +43,7 @@ def repair_rejects(lake: Lake, spec: FeedSpec, fixes: dict[str, Column]) -> Data
     body = [c for c in curated.columns if c != "batch_id"]
     fixed = in_repair.withColumn("dq_status", F.lit("R"))
     new = fixed.join(curated.select(spec.sk), spec.sk, "left_anti").select(*body, "batch_id")
-    frozen = new.checkpoint(eager=True)
+    frozen = checkpoint(new)
     lake.append(frozen, spec.curated, PARTITION)
 
     rewrite(lake, _set_status(lake.read(lake_rej), "RT", "R"), lake_rej, PARTITION)

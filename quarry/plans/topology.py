@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.plans.feeds import ACTOR
+from quarry.session import checkpoint
 from quarry.sources.lake import Lake
 
 KEY = ("num_hsi", "cod_gr_elem", "designation", "cod_pt")
@@ -80,7 +81,7 @@ def load_topology(lake: Lake, drops: DataFrame, run_at: dt.datetime) -> DataFram
     keys = ("side", *KEY)
     new = merge_insert(target, rows, keys).select(
         *rows.columns, F.lit(run_at).cast("timestamp").alias("crtd_dttm"), F.lit(ACTOR).alias("crtd_by"))
-    frozen = new.checkpoint(eager=True)
+    frozen = checkpoint(new)
     lake.append(frozen, TARGET, ["side"])
     return frozen.select(*OUT_COLUMNS)
 

@@ -74,3 +74,9 @@ def new_area(spark: SparkSession, name: str) -> str:
 
 def table_path(sf_dir: str, name: str) -> str:
     return os.path.join(sf_dir, f"{name}.parquet")
+
+
+def checkpoint(df):
+    """Materialise ``df`` reliably in the shared checkpoint folder, cutting its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

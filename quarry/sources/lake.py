@@ -67,5 +67,6 @@ def rewrite(lake: Lake, df: DataFrame, name: str, partition_by: Sequence[str] =
     The new rows are first checkpointed to the shared checkpoint folder, which
     cuts the lineage back to the files about to be replaced.
     """
-    frozen = df.checkpoint(eager=True)
+    from quarry.session import checkpoint
+    frozen = checkpoint(df)
     lake.overwrite(frozen, name, partition_by)
