@@ -12,7 +12,7 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def get_session(app: str = "quarry", master: str | None = None,
-                shuffle_partitions: int | None = None) -> SparkSession:
+                shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings every job here relies on.
 
     UTC session time zone (raw feeds carry zone-less timestamps), adaptive
@@ -33,6 +33,8 @@ def get_session(app: str = "quarry", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, str(value))
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.parquet.inferTimestampNTZ.enabled", "false")
