@@ -1,17 +1,17 @@
 """Consecutive row positions without a single global window.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one
-task. Here each partition numbers its own rows and adds the total of the
-partitions before it; only one small row per partition (the offsets) meets in
-one place, and it is broadcast back.
+task. Here, as in ``zipWithIndex``, one job counts the rows of each partition
+(one number per partition reaches the driver), and a second pass numbers each
+partition's rows from the total of the partitions before it. Only the small
+table of offsets is broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PID = "__pos_pid"
@@ -19,25 +19,25 @@ _MID = "__pos_mid"
 
 
 def with_position(df: DataFrame, col: str = "position", order: Sequence[Column | str] | None = None,
-                  start: int = 1, persist: bool = True) -> DataFrame:
+                  start: int = 1) -> DataFrame:
     """Add ``col`` numbering rows ``start, start+1, ...``.
 
     With ``order`` the numbering follows it (range partitioning, then a sort
-    inside each partition; make the order total to get a deterministic result).
-    Without it, rows keep their current physical order, which is stable for a
-    scan of fixed files.
+    inside each partition); make the order total so that repeated evaluation
+    numbers rows the same way. Without it, rows keep their physical order,
+    which is stable for a scan of fixed files.
     """
     if order:
         df = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = df.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
-    if persist:
-        tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__pos_n"))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PID, F.coalesce(F.sum("__pos_n").over(before), F.lit(0)).alias("__pos_off"))
+    counts = sorted((r[0], r[1]) for r in tagged.groupBy(_PID).agg(F.count(F.lit(1))).collect())
+    offsets, total = [], 0
+    for pid, n in counts:
+        offsets.append((pid, total))
+        total += n
+    spark = df.sparkSession
+    table = spark.createDataFrame(offsets or [(0, 0)], f"{_PID} int, __pos_off long")
     local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
-    return (
-        tagged.join(F.broadcast(offsets), _PID)
-        .withColumn(col, F.lit(start) + F.col("__pos_off") + local)
-        .drop(_PID, _MID, "__pos_off")
-    )
+    return (tagged.join(F.broadcast(table), _PID)
+            .withColumn(col, F.lit(start) + F.col("__pos_off") + local)
+            .drop(_PID, _MID, "__pos_off"))

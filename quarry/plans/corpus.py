@@ -175,6 +175,8 @@ def continue_text(spark: SparkSession, data_dir: str, steps: int = STEPS) -> Dat
     out = picks[0]
     for p in picks[1:]:
         out = out.unionByName(p)
+    ratio.unpersist()
+    uni.unpersist()
     return out
 
 
