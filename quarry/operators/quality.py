@@ -177,7 +177,13 @@ def strftime_to_spark(fmt: str) -> str:
     return out
 
 
+def casts_to(c: str, type_name: str) -> Column:
+    """Value converts to the type by the standard cast."""
+    return F.col(c).try_cast(type_name).isNotNull()
+
+
 TYPED_RULES: dict[str, Callable[..., Column]] = {
+    "casts_to": lambda c, d: casts_to(c, d["type"]),
     "regex_match": lambda c, d: regex_match(c, d["regex"]),
     "regex_not_match": lambda c, d: regex_not_match(c, d["regex"]),
     "less_than": lambda c, d: less_than(c, d["max"]),

@@ -55,3 +55,9 @@ def test_typed_json_rules_agree_with_text_rules(spark):
     from quarry.operators.quality import combined_predicate
     got = [r[0] for r in df.select(combined_predicate(rules)).collect()]
     assert got == [True, False, False, False]
+
+
+def test_json_rules_mean_the_same_as_rule_table(spark, odd):
+    rows = q.rules_from_json_report(spark, odd).collect()
+    assert len(rows) == 9
+    assert all(r.sql_failures == r.typed_failures for r in rows)
