@@ -365,12 +365,13 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rules_from_json_report(spark: SparkSession, data_dir: str, rules_json: str | None = None) -> DataFrame:
-    """Typed JSON rules next to the rule-table rules they restate, with failures of each on the raw feed.
+    """Typed JSON rules next to the rule-table rules they restate, per dataset and column.
 
     The JSON document (the library's default rule file unless given) is
-    loaded into named predicates; for every active rule-table rule the typed
-    rule of the same dataset and position is evaluated on the same raw rows.
-    Equal failure counts show the two rule forms mean the same.
+    loaded into named predicates. For every column with active rules, the
+    rows failing any rule-table rule and the rows failing any typed rule are
+    counted on the same raw feed in one pass; equal counts show the two rule
+    forms mean the same.
     """
     import importlib.resources
     from quarry.operators.quality import rules_from_json
@@ -380,20 +381,21 @@ def rules_from_json_report(spark: SparkSession, data_dir: str, rules_json: str |
     for spec in (ALARM, OUTAGE, MODEM, DEVICE):
         sql_rules = rules_for(table_rules, spec.dataset)
         typed = rules_from_json(text, spec.dataset)
-        raw = read_raw(spark, data_dir, spec.raw_table)
+        columns = sorted({r.name.upper() for r in sql_rules} | {r.name.upper() for r in typed})
+        if not columns:
+            continue
         aggs, rows = [], []
-        for i, r in enumerate(sql_rules):
-            t = typed[i] if i < len(typed) else None
-            aggs += [F.count_if(~r.passes()).alias(f"s{i}"),
-                     (F.count_if(~t.passes()) if t is not None else F.lit(None).cast("bigint")).alias(f"t{i}")]
-            rows.append(F.struct(F.lit(spec.dataset).alias("dataset"), F.lit(r.seq).alias("seq"),
-                                 F.lit(r.name).alias("column_name"),
-                                 F.lit(t.condition if t is not None else None).alias("typed_rule"),
+        for i, col in enumerate(columns):
+            s_ok = combined_predicate([r for r in sql_rules if r.name.upper() == col])
+            t_rules = [r for r in typed if r.name.upper() == col]
+            t_ok = combined_predicate(t_rules)
+            aggs += [F.count_if(~s_ok).alias(f"s{i}"), F.count_if(~t_ok).alias(f"t{i}")]
+            rows.append(F.struct(F.lit(spec.dataset).alias("dataset"), F.lit(col).alias("column_name"),
+                                 F.lit(",".join(r.condition for r in t_rules)).alias("typed_rules"),
                                  F.col(f"s{i}").alias("sql_failures"), F.col(f"t{i}").alias("typed_failures")))
-        if aggs:
-            parts.append(raw.agg(*aggs).select(F.inline(F.array(*rows))))
+        raw = read_raw(spark, data_dir, spec.raw_table)
+        parts.append(raw.agg(*aggs).select(F.inline(F.array(*rows))))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select("dataset", F.col("seq").cast("int"), "column_name", "typed_rule", "sql_failures",
-                      "typed_failures")
+    return out

@@ -59,5 +59,5 @@ def test_typed_json_rules_agree_with_text_rules(spark):
 
 def test_json_rules_mean_the_same_as_rule_table(spark, odd):
     rows = q.rules_from_json_report(spark, odd).collect()
-    assert len(rows) == 9
+    assert len(rows) == 8
     assert all(r.sql_failures == r.typed_failures for r in rows)
