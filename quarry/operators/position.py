@@ -28,7 +28,10 @@ def with_position(df: DataFrame, col: str = "position", order: Sequence[Column |
     which is stable for a scan of fixed files.
     """
     if order:
-        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+        # An explicit partition count: adaptive execution never coalesces it, so the counting
+        # pass and the numbering pass see the same partitions.
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        df = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = df.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
     counts = sorted((r[0], r[1]) for r in tagged.groupBy(_PID).agg(F.count(F.lit(1))).collect())
     offsets, total = [], 0

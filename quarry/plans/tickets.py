@@ -28,7 +28,7 @@ from quarry.operators import metrics as M
 from quarry.operators.models import (c_to_reg, margin, positive_probability, save_pipeline,
                                      scaled_pipeline, tree_leaf_rules)
 from quarry.operators.position import with_position
-from quarry.session import new_area
+from quarry.session import checkpoint, new_area
 from quarry.sources.raw import read_raw
 
 CUTOFF = dt.datetime(2024, 4, 1)
@@ -508,7 +508,7 @@ def fit_stacking(spark: SparkSession, data_dir: str, folds: int = 5, k: int = 5)
     def base_outputs(fit_rows: DataFrame, apply_rows: DataFrame) -> DataFrame:
         n = fit_rows.count()
         svc = LinearSVC(labelCol="label", featuresCol="features", regParam=c_to_reg(1.0, n),
-                        standardization=False, maxIter=200).fit(fit_rows)
+                        standardization=False, maxIter=25, tol=1e-4).fit(fit_rows)
         tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=5, seed=SEED).fit(fit_rows)
         out = svc.transform(apply_rows).select("rid", margin().alias("svm"))
         t = tree.transform(apply_rows).select("rid", positive_probability().alias("tree"))
@@ -522,9 +522,11 @@ def fit_stacking(spark: SparkSession, data_dir: str, folds: int = 5, k: int = 5)
         return near.join(labels, "neighbor_id").groupBy(F.col("query_id").alias("rid")).agg(
             F.avg("nl").alias("knn"))
 
-    parts = []
-    for f in range(folds):
-        parts.append(base_outputs(tr.where(F.col("fold") != f), tr.where(F.col("fold") == f)))
+    # The fold fits are independent Spark jobs; submit them concurrently.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        parts = list(pool.map(lambda f: checkpoint(base_outputs(tr.where(F.col("fold") != f),
+                                                                tr.where(F.col("fold") == f))), range(folds)))
     oof = parts[0]
     for p in parts[1:]:
         oof = oof.unionByName(p)
