@@ -97,3 +97,14 @@ def class_report(df: DataFrame, actual: str, predicted: str, classes: Sequence[s
     rows.append(("weighted avg", *weighted, total))
     rows.append(("accuracy", None, None, r["right"] / total if total else 0.0, total))
     return spark.createDataFrame(rows, "name string, precision double, recall double, f1 double, support bigint")
+
+
+def grouped_roc_auc(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
+    """ROC AUC per group (ties counting half), from per-(group, score) class counts."""
+    grouped = df.groupBy(group, F.col(score).cast("double").alias("s")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    w = Window.partitionBy(group).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
+    cum = grouped.withColumn("neg_before", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    return cum.groupBy(group).agg(
+        (F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5))
+         / (F.sum("pos") * F.sum("neg"))).alias("auc"))

@@ -362,25 +362,38 @@ def grid_search(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 5) -> DataFrame:
-    """Drop in test AUC when one feature is permuted among the test rows (Breiman 2001)."""
+    """Drop in test AUC when one feature is permuted among the test rows (Breiman 2001).
+
+    All feature-and-repeat permutations are built in one pass: each copy of
+    the feature's values is ordered by its own seeded hash (one distributed
+    range sort over all copies), paired with the rows by position, scored by
+    the forest in a single transform, and the AUC of every copy comes from one
+    grouped rank-sum.
+    """
     train, test = ticket_data(spark, data_dir)
     model = forest_model(train)
     key = F.concat_ws("|", *[F.col(c).cast("string") for c in ID])
-    base_rows = with_position(test.withColumn("__key", key), "__pos", order=["__key", *FEATURES, "label"])
-    base_rows = base_rows.persist(StorageLevel.MEMORY_AND_DISK)
-    base = M.roc_auc(_prob_out(model.transform(base_rows)), "label", "probability")
+    base = checkpoint(with_position(test.withColumn("__key", key), "__pos", order=["__key", *FEATURES, "label"]))
+    n = base.count()
+    groups = [(gi * repeats + r, f, r) for gi, f in enumerate(FEATURES) for r in range(repeats)]
+    copies = None
+    for gid, f, r in groups:
+        c = base.select(F.lit(gid).alias("gid"), "__pos", F.col(f).alias("__v"),
+                        seeded_hash(SEED, F.lit(f), F.lit(r), F.col("__key"), F.col("__pos")).alias("__h"))
+        copies = c if copies is None else copies.unionByName(c)
+    ranked = with_position(copies, "__g", order=["gid", "__h", "__pos"])
+    shuffled = ranked.select("gid", (F.col("__g") - F.col("gid") * F.lit(n)).alias("__pos"), "__v")
+    perm = shuffled.join(base, "__pos")
+    for gi, f in enumerate(FEATURES):
+        mine = (F.col("gid") >= gi * repeats) & (F.col("gid") < (gi + 1) * repeats)
+        perm = perm.withColumn(f, F.when(mine, F.col("__v")).otherwise(F.col(f)))
+    scored = model.transform(perm.drop("__v")).select("gid", "label", positive_probability().alias("p"))
+    aucs = {r["gid"]: r["auc"] for r in M.grouped_roc_auc(scored, "gid", "label", "p").collect()}
+    baseline = M.roc_auc(model.transform(base).select("label", positive_probability().alias("p")), "label", "p")
     out = []
-    for f in FEATURES:
-        drops = []
-        for r in range(repeats):
-            h = seeded_hash(SEED, F.lit(f), F.lit(r), F.col("__key"), F.col("__pos"))
-            shuffled = with_position(base_rows.select(F.col(f).alias("__v"), h.alias("__h"), "__pos"),
-                                     "__src", order=["__h", "__pos"]).select(F.col("__src").alias("__pos"), "__v")
-            permuted = base_rows.join(shuffled, "__pos").withColumn(f, F.col("__v")).drop("__v")
-            auc = M.roc_auc(_prob_out(model.transform(permuted)), "label", "probability")
-            drops.append(base - auc)
+    for gi, f in enumerate(FEATURES):
+        drops = [baseline - aucs[gi * repeats + r] for r in range(repeats)]
         out.append((f, float(np.mean(drops)), float(np.std(drops, ddof=1)) if len(drops) > 1 else 0.0))
-    base_rows.unpersist()
     return spark.createDataFrame(out, "feature string, mean_drop double, std_drop double")
 
 
