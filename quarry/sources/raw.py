@@ -17,6 +17,9 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     :func:`quarry.session.get_session`) the scan already yields them and
     filters on them push down; otherwise they are cast here.
     """
+    # Raw feeds carry zone-less UTC times; dates and epoch conversions assume a UTC session.
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     df = spark.read.parquet(table_path(data_dir, name))
     if not any(isinstance(f.dataType, T.TimestampNTZType) for f in df.schema.fields):
         return df
