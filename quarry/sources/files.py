@@ -121,3 +121,18 @@ def stream_files(spark: SparkSession, path: str, fmt: str = "parquet", schema: S
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(stream_path(path))
+
+
+def ingest_responses(requests: DataFrame, fetch, schema: StructType | str, request_col: str = "request") -> DataFrame:
+    """Call ``fetch(request) -> JSON text`` for every request row, in Python tasks, and parse the responses.
+
+    The caller supplies ``fetch`` (an API client); calls run in parallel
+    across partitions, and the JSON is parsed on the JVM side.
+    """
+    def call(batches):
+        for pdf in batches:
+            yield pd.DataFrame({request_col: pdf[request_col], "response": [fetch(r) for r in pdf[request_col]]})
+
+    raw = requests.select(F.col(request_col).cast("string")).mapInPandas(
+        call, f"{request_col} string, response string")
+    return raw.select(request_col, F.from_json("response", schema).alias("record")).select(request_col, "record.*")
