@@ -231,7 +231,8 @@ def toll_traffic_by_plaza(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_stream(spark: SparkSession, source: str, shoppers: DataFrame, lake: Lake,
                  max_files_per_trigger: int | None = None) -> None:
-    """Cleaned orders by order date (and batch), dropped-row counts, summary refreshed per batch."""
+    """Cleaned orders by order date (and batch), dropped-row counts, and the summary of the
+    order dates each batch touched refreshed after it."""
     from quarry.plans.orders import clean_orders, sales_summary
     stream = stream_files(spark, source, max_files_per_trigger=max_files_per_trigger)
 
@@ -240,8 +241,20 @@ def order_stream(spark: SparkSession, source: str, shoppers: DataFrame, lake: La
         lake.replace_partitions(_with_epoch(dropped, epoch), "order_drop_counts", [EPOCH])
         cleaned = _with_epoch(clean_orders(batch, shoppers), epoch)
         lake.replace_partitions(cleaned, "orders_clean", ["order_date", EPOCH])
-        if lake.exists("orders_clean"):
-            lake.overwrite(sales_summary(lake.read("orders_clean")), "sales_summary")
+        if not lake.exists("orders_clean"):
+            return
+        # Refresh only the order dates this batch touched (a handful per batch): the
+        # partition filter prunes the cleaned table to those dates.
+        dates = [r[0] for r in lake.read("orders_clean").where(F.col(EPOCH) == epoch)
+                 .select("order_date").distinct().collect()]
+        if not dates:
+            return
+        known = [d for d in dates if d is not None]
+        touched = F.col("order_date").isin(known) if known else F.lit(False)
+        if len(known) < len(dates):
+            touched = touched | F.col("order_date").isNull()
+        fresh = sales_summary(lake.read("orders_clean").where(touched))
+        lake.replace_partitions(fresh, "sales_summary", ["order_date"])
 
     drain(stream, lake, "orders", handle)
 
@@ -251,7 +264,8 @@ def orders_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     from quarry.sources.raw import read_raw
     lake = Lake(spark, new_area(spark, "order-stream"))
     order_stream(spark, table_path(data_dir, "order_feed"), read_raw(spark, data_dir, "shopper"), lake)
-    return lake.read("sales_summary")
+    return lake.read("sales_summary").select("city", "order_date", "customer_id", "customer_name", "curr",
+                                             "sales", "qty", "items")
 
 
 # ------------------------------------------------------ reference SQL (DuckDB)

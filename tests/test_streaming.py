@@ -64,3 +64,20 @@ def test_reformat_ctime(spark):
     df = spark.createDataFrame([("Fri Mar  1 09:05:07 2024",), ("junk",), (None,)], "s string")
     got = [r[0] for r in df.select(reformat_ctime("s")).collect()]
     assert got == [dt.datetime(2024, 3, 1, 9, 5, 7), None, None]
+
+
+def test_order_stream_in_several_batches_equals_batch(spark, sf001):
+    from quarry.plans.orders import clean_orders, sales_summary
+    landing = tempfile.mkdtemp(prefix="orders-")
+    feed = spark.read.parquet(f"{sf001}/order_feed.parquet")
+    files = sorted(r[0] for r in feed.select("source_file").distinct().collect())[:4]
+    for i, f in enumerate(files):
+        feed.where(F.col("source_file") == f).coalesce(1).write.parquet(os.path.join(landing, f"f{i}"))
+    shoppers = spark.read.parquet(f"{sf001}/shopper.parquet")
+    lake = Lake(spark, new_area(spark, "t-orders"))
+    j.order_stream(spark, os.path.join(landing, "*"), shoppers, lake, max_files_per_trigger=1)
+    got = sorted(tuple(r) for r in lake.read("sales_summary").select(
+        "city", "order_date", "customer_id", "customer_name", "curr", "sales", "qty", "items").collect())
+    landed = spark.read.parquet(os.path.join(landing, "*"))
+    want = sorted(tuple(r) for r in sales_summary(clean_orders(landed, shoppers)).collect())
+    assert got == want
