@@ -23,7 +23,6 @@ import datetime as dt
 import getpass
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +30,7 @@ from pyspark.sql import types as T
 from quarry.operators.position import with_position
 from quarry.operators.quality import Rule, flag_rows
 from quarry.plans.feeds import ACTOR, FeedSpec
+from quarry.session import checkpoint
 from quarry.sources.lake import Lake
 
 NEW_FLAGS = ("N", "NT")
@@ -115,18 +115,17 @@ def curate(spark: SparkSession, raw: DataFrame, rules: list[Rule], spec: FeedSpe
     rows = claimed_rows(raw, claims, n_claims, claim_all)
     typed = conform(flag_rows(rows, rules), spec, run_at)
     start = next_key(lake, spec, claims)
-    keyed = with_position(typed, spec.sk, start=start).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        body = [spec.sk, *spec.columns, "dq_status", "crtd_dttm", "crtd_by"]
-        lake.replace_partitions(keyed.where("good_flag = 1").select(*body, "batch_id"),
-                                spec.curated, ["batch_id"])
-        raw_cols = [f"raw_{c}" for c in spec.conversions]
-        lake.replace_partitions(keyed.where("good_flag = 0").select(*body, "failed_rules", *raw_cols, "batch_id"),
-                                spec.rejects, ["batch_id"])
-        counts = keyed.agg(F.count_if(F.col("good_flag") == 1).alias("good"),
-                           F.count_if(F.col("good_flag") == 0).alias("bad")).first()
-    finally:
-        keyed.unpersist()
+    # Checkpointed, not just cached: if an executor is lost, both writes still see the
+    # same surrogate key on every row.
+    keyed = checkpoint(with_position(typed, spec.sk, start=start))
+    body = [spec.sk, *spec.columns, "dq_status", "crtd_dttm", "crtd_by"]
+    lake.replace_partitions(keyed.where("good_flag = 1").select(*body, "batch_id"),
+                            spec.curated, ["batch_id"])
+    raw_cols = [f"raw_{c}" for c in spec.conversions]
+    lake.replace_partitions(keyed.where("good_flag = 0").select(*body, "failed_rules", *raw_cols, "batch_id"),
+                            spec.rejects, ["batch_id"])
+    counts = keyed.agg(F.count_if(F.col("good_flag") == 1).alias("good"),
+                       F.count_if(F.col("good_flag") == 0).alias("bad")).first()
     good, bad = int(counts["good"]), int(counts["bad"])
     bounds = claims.agg(F.min("batch_id"), F.max("batch_id")).first()
     claim_key = f"{bounds[0]}-{bounds[1]}-{n_claims}"
