@@ -1,12 +1,12 @@
 """Row expectations in three modes: drop violating rows, fail the load, or warn.
 
-Violations are counted with ``Observation`` during the same pass that
-produces the rows, so no extra scan is needed for the metrics.
+Violation counts come back as a one-row DataFrame, computed when the caller
+asks for it (for example once per micro-batch, next to the write).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -20,15 +20,18 @@ def expect_unless(cond: Column, exempt: Column) -> Column:
     return cond | F.coalesce(exempt, F.lit(False))
 
 
-def expect_drop(df: DataFrame, name: str, cond: Column) -> tuple[DataFrame, Observation]:
-    obs = Observation(f"drop_{name}")
-    counted = df.observe(obs, F.count_if(violates(cond)).alias("violations"))
-    return counted.where(~violates(cond)), obs
+def violation_count(df: DataFrame, name: str, cond: Column) -> DataFrame:
+    return df.agg(F.lit(name).alias("expectation"), F.count_if(violates(cond)).alias("violations"))
 
 
-def expect_warn(df: DataFrame, name: str, cond: Column) -> tuple[DataFrame, Observation]:
-    obs = Observation(f"warn_{name}")
-    return df.observe(obs, F.count_if(violates(cond)).alias("violations")), obs
+def expect_drop(df: DataFrame, name: str, cond: Column) -> tuple[DataFrame, DataFrame]:
+    """Rows that meet the expectation, and the count of those dropped."""
+    return df.where(~violates(cond)), violation_count(df, name, cond)
+
+
+def expect_warn(df: DataFrame, name: str, cond: Column) -> tuple[DataFrame, DataFrame]:
+    """All rows, and the count of those that violate the expectation."""
+    return df, violation_count(df, name, cond)
 
 
 class ExpectationFailed(RuntimeError):

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,14 +40,9 @@ def clear_table(spark: SparkSession, name: str, drop: bool = False) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {name}" if drop else f"TRUNCATE TABLE {name}")
 
 
-def insert_rows(df: DataFrame, target_schema: StructType, name: str | None = None) -> tuple[DataFrame, Observation]:
-    """Rows aligned by column name to the target schema, with an observed row count.
-
-    The count is available from the returned observation once the rows are
-    written (``obs.get["rows"]``).
-    """
-    obs = Observation(name or "insert_rows")
-    return df.to(target_schema).observe(obs, F.count(F.lit(1)).alias("rows")), obs
+def insert_rows(df: DataFrame, target_schema: StructType) -> DataFrame:
+    """Rows aligned by column name (and cast) to the target schema, ready to append."""
+    return df.to(target_schema)
 
 
 def update_where(df: DataFrame, cond: Column, sets: dict[str, Column]) -> DataFrame:

@@ -16,7 +16,8 @@ from quarry.session import get_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(app="quarry-tests", master="local[4]", shuffle_partitions=8)
+    session = get_session(app="quarry-tests", master="local[4]", shuffle_partitions=8,
+                          conf={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-test-"))

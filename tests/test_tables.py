@@ -32,8 +32,8 @@ def test_merge_update_only_matched(spark):
 
 def test_expectations(spark):
     df = spark.createDataFrame([(1, "a@b.com"), (2, None), (3, "bad")], "id int, email string")
-    kept, obs = ex.expect_drop(df, "email", F.col("email").rlike("@"))
-    assert kept.count() == 1 and obs.get["violations"] == 2
+    kept, counts = ex.expect_drop(df, "email", F.col("email").rlike("@"))
+    assert kept.count() == 1 and counts.first().violations == 2
     with pytest.raises(ex.ExpectationFailed):
         ex.expect_fail(df, "id", F.col("id") < 3)
     waived = ex.expect_unless(F.col("email").rlike("@"), F.col("id") == 3)
