@@ -119,7 +119,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     id don't count as earlier than each other; a NULL id is smaller than all others. NULL and
     empty texts have no words.
     """
-    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select("doc_id", F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
 
     def send_anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
