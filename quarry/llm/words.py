@@ -30,6 +30,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 CASELESS_VALUES = BYTE_VALUES.copy()
 CASELESS_VALUES[65:91] = BYTE_VALUES[97:123]
+#: Bytes of letters and digits; those of other scripts count as letters.
+PLAIN = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 
 
 class Words(NamedTuple):
@@ -40,6 +42,8 @@ class Words(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    #: Where each text begins in ``data``, and where the last one ends.
+    bounds: np.ndarray
 
     def owner(self) -> np.ndarray:
         """The text that each word is in."""
@@ -53,8 +57,8 @@ def _powers(count: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(found)
 
 
-def find_words(texts: pa.Array, caseless: bool = False) -> Words:
-    """Words of a column of strings; NULL has none.
+def find_words(texts: pa.Array, caseless: bool = False, plain: bool = False) -> Words:
+    """Words of a column of strings; NULL has none. ``plain`` words have no ASCII punctuation either.
 
     A word's hash is a polynomial in its bytes modulo 2**64, from differences of running sums.
     """
@@ -63,7 +67,7 @@ def find_words(texts: pa.Array, caseless: bool = False) -> Words:
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]] if data else np.empty(0, np.uint8)
     bounds = bounds - bounds[0]
-    inside = (data != 32) & ((data - np.uint8(9)) > 4)
+    inside = PLAIN[data] if plain else (data != 32) & ((data - np.uint8(9)) > 4)
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
     stops[:-1] &= ~inside[1:]
@@ -75,7 +79,7 @@ def find_words(texts: pa.Array, caseless: bool = False) -> Words:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((CASELESS_VALUES if caseless else BYTE_VALUES)[data] * _powers(len(data), base), out=sums[1:])
     back = _powers(len(data) + 1, pow(base, -1, 1 << 64))[starts]
-    return Words(mix((sums[ends] - sums[starts]) * back), np.searchsorted(starts, bounds), starts, ends, data)
+    return Words(mix((sums[ends] - sums[starts]) * back), np.searchsorted(starts, bounds), starts, ends, data, bounds)
 
 
 def hash_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
