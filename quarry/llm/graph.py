@@ -22,6 +22,7 @@ def components(edges: DataFrame) -> DataFrame:
     with the logarithm of the nodes. A node with very many edges is one key of a join, whose
     partitions adaptive execution splits. Edges from a node to itself make it a component.
     """
+    edges = stored(edges, "links")
     loops = edges.select(F.col("a").alias("id")).unionByName(edges.select(F.col("b").alias("id"))).distinct()
     now = stored(edges.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     seen = None

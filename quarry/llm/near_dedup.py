@@ -61,6 +61,24 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return np.where(filled, registers, 0).astype(np.uint16).reshape(len(sets), REGISTERS)
 
 
+def fill(registers: np.ndarray) -> np.ndarray:
+    """Signatures in which each empty register repeats another one, chosen by its position alone.
+
+    Without this, texts that are too short to fill the registers would look alike for a single
+    common shingle. Registers still agree as often as the sets do.
+    """
+    filled, given = registers.copy(), registers > 0
+    rows, places = np.nonzero(~given & given.any(axis=1)[:, None])
+    tries = 0
+    while len(rows):
+        tries += 1
+        other = (mix(places.astype(np.uint64) + np.uint64(tries * REGISTERS)) % np.uint64(REGISTERS)).astype(np.int64)
+        hit = given[rows, other]
+        filled[rows[hit], places[hit]] = registers[rows[hit], other[hit]]
+        rows, places = rows[~hit], places[~hit]
+    return filled
+
+
 def bands(registers: np.ndarray) -> list[np.ndarray]:
     """One key for each band of a signature that isn't empty."""
     packed = np.ascontiguousarray(registers).view(np.uint64)
@@ -120,7 +138,7 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
             digests = [np.array([s.sum(), mix(s).sum(), len(s)], np.uint64).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands(signatures(sets)), pa.list_(pa.int64()))], ["id", "n_shingles", "same", "bands"])
+                 pa.array(bands(fill(signatures(sets))), pa.list_(pa.int64()))], ["id", "n_shingles", "same", "bands"])
 
     signed = stored(texts.mapInArrow(sign, "id long, n_shingles long, same binary, bands array<long>"), "signatures")
     full = signed.filter("n_shingles > 0")
