@@ -71,7 +71,7 @@ def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     stay = match_documents(docs, index).groupBy("digest", "doc_id").agg(
         F.max("kept").alias("kept"), F.count("*").alias("rows")).filter("kept")
     row = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), text_digest().alias("text_digest"))
-    found = row.join(stay, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_digest") == F.col("digest")))
+    found = row.join(stay.hint("merge"), F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("text_digest") == F.col("digest")))
     repeated = found.filter("rows > 1").dropDuplicates(["text_digest", "id"])
     return found.filter("rows = 1").unionByName(repeated).select("doc.*")
 

@@ -163,8 +163,9 @@ def _links(texts: DataFrame, clusters: DataFrame, width: int, percent: int) -> D
 
     Small clusters share a task. A large one is dealt into parts, and each two parts meet.
     """
-    members = clusters.join(texts, "id").dropDuplicates(["id"]).withColumn("bytes", F.octet_length("text"))
-    sizes = clusters.join(texts.select("id", F.octet_length("text").alias("bytes")), "id").groupBy("root").agg(
+    # Both joins are by shuffle at any size: the clusters grow with the documents and are never broadcast.
+    members = texts.join(clusters.hint("merge"), "id").dropDuplicates(["id"]).withColumn("bytes", F.octet_length("text"))
+    sizes = texts.select("id", F.octet_length("text").alias("bytes")).join(clusters.hint("merge"), "id").groupBy("root").agg(
         F.sum("bytes").alias("all"))
     parts = F.ceil(F.col("all") / PART_BYTES).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
@@ -190,7 +191,7 @@ def _links(texts: DataFrame, clusters: DataFrame, width: int, percent: int) -> D
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` without those that are near-duplicates of one with a smaller doc_id. See near_groups."""
     gone = near_groups(docs, width, percent).filter("NOT kept").select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    return docs.join(gone.hint("merge"), docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,9 +157,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                                            pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept_text"])
 
+    # What is found grows with the documents, so it is never broadcast.
     common = compare(_in_blocks(send_anchors, SENT, texts.select("id", "text")), False)
-    repeated = compare(_in_blocks(send_windows, SENT, texts.join(common, "id", "left")), True)
-    return _in_blocks(cut, "doc_id long, n_words long, n_removed long, kept_text string", texts.join(repeated, "id", "left"))
+    repeated = compare(_in_blocks(send_windows, SENT, texts.join(common.hint("merge"), "id", "left")), True)
+    return _in_blocks(cut, "doc_id long, n_words long, n_removed long, kept_text string", texts.join(repeated.hint("merge"), "id", "left"))
 
 
 def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
