@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint
+
 
 def _safe_div(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
@@ -40,7 +42,8 @@ def prefix_sums(df: DataFrame, order: str, cols: Sequence[str]) -> DataFrame:
     Range partitioning plus per-partition windows and broadcast partition
     offsets; no single task sees all rows.
     """
-    ranged = df.repartitionByRange(order).withColumn("__pid", F.spark_partition_id())
+    # Checkpointed: range bounds are sampled anew each time, and both passes need the same.
+    ranged = checkpoint(df.repartitionByRange(order).withColumn("__pid", F.spark_partition_id()))
     within = Window.partitionBy("__pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.select("*", *[F.coalesce(F.sum(c).over(within), F.lit(0)).alias(f"__b_{c}") for c in cols])
     totals = ranged.groupBy("__pid").agg(*[F.sum(c).alias(f"__t_{c}") for c in cols])

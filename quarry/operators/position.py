@@ -25,16 +25,16 @@ def with_position(df: DataFrame, col: str = "position", order: Sequence[Column |
     """Add ``col`` numbering rows ``start, start+1, ...``.
 
     With ``order`` the numbering follows it (range partitioning, then a sort
-    inside each partition, checkpointed); make the order total so ties are
-    numbered deterministically. Without it, rows keep their physical order,
-    which is stable for a scan of fixed files or a map-only plan over one;
-    inputs that end in a shuffle should be given an order.
+    inside each partition); make the order total so ties are numbered
+    deterministically. Without it, rows keep their physical order.
+
+    The rows are checkpointed before they are numbered. Both passes read the same
+    partitions then; those of a shuffle can differ from one run of a plan to the next.
     """
     if order:
-        # Range bounds come from a sample whose seed depends on the job, so the
-        # sorted partitions are checkpointed once and both passes read them.
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        df = checkpoint(df.repartitionByRange(parts, *order).sortWithinPartitions(*order))
+        df = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    df = checkpoint(df)
     tagged = df.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id())
     counts = sorted((r[0], r[1]) for r in tagged.groupBy(_PID).agg(F.count(F.lit(1))).collect())
     offsets, total = [], 0

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -104,13 +104,20 @@ def crosstab(df: DataFrame, row: str, col: str, values: Sequence[str]) -> DataFr
             .fillna(0, subset=list(values)))
 
 
+def correlation(a: Column, b: Column) -> Column:
+    """Pearson correlation over rows where both are non-NULL; NULL if either is constant there."""
+    both = a.isNotNull() & b.isNotNull()
+    x, y = F.when(both, a).cast("double"), F.when(both, b).cast("double")
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair, each over rows where both are non-NULL."""
     x = {c: F.col(c).cast("double") for c in cols}
     aggs = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            aggs.append(F.corr(x[a], x[b]).alias(f"c{i}_{j}"))
+            aggs.append(correlation(x[a], x[b]).alias(f"c{i}_{j}"))
     one = df.agg(*aggs)
     pairs = F.inline(F.array(*[
         F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"c{i}_{j}").alias("corr"))

@@ -184,8 +184,8 @@ def casts_to(c: str, type_name: str) -> Column:
 
 TYPED_RULES: dict[str, Callable[..., Column]] = {
     "casts_to": lambda c, d: casts_to(c, d["type"]),
-    "regex_match": lambda c, d: regex_match(c, d["regex"]),
-    "regex_not_match": lambda c, d: regex_not_match(c, d["regex"]),
+    "regex_match": lambda c, d: regex_match(c, d["pattern"]),
+    "regex_not_match": lambda c, d: regex_not_match(c, d["pattern"]),
     "less_than": lambda c, d: less_than(c, d["max"]),
     "at_most": lambda c, d: at_most(c, d["max"], bool(d.get("of_length", False))),
     "not_in_set": lambda c, d: not_in_set(c, d["values"]),
@@ -195,21 +195,14 @@ TYPED_RULES: dict[str, Callable[..., Column]] = {
 
 
 def rules_from_json(text: str, dataset: str) -> list[Rule]:
-    """Typed rules ``{dataset: [{column_name, dq_rules: [{rule, data}]}]}``.
+    """The typed rules of one dataset from a document with a list ``rules`` of ``dataset``, ``column``, ``kind`` and ``args``.
 
     Patterns are passed to ``rlike`` directly, never through SQL text, so no
     escaping is lost.
     """
-    doc = json.loads(text)
-    out, seq = [], 0
-    for entry in doc.get(dataset, []):
-        col = entry["column_name"]
-        for item in entry.get("dq_rules", []):
-            seq += 1
-            builder = TYPED_RULES[item["rule"]]
-            out.append(Rule(name=col, predicate=builder(col.lower(), item.get("data", {})),
-                            dataset=dataset, seq=seq, condition=item["rule"]))
-    return out
+    rules = [r for r in json.loads(text)["rules"] if r["dataset"] == dataset]
+    return [Rule(name=r["column"], predicate=TYPED_RULES[r["kind"]](r["column"].lower(), r.get("args", {})),
+                 dataset=dataset, seq=k, condition=r["kind"]) for k, r in enumerate(rules, 1)]
 
 
 # ------------------------------------------------------------- flagging

@@ -184,7 +184,7 @@ def fit_word_vectors(spark: SparkSession, data_dir: str, size: int = 32) -> Data
     from pyspark.ml.feature import Word2Vec
     from pyspark.ml.functions import vector_to_array
     docs = _docs(spark, data_dir).select(vocab_words(F.col("text")).alias("words")).where(F.size("words") > 0)
-    model = Word2Vec(vectorSize=size, minCount=2, seed=42, inputCol="words", outputCol="v", maxIter=1).fit(docs)
+    model = Word2Vec(vectorSize=size, minCount=1, seed=42, numPartitions=docs.rdd.getNumPartitions(), inputCol="words", outputCol="v", maxIter=1).fit(docs)
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
@@ -264,11 +264,11 @@ def close_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
                                                    | low.contains("thank you"))))
     close = conv.groupBy("conv_id").agg(F.min(F.when(closes, F.col("turn"))).alias("close_turn"))
     kept = conv.join(close, "conv_id").where(
-        (F.col("role") != "system") & (F.col("close_turn").isNull() | (F.col("turn") <= F.col("close_turn"))))
+        ~F.col("role").eqNullSafe("system") & (F.col("close_turn").isNull() | (F.col("turn") <= F.col("close_turn"))))
     lines = kept.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("t"))
     out = close.join(lines, "conv_id", "left")
     return out.select("conv_id", "close_turn", F.coalesce(
-        F.transform("t", lambda x: F.concat(x["role"], F.lit(": "), x["text"])),
+        F.transform("t", lambda x: F.concat(F.coalesce(x["role"], F.lit("")), F.lit(": "), F.coalesce(x["text"], F.lit("")))),
         F.array().cast("array<string>")).alias("transcript"))
 
 
@@ -395,8 +395,8 @@ WITH c AS (
                                   OR contains(lower(text), 'have a great day') OR contains(lower(text), 'thank you')))
                            THEN turn END) AS close_turn
   FROM conversations GROUP BY conv_id),
-k AS (SELECT x.conv_id, list(x.role || ': ' || x.text ORDER BY x.turn, x.role, x.text) AS t
+k AS (SELECT x.conv_id, list(coalesce(x.role, '') || ': ' || coalesce(x.text, '') ORDER BY x.turn, x.role, x.text) AS t
       FROM conversations x JOIN c USING (conv_id)
-      WHERE x.role <> 'system' AND (c.close_turn IS NULL OR x.turn <= c.close_turn) GROUP BY x.conv_id)
+      WHERE x.role IS DISTINCT FROM 'system' AND (c.close_turn IS NULL OR x.turn <= c.close_turn) GROUP BY x.conv_id)
 SELECT c.conv_id, c.close_turn, coalesce(k.t, []) AS transcript FROM c LEFT JOIN k USING (conv_id)
 """

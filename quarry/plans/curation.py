@@ -2,53 +2,43 @@
 
 For one feed and one run:
 
-1. **Claim** the landed batches not yet processed whose rows are new (``N``)
-   or were claimed by a run that did not finish (``NT``), and record them.
-2. With nothing claimed, append a ``no data`` job-audit row and stop.
+1. **Claim** the landed batches with rows that are new (``N``) or were claimed by
+   a run that did not finish (``NT``), if more of them have landed than were
+   processed before, and record them.
+2. With nothing claimed, log the run as ``no data`` and stop.
 3. **Flag** the claimed rows under the feed's active rules, type the columns,
    number them with a surrogate key that continues across runs.
 4. **Route**: passing rows replace the claimed ``batch_id`` partitions of the
    curated table, failing rows (status ``O``, failed rule names and the raw
    text of every converted column) those of the reject table.
-5. **Audit** the good and bad counts, then **mark** the claimed batches done.
+5. **Mark** the claimed batches done and **log** the run with its counts.
 
 The raw table is never rewritten: progress lives in a small table of processed
-batch ids. Every write replaces exactly the partitions of the claimed batches,
+batch ids and their row counts. Rows that land later in a finished batch make the
+whole batch run again. Every write replaces exactly the partitions of the claimed batches,
 so a rerun after a crash between any two writes leaves the same tables.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import getpass
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.position import with_position
 from quarry.operators.quality import Rule, flag_rows
 from quarry.plans.feeds import ACTOR, FeedSpec
-from quarry.session import checkpoint
 from quarry.sources.lake import Lake
 
 NEW_FLAGS = ("N", "NT")
-# Claims up to this many batches are broadcast to the raw scan; beyond it a
-# regular shuffle join is used.
-BROADCAST_CLAIMS = 200_000
-
-BATCHES = T.StructType([T.StructField("batch_id", T.LongType())])
-COUNT_AUDIT = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("job_id", T.StringType()),
-    T.StructField("run_id", T.StringType()), T.StructField("rows_affected_good_table", T.LongType()),
-    T.StructField("rows_affected_bad_table", T.LongType()), T.StructField("user_name", T.StringType()),
-    T.StructField("notebook_path", T.StringType()), T.StructField("claim_key", T.StringType())])
-JOB_AUDIT = T.StructType([
-    T.StructField("job_id", T.LongType()), T.StructField("run_id", T.LongType()),
-    T.StructField("job_start_time", T.TimestampType()), T.StructField("job_end_time", T.TimestampType()),
-    T.StructField("job_name", T.StringType()), T.StructField("job_status1", T.StringType()),
-    T.StructField("job_status2", T.StringType())])
+
+#: Batches with the number of their rows that a run took.
+BATCHES = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("rows", T.LongType())])
+RUN_LOG = ("dataset string, started_at timestamp, finished_at timestamp, status string, "
+           "batches long, first_batch long, last_batch long, curated_rows long, rejected_rows long")
 
 
 @dataclass
@@ -65,19 +55,18 @@ def now_utc() -> dt.datetime:
 
 
 def claim(raw: DataFrame, lake: Lake, spec: FeedSpec, claim_all: bool = False) -> DataFrame:
-    """Record and return the batch ids this run takes."""
+    """Record and return the batches this run takes."""
     candidates = raw if claim_all else raw.where(F.col("wm_flag").isin(*NEW_FLAGS))
-    batches = candidates.select("batch_id").distinct()
-    processed = lake.read(f"{spec.dataset}_processed", BATCHES)
-    batches = batches.join(processed, "batch_id", "left_anti")
-    lake.overwrite(batches, f"{spec.dataset}_claims")
+    landed = candidates.groupBy("batch_id").agg(F.count("*").alias("rows"))
+    done = lake.read(f"{spec.dataset}_processed", BATCHES).groupBy("batch_id").agg(F.max("rows").alias("done"))
+    batches = landed.join(done, "batch_id", "left").where(F.col("rows") > F.coalesce("done", F.lit(0)))
+    lake.overwrite(batches.select("batch_id", "rows"), f"{spec.dataset}_claims")
     return lake.read(f"{spec.dataset}_claims")
 
 
-def claimed_rows(raw: DataFrame, claims: DataFrame, n_claims: int, claim_all: bool = False) -> DataFrame:
+def claimed_rows(raw: DataFrame, claims: DataFrame, claim_all: bool = False) -> DataFrame:
     rows = raw if claim_all else raw.where(F.col("wm_flag").isin(*NEW_FLAGS))
-    side = F.broadcast(claims) if n_claims <= BROADCAST_CLAIMS else claims
-    return rows.join(side, "batch_id", "left_semi")
+    return rows.join(claims, "batch_id", "left_semi")
 
 
 def conform(flagged: DataFrame, spec: FeedSpec, run_at: dt.datetime, actor: str = ACTOR) -> DataFrame:
@@ -103,51 +92,33 @@ def next_key(lake: Lake, spec: FeedSpec, claims: DataFrame) -> int:
 
 
 def curate(spark: SparkSession, raw: DataFrame, rules: list[Rule], spec: FeedSpec, lake: Lake,
-           run_at: dt.datetime | None = None, run_id: int = 0, claim_all: bool = False,
-           user: str | None = None, notebook_path: str = "quarry.plans.curation") -> CurationRun:
+           run_at: dt.datetime | None = None, claim_all: bool = False) -> CurationRun:
     run_at = run_at or now_utc()
     claims = claim(raw, lake, spec, claim_all)
-    n_claims = claims.count()
-    if n_claims == 0:
-        log_job(lake, spark, spec, run_id, run_at, "no data")
+    taken = claims.agg(F.count("*").alias("n"), F.min("batch_id").alias("first"), F.max("batch_id").alias("last")).first()
+    typed = conform(flag_rows(claimed_rows(raw, claims, claim_all), rules), spec, run_at)
+    body = [spec.sk, *spec.columns, "dq_status", "crtd_dttm", "crtd_by"]
+    extra = ["failed_rules", *(f"raw_{c}" for c in spec.conversions)]
+    if taken["n"] == 0:
+        for name, columns in ((spec.curated, [*body, "batch_id"]), (spec.rejects, [*body, *extra, "batch_id"])):
+            if not lake.exists(name):
+                lake.truncate(name, typed.withColumn(spec.sk, F.lit(0).cast("long")).select(*columns).schema)
+        log_run(lake, spec, run_at, "no data", taken, 0, 0)
         return CurationRun(spec.dataset, "no data", 0, 0, 0)
 
-    rows = claimed_rows(raw, claims, n_claims, claim_all)
-    typed = conform(flag_rows(rows, rules), spec, run_at)
-    start = next_key(lake, spec, claims)
-    # Checkpointed, not just cached: if an executor is lost, both writes still see the
-    # same surrogate key on every row.
-    keyed = checkpoint(with_position(typed, spec.sk, start=start))
-    body = [spec.sk, *spec.columns, "dq_status", "crtd_dttm", "crtd_by"]
-    lake.replace_partitions(keyed.where("good_flag = 1").select(*body, "batch_id"),
-                            spec.curated, ["batch_id"])
-    raw_cols = [f"raw_{c}" for c in spec.conversions]
-    lake.replace_partitions(keyed.where("good_flag = 0").select(*body, "failed_rules", *raw_cols, "batch_id"),
-                            spec.rejects, ["batch_id"])
-    counts = keyed.agg(F.count_if(F.col("good_flag") == 1).alias("good"),
-                       F.count_if(F.col("good_flag") == 0).alias("bad")).first()
-    good, bad = int(counts["good"]), int(counts["bad"])
-    bounds = claims.agg(F.min("batch_id"), F.max("batch_id")).first()
-    claim_key = f"{bounds[0]}-{bounds[1]}-{n_claims}"
-    audit = spark.createDataFrame(
-        [(spec.dataset, spec.job_name, str(run_id), good, bad, user or _user(), notebook_path, claim_key)],
-        COUNT_AUDIT)
-    lake.replace_partitions(audit, f"{spec.dataset}_count_audit", ["claim_key"])
-    complete(lake, spec, claims)
-    log_job(lake, spark, spec, run_id, run_at, "done")
-    return CurationRun(spec.dataset, "done", n_claims, good, bad)
-
-
-def complete(lake: Lake, spec: FeedSpec, claims: DataFrame) -> None:
-    """Mark claimed batches done: the last write of a run."""
-    processed = lake.read(f"{spec.dataset}_processed", BATCHES)
-    new = claims.join(processed, "batch_id", "left_anti")
-    lake.append(new, f"{spec.dataset}_processed")
-
-
-def log_job(lake: Lake, spark: SparkSession, spec: FeedSpec, run_id: int, at: dt.datetime, status: str) -> None:
-    row = spark.createDataFrame([(0, int(run_id), at, at, spec.job_name, status, status)], JOB_AUDIT)
-    lake.append(row, "job_audit")
+    keyed = with_position(typed, spec.sk, start=next_key(lake, spec, claims))
+    lake.replace_partitions(keyed.where("good_flag = 1").select(*body, "batch_id"), spec.curated, ["batch_id"])
+    lake.replace_partitions(keyed.where("good_flag = 0").select(*body, *extra, "batch_id"), spec.rejects, ["batch_id"])
+    good, bad = keyed.agg(F.count_if(F.col("good_flag") == 1), F.count_if(F.col("good_flag") == 0)).first()
+    lake.append(claims, f"{spec.dataset}_processed")
+    log_run(lake, spec, run_at, "done", taken, good, bad)
+    return CurationRun(spec.dataset, "done", taken["n"], good, bad)
+
+
+def log_run(lake: Lake, spec: FeedSpec, started: dt.datetime, status: str, taken: Row, good: int, bad: int) -> None:
+    """Append one row for this run, also when it repeats an earlier one."""
+    row = (spec.dataset, started, now_utc(), status, taken["n"], taken["first"], taken["last"], good, bad)
+    lake.append(lake.spark.createDataFrame([row], RUN_LOG), "curation_runs")
 
 
 def replay(spark: SparkSession, raw: DataFrame, rules: list[Rule], spec: FeedSpec, lake: Lake,
@@ -169,10 +140,3 @@ def curated_and_rejected(lake: Lake, spec: FeedSpec, with_batch: bool = False) -
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def _user() -> str:
-    try:
-        return getpass.getuser()
-    except Exception:
-        return "unknown"

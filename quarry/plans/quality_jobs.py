@@ -364,18 +364,18 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("layer_count_history")
 
 
-def rules_from_json_report(spark: SparkSession, data_dir: str, rules_json: str | None = None) -> DataFrame:
+def rules_from_json_report(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
     """Typed JSON rules next to the rule-table rules they restate, per dataset and column.
 
-    The JSON document (the library's default rule file unless given) is
+    The JSON document (the named one of ``rule_document``, by default its first) is
     loaded into named predicates. For every column with active rules, the
     rows failing any rule-table rule and the rows failing any typed rule are
     counted on the same raw feed in one pass; equal counts show the two rule
     forms mean the same.
     """
-    import importlib.resources
     from quarry.operators.quality import rules_from_json
-    text = rules_json or importlib.resources.files("quarry.config").joinpath("dq_rules.json").read_text()
+    documents = read_raw(spark, data_dir, "rule_document").orderBy("file_name")
+    text = (documents.where(F.col("file_name") == file_name) if file_name else documents).first()["body"]
     table_rules = load_rules(spark, data_dir)
     parts = []
     for spec in (ALARM, OUTAGE, MODEM, DEVICE):

@@ -40,14 +40,14 @@ def consolidate(lines: DataFrame) -> DataFrame:
 def consolidate_tolls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidate the archive lines and keep the result as a comma-delimited file."""
     out = checkpoint(consolidate(read_raw(spark, data_dir, "toll_file_line")).select(*OUT))
-    write_delimited(out, f"{new_area(spark, 'toll-consolidated')}/csv")
+    write_delimited(out.drop("archive", "line_no"), f"{new_area(spark, 'toll-consolidated')}/csv")
     return out
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Split 'ctime,vehicle_id,vehicle_type,plaza_id' messages; ``ok`` marks well-formed ones."""
-    text = F.decode(F.col("value"), "UTF-8")
-    parts = F.split(text, ",")
+    text = F.make_valid_utf8(F.col("value").cast("string"))
+    parts = F.split(F.try_validate_utf8(F.col("value").cast("string")), ",")
     passed = reformat_ctime(F.get(parts, 0))
     vid = F.get(parts, 1).try_cast("bigint")
     plaza = F.get(parts, 3).try_cast("int")

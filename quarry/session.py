@@ -45,8 +45,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for tables and checkpoints this library writes.
 
     Taken from ``spark.checkpoint.dir`` (the cluster's shared storage). When
-    the session has none, as in local tests, a fresh folder is created and
-    registered as the checkpoint directory.
+    a local session has none, as in tests, a fresh folder is created and
+    registered as the checkpoint directory; on a cluster that is an error, since
+    executors could not read each other's files there.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get(_CHECKPOINT_KEY, None) or _runtime_conf(spark)
@@ -56,6 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc._jsc.sc().getCheckpointDir().get()
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="quarry-")
     sc.setCheckpointDir(local)
     return sc._jsc.sc().getCheckpointDir().get()

@@ -87,6 +87,37 @@ def test_rerun_adds_nothing_and_crash_rerun_is_stable(spark):
     assert again == before and n_claims == 2
 
 
+def test_late_rows_of_a_finished_batch_are_curated(spark):
+    rules, lake = _rules(spark, "alarm"), Lake(spark, new_area(spark, "t-late"))
+    rows = [("N", i, "2024-03-01 10:00:00", "H", 1) for i in range(5)]
+    curation.curate(spark, _alarm_raw(spark, rows[:3]), rules, ALARM, lake)
+    again = curation.curate(spark, _alarm_raw(spark, rows), rules, ALARM, lake)
+    out = curation.curated_and_rejected(lake, ALARM)
+    assert again.status == "done" and sorted(r.id_alarm for r in out.collect()) == [0, 1, 2, 3, 4]
+    assert lake.read("curation_runs").count() == 2
+
+
+def test_nothing_to_claim_gives_empty_tables(spark):
+    lake = Lake(spark, new_area(spark, "t-none"))
+    run = curation.curate(spark, _alarm_raw(spark, [("Y", 1, "2024-03-01 10:00:00", "H", 1)]), _rules(spark, "alarm"), ALARM, lake)
+    assert run.status == "no data" and curation.curated_and_rejected(lake, ALARM).count() == 0
+    assert [r.status for r in lake.read("curation_runs").collect()] == ["no data"]
+
+
+def test_no_row_is_lost_when_claims_are_joined_by_shuffle(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/alarm_raw.parquet")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lake = Lake(spark, new_area(spark, "t-shuffle"))
+        curation.curate(spark, raw, _rules(spark, "alarm"), ALARM, lake)
+        out = curation.curated_and_rejected(lake, ALARM)
+        n = out.count()
+        assert n == raw.where(F.col("wm_flag").isin("N", "NT")).count() == out.select("alarm_sk").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_feed_rules_on_hand_written_rows(spark):
     dev = spark.createDataFrame([
         ("N", "d1", 9.5, "L1", "10:20:A3:40:50:6B", "a1", 1),

@@ -46,9 +46,10 @@ def test_reports_match_sql(spark, odd):
 
 
 def test_typed_json_rules_agree_with_text_rules(spark):
-    doc = """{"alarm": [{"column_name": "TIPO_NOTIF", "dq_rules": [{"rule": "length_equals", "data": {"value": 1}}]},
-               {"column_name": "DATE_TIME_NOTIF",
-                "dq_rules": [{"rule": "matches_datetime", "data": {"format": "%Y-%m-%d %H:%M:%S"}}]}]}"""
+    doc = """{"rules": [
+        {"dataset": "alarm", "column": "TIPO_NOTIF", "kind": "length_equals", "args": {"value": 1}},
+        {"dataset": "alarm", "column": "DATE_TIME_NOTIF", "kind": "matches_datetime", "args": {"format": "%Y-%m-%d %H:%M:%S"}},
+        {"dataset": "inhome", "column": "MAC", "kind": "length_equals", "args": {"value": 17}}]}"""
     rules = rules_from_json(doc, "alarm")
     df = spark.createDataFrame([("H", "2024-03-01 10:00:00"), ("HH", "2024-03-01 10:00:00"),
                                 ("H", "n/a"), (None, None)], "tipo_notif string, date_time_notif string")
@@ -60,4 +61,9 @@ def test_typed_json_rules_agree_with_text_rules(spark):
 def test_json_rules_mean_the_same_as_rule_table(spark, odd):
     rows = q.rules_from_json_report(spark, odd).collect()
     assert len(rows) == 8
-    assert all(r.sql_failures == r.typed_failures for r in rows)
+    # The text rule takes whatever casts to a timestamp, the typed one only its own format.
+    other_formats = spark.read.parquet(f"{odd}/alarm_raw.parquet").where(
+        "try_cast(date_time_notif AS timestamp) IS NOT NULL "
+        "AND date_time_notif NOT RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'").count()
+    for r in rows:
+        assert r.typed_failures - r.sql_failures == (other_formats if r.column_name == "DATE_TIME_NOTIF" else 0)
