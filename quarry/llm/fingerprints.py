@@ -19,8 +19,9 @@ from quarry.llm.words import blocks, find_words, mix
 
 #: Samples in a fingerprint. The likeness of two fingerprints has a standard error of 0.5 / sqrt(SAMPLES) at most.
 SAMPLES = 64
-#: Bytes of text worked on at once, which bounds a task's memory.
-BLOCK_BYTES = 16 << 20
+#: Bytes of text whose words are found at once, and whose samples are drawn at once. They bound a task's memory.
+WORD_BYTES = 2 << 20
+BLOCK_BYTES = 12 << 20
 #: For each sample six odd multipliers, each of which makes another hash of a word.
 SEEDS = mix(np.arange(1, 6 * SAMPLES + 1, dtype=np.uint64)).reshape(SAMPLES, 6) | np.uint64(1)
 
@@ -45,8 +46,10 @@ def draw(words: np.ndarray, log_weights: np.ndarray, seeds: np.ndarray) -> np.nd
 
 def fingerprints(texts: pa.Array) -> np.ndarray:
     """A row of SAMPLES 16-bit values for each text; zeros for a text without words."""
-    found = find_words(texts)
-    bags = [np.unique(found.hashes[a:b], return_counts=True) for a, b in zip(found.first[:-1], found.first[1:])]
+    bags = []
+    for part in blocks(texts, WORD_BYTES):
+        found = find_words(texts[part])
+        bags += [np.unique(found.hashes[a:b], return_counts=True) for a, b in zip(found.first[:-1], found.first[1:])]
     sizes = np.array([len(words) for words, _ in bags])
     prints = np.zeros((len(texts), SAMPLES), "<u2")
     full = np.flatnonzero(sizes)

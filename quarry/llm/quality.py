@@ -19,6 +19,8 @@ from quarry.llm.words import blocks, find_words
 
 #: Texts of each kind, trusted and unlabelled, that the model is fitted on at most.
 SAMPLE_ROWS = 20_000
+#: Bytes of text measured at once, which bounds a task's memory.
+BLOCK_BYTES = 4 << 20
 HIDDEN = 32
 STEPS = 1500
 BATCH = 1024
@@ -126,7 +128,7 @@ def fit_documents(docs: DataFrame, trusted: DataFrame, sample_rows: int = SAMPLE
     """
     @F.arrow_udf("array<double>")
     def measured(texts: pa.Array) -> pa.Array:
-        return pa.array([row for part in blocks(texts) for row in features(texts[part]).tolist()], pa.list_(pa.float64()))
+        return pa.array([row for part in blocks(texts, BLOCK_BYTES) for row in features(texts[part]).tolist()], pa.list_(pa.float64()))
 
     def sample(ids: DataFrame) -> np.ndarray:
         few = ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
@@ -141,7 +143,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         found = []
-        for part in blocks(texts):
+        for part in blocks(texts, BLOCK_BYTES):
             rows = features(texts[part])
             found.append(np.where(rows[:, 0] > 0, model.score(rows), 0.0))
         return pa.array(np.concatenate(found) if found else [], pa.float64())
