@@ -20,8 +20,8 @@ from quarry.llm.words import blocks, find_words, mix
 #: Samples in a fingerprint. The likeness of two fingerprints has a standard error of 0.5 / sqrt(SAMPLES) at most.
 SAMPLES = 64
 #: Bytes of text whose words are found at once, and whose samples are drawn at once. They bound a task's memory.
-WORD_BYTES = 2 << 20
-BLOCK_BYTES = 12 << 20
+WORD_BYTES = 1 << 20
+BLOCK_BYTES = 4 << 20
 #: For each sample six odd multipliers, each of which makes another hash of a word.
 SEEDS = mix(np.arange(1, 6 * SAMPLES + 1, dtype=np.uint64)).reshape(SAMPLES, 6) | np.uint64(1)
 
