@@ -71,6 +71,15 @@ def roc_auc(df: DataFrame, label: str, score: str) -> Column | float | None:
     return float(agg["num"]) / (float(agg["p"]) * float(agg["n"]))
 
 
+def log_loss(probability: Column) -> Column:
+    """Mean cross-entropy, from the probability given to each row's true class; 1e-15 stands for less."""
+    return F.avg(-F.ln(F.greatest(probability, F.lit(1e-15))))
+
+
+def squared_loss(actual: Column, predicted: Column) -> Column:
+    return F.avg((actual - predicted) * (actual - predicted))
+
+
 def confusion(df: DataFrame, actual: str, predicted: str) -> DataFrame:
     return df.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).agg(
         F.count(F.lit(1)).alias("rows"))

@@ -10,8 +10,11 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 
 @dataclass
@@ -26,6 +29,14 @@ class MinMaxParams:
     def from_json(cls, text: str) -> "MinMaxParams":
         return cls(**json.loads(text))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the bounds in a new folder, for load()."""
+        spark.createDataFrame([(self.to_json(),)], "params string").coalesce(1).write.text(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MinMaxParams":
+        return cls.from_json(spark.read.text(path).first()[0])
+
     def scale(self, col: str, source: Column | None = None) -> Column:
         x = (source if source is not None else F.col(col)).cast("double")
         lo, hi = self.lo[col], self.hi[col]
@@ -68,3 +79,10 @@ def fit_standard(train: DataFrame, cols: Sequence[str]) -> StandardParams:
     row = train.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in cols],
                     *[F.stddev_pop(F.col(c).cast("double")).alias(f"s_{c}") for c in cols]).first()
     return StandardParams({c: row[f"m_{c}"] for c in cols}, {c: row[f"s_{c}"] for c in cols})
+
+
+@F.arrow_udf(ArrayType(DoubleType()))
+def scale_pixels(images: pa.Array) -> pa.Array:
+    """The pixels of grey images, which are one byte each, scaled from 0..255 to -1..1. NULL stays NULL."""
+    scaled = (np.arange(256) / 255 - 0.5) / 0.5
+    return pa.array([None if x is None else scaled[np.frombuffer(x, np.uint8)] for x in images.to_pylist()], pa.list_(pa.float64()))

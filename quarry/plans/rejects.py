@@ -1,9 +1,7 @@
 """Follow-up jobs on the reject tables: repair, resolve, reopen.
 
 Reject status moves ``O`` (open) -> ``RT`` (in repair) -> ``R`` (resolved).
-Each job updates the reject table in place (rewrite through a checkpoint) and
-is safe to rerun: rows already moved to the curated table are recognised by
-their surrogate key and not added again.
+Each job rewrites only the batches in which a row changes, and is safe to rerun.
 """
 
 from __future__ import annotations
@@ -15,61 +13,67 @@ from pyspark.sql import functions as F
 
 from quarry.plans.feeds import FeedSpec
 from quarry.session import checkpoint
-from quarry.sources.lake import Lake, rewrite
+from quarry.sources.lake import Lake, update_partitions
 
 PARTITION = ["batch_id"]
 
 
-def _set_status(rejects: DataFrame, old: str, new: str) -> DataFrame:
-    s = F.col("dq_status")
-    return rejects.withColumn("dq_status", F.when(s == old, F.lit(new)).otherwise(s))
+def _batches_with(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of all batches that ``keys`` names."""
+    return rows.join(keys.select(*PARTITION).distinct(), PARTITION, "left_semi")
+
+
+def _update_rejects(lake: Lake, spec: FeedSpec, keys: DataFrame, values: dict[str, Column]) -> None:
+    """Give the rejects that ``keys`` (surrogate key and batch) names new values."""
+    rejects = lake.read(spec.rejects)
+    marked = _batches_with(rejects, keys).join(keys.select(spec.sk, F.lit(True).alias("__hit")), spec.sk, "left")
+    changed = marked.withColumns({c: F.when(F.col("__hit"), v).otherwise(F.col(c)) for c, v in values.items()})
+    update_partitions(lake, changed.select(*rejects.columns), spec.rejects, PARTITION)
 
 
 def repair_rejects(lake: Lake, spec: FeedSpec, fixes: dict[str, Column]) -> DataFrame:
-    """Give open rejects the replacement values and add them to the curated table.
+    """Give open rejects the replacement values and put them into the curated table.
 
     Blanket repair: every listed column of every open reject is overwritten
-    and the row is not rechecked. Original stamps are kept. Returns the rows
-    this run added to the curated table.
+    and the row is not rechecked. Original stamps are kept. A reject that was
+    repaired before and reopened replaces its earlier curated row. The rows in
+    repair are recorded first, so that a run after a crash finishes them and
+    leaves alone those that another repair has marked. Returns the repaired rows.
     """
-    lake_rej = spec.rejects
-    rej = lake.read(lake_rej)
-    is_open = F.col("dq_status") == "O"
-    marked = rej.withColumns({c: F.when(is_open, v).otherwise(F.col(c)) for c, v in fixes.items()})
-    rewrite(lake, _set_status(marked, "O", "RT"), lake_rej, PARTITION)
+    claims = f"{spec.dataset}_repairs"
+    keys = lake.read(spec.rejects).select(spec.sk, *PARTITION, "dq_status")
+    unfinished = lake.read(claims, keys.schema).select(spec.sk)
+    taken = checkpoint(keys.where("dq_status = 'O'").unionByName(
+        keys.where("dq_status = 'RT'").join(unfinished, spec.sk, "left_semi")))
+    lake.overwrite(taken, claims)
+    _update_rejects(lake, spec, taken, fixes | {"dq_status": F.lit("RT")})
 
-    in_repair = lake.read(lake_rej).where(F.col("dq_status") == "RT")
-    curated = lake.read(spec.curated)
-    body = [c for c in curated.columns if c != "batch_id"]
-    fixed = in_repair.withColumn("dq_status", F.lit("R"))
-    new = fixed.join(curated.select(spec.sk), spec.sk, "left_anti").select(*body, "batch_id")
-    frozen = checkpoint(new)
-    lake.append(frozen, spec.curated, PARTITION)
+    body = [spec.sk, *spec.columns, "dq_status", "crtd_dttm", "crtd_by", *PARTITION]
+    repaired = checkpoint(lake.read(spec.rejects).join(taken.select(spec.sk), spec.sk, "left_semi")
+                          .withColumn("dq_status", F.lit("R")).select(*body))
+    others = _batches_with(lake.read(spec.curated, repaired.schema), taken).join(taken.select(spec.sk), spec.sk, "left_anti")
+    update_partitions(lake, others.select(*body).unionByName(repaired), spec.curated, PARTITION)
 
-    rewrite(lake, _set_status(lake.read(lake_rej), "RT", "R"), lake_rej, PARTITION)
-    return frozen
+    _update_rejects(lake, spec, taken, {"dq_status": F.lit("R")})
+    lake.truncate(claims, taken.schema)
+    return repaired
 
 
 def resolve_resent(lake: Lake, spec: FeedSpec, key: str, run_at: dt.datetime) -> DataFrame:
     """Close open rejects whose key later arrived in a valid (curated) row.
 
     The curated table gains nothing; resolved rejects are restamped with the
-    run time. The distinct curated keys are unique, so the join never
-    multiplies reject rows.
+    run time.
     """
-    good_keys = (lake.read(spec.curated).where(F.col(key).isNotNull())
-                 .select(key).distinct().withColumn("__resent", F.lit(True)))
-    rej = lake.read(spec.rejects).join(good_keys, key, "left")
-    hit = (F.col("dq_status") == "O") & F.coalesce(F.col("__resent"), F.lit(False))
-    updated = (rej.withColumn("crtd_dttm", F.when(hit, F.lit(run_at).cast("timestamp")).otherwise(F.col("crtd_dttm")))
-               .withColumn("dq_status", F.when(hit, F.lit("R")).otherwise(F.col("dq_status")))
-               .drop("__resent"))
-    cols = lake.read(spec.rejects).columns
-    rewrite(lake, updated.select(*cols), spec.rejects, PARTITION)
+    rejects = lake.read(spec.rejects)
+    curated = lake.read(spec.curated, rejects.schema)
+    resent = checkpoint(rejects.where("dq_status = 'O'").join(curated.select(key), key, "left_semi").select(spec.sk, *PARTITION))
+    _update_rejects(lake, spec, resent, {"dq_status": F.lit("R"), "crtd_dttm": F.lit(run_at).cast("timestamp")})
     return lake.read(spec.rejects)
 
 
 def reopen_rejects(lake: Lake, spec: FeedSpec) -> DataFrame:
     """Set resolved rejects back to open, in place; nothing is copied."""
-    rewrite(lake, _set_status(lake.read(spec.rejects), "R", "O"), spec.rejects, PARTITION)
+    resolved = checkpoint(lake.read(spec.rejects).where("dq_status = 'R'").select(spec.sk, *PARTITION))
+    _update_rejects(lake, spec, resolved, {"dq_status": F.lit("O")})
     return lake.read(spec.rejects)

@@ -13,7 +13,7 @@ from quarry.functions.timestamps import FEED_FORMATS, parse_timestamp
 from quarry.operators import profile
 from quarry.operators.position import with_position
 from quarry.operators.relational import latest_per_key, top_k_with_ties, value_counts
-from quarry.operators.scaling import fit_minmax, fit_standard
+from quarry.operators.scaling import MinMaxParams, fit_minmax, fit_standard
 from quarry.session import new_area
 from quarry.sources.lake import Lake
 from quarry.sources.raw import read_raw
@@ -106,21 +106,23 @@ def encode_technology(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexed.select("technology_name", F.col("idx").cast("int"), one_hot.alias("one_hot"))
 
 
-def _modem_scaler(raw: DataFrame):
-    return fit_minmax(raw.where(F.col("loaded_at") < F.lit(TRAIN_CUTOFF)), ["rx_power_dn", "snr_dn"])
+def scale_modems(raw: DataFrame, store: str) -> DataFrame:
+    """Scale readings to the range of the training rows, which is kept in the new folder ``store``."""
+    p = fit_minmax(raw.where(F.col("loaded_at") < F.lit(TRAIN_CUTOFF)), ["rx_power_dn", "snr_dn"])
+    p.save(raw.sparkSession, store)
+    return raw.select("hub", "mac_addr", "downstream_name", "metrics_date",
+                      p.scale("rx_power_dn").alias("rx_scaled"), p.scale("snr_dn").alias("snr_scaled"))
 
 
 def minmax_scale_modems(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_raw(spark, data_dir, "modem_raw")
-    p = _modem_scaler(raw)
-    return raw.select("hub", "mac_addr", "downstream_name", "metrics_date",
-                      p.scale("rx_power_dn").alias("rx_scaled"), p.scale("snr_dn").alias("snr_scaled"))
+    return scale_modems(read_raw(spark, data_dir, "modem_raw"), new_area(spark, "modem-scale"))
 
 
 def inverse_scale_modems(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = read_raw(spark, data_dir, "modem_raw")
-    p = _modem_scaler(raw)
-    scaled = minmax_scale_modems(spark, data_dir)
+    """Scaled readings in their original units again, by the stored range."""
+    store = new_area(spark, "modem-scale")
+    scaled = scale_modems(read_raw(spark, data_dir, "modem_raw"), store)
+    p = MinMaxParams.load(spark, store)
     return scaled.select("hub", "mac_addr", "downstream_name", "metrics_date",
                          p.inverse("rx_power_dn", F.col("rx_scaled")).alias("rx_power_dn"),
                          p.inverse("snr_dn", F.col("snr_scaled")).alias("snr_dn"))

@@ -20,7 +20,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Li
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash, seeded_uniform
@@ -28,6 +28,7 @@ from quarry.operators import metrics as M
 from quarry.operators.models import (c_to_reg, margin, positive_probability, save_pipeline,
                                      scaled_pipeline, tree_leaf_rules)
 from quarry.operators.position import with_position
+from quarry.operators.relational import union_all
 from quarry.session import checkpoint, new_area
 from quarry.sources.raw import read_raw
 
@@ -176,12 +177,15 @@ def fit_bagging(spark: SparkSession, data_dir: str, trees: int = 10) -> DataFram
                             F.when(share >= 0.5, 1).otherwise(0).alias("prediction"))
 
 
-def fit_station_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    train, test = station_data(spark, data_dir)
+def station_model(train: DataFrame):
     lr = LogisticRegression(labelCol="label", family="multinomial", regParam=c_to_reg(1.0, train.count()),
                             standardization=False, maxIter=300)
-    pred = scaled_pipeline(STATION_FEATURES, lr).fit(train).transform(test)
-    return _class_out(pred)
+    return scaled_pipeline(STATION_FEATURES, lr).fit(train)
+
+
+def fit_station_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test = station_data(spark, data_dir)
+    return _class_out(station_model(train).transform(test))
 
 
 def _class_out(pred: DataFrame) -> DataFrame:
@@ -213,7 +217,7 @@ def top_station_classes(spark: SparkSession, data_dir: str, top: int = 2) -> Dat
         F.col("col.p").alias("probability"))
 
 
-def fit_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def throughput_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     raw = read_raw(spark, data_dir, "device_raw")
     st = F.lower(F.trim(F.col("stationtype")))
     ind = [F.coalesce((st == s).cast("double"), F.lit(0.0)).alias(f"is_{s}") for s in ("ax", "ac", "n", "g", "a1")]
@@ -221,14 +225,44 @@ def fit_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
                      & (F.col("throughputactiveaverage") > 0))
     df = rows.select(*ID, F.col("latencyaverage").cast("double"), F.col("rssi").cast("double"), *ind,
                      F.log(F.col("throughputactiveaverage").cast("double")).alias("y"))
+    return df.where(F.col("loaded_at") < F.lit(CUTOFF)), df.where(F.col("loaded_at") >= F.lit(CUTOFF))
+
+
+def throughput_model(train: DataFrame):
     cols = ["latencyaverage", "rssi", "is_ax", "is_ac", "is_n", "is_g", "is_a1"]
-    train = df.where(F.col("loaded_at") < F.lit(CUTOFF))
-    test = df.where(F.col("loaded_at") >= F.lit(CUTOFF))
     from pyspark.ml import Pipeline
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="raw"),
                             MinMaxScaler(inputCol="raw", outputCol="features"),
                             GBTRegressor(labelCol="y", featuresCol="features", maxDepth=5, maxIter=60, seed=SEED)])
-    return pipe.fit(train).transform(test).select(*ID, "y", "prediction")
+    return pipe.fit(train)
+
+
+def fit_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    train, test = throughput_data(spark, data_dir)
+    return throughput_model(train).transform(test).select(*ID, "y", "prediction")
+
+
+def holdout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss of three models on training and test rows, beside that of a constant guess made from the training rows."""
+    found = []
+
+    def measure(name: str, model, splits: tuple[DataFrame, DataFrame], loss: Column, baseline: Column) -> None:
+        for split, rows in zip(("train", "test"), splits):
+            found.append(model.transform(rows).agg(F.count("*").alias("n_rows"), loss.alias("loss"), baseline.alias("baseline"))
+                         .select(F.lit(name).alias("model"), F.lit(split).alias("split"), "n_rows", "loss", "baseline"))
+
+    label = F.col("label").cast("int")
+    for name, splits, fit in (("ticket", ticket_data(spark, data_dir), fit_logistic_model),
+                              ("station", station_data(spark, data_dir), station_model)):
+        counts = {int(r["label"]): r["count"] for r in splits[0].groupBy("label").count().collect()}
+        shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, n / sum(counts.values()))])
+        measure(name, fit(splits[0]), splits, M.log_loss(F.get(vector_to_array("probability"), label)),
+                M.log_loss(F.coalesce(F.try_element_at(shares, label), F.lit(0.0))))
+    splits = throughput_data(spark, data_dir)
+    mean = splits[0].agg(F.avg("y")).first()[0]
+    measure("throughput", throughput_model(splits[0]), splits, M.squared_loss(F.col("y"), F.col("prediction")),
+            M.squared_loss(F.col("y"), F.lit(mean)))
+    return union_all(*found)
 
 
 # ------------------------------------------------------------ evaluation

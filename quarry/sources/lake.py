@@ -61,12 +61,11 @@ class Lake:
         self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(self.path(name))
 
 
-def rewrite(lake: Lake, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace a table with ``df`` even when ``df`` reads that same table.
+def update_partitions(lake: Lake, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of a table that ``df`` has rows of, even when ``df`` reads that same table.
 
     The new rows are first checkpointed to the shared checkpoint folder, which
-    cuts the lineage back to the files about to be replaced.
+    cuts the lineage back to the files about to be replaced. Other partitions stay.
     """
     from quarry.session import checkpoint
-    frozen = checkpoint(df)
-    lake.overwrite(frozen, name, partition_by)
+    lake.replace_partitions(checkpoint(df), name, partition_by)

@@ -16,8 +16,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.timestamps import FEED_FORMATS, parse_timestamp
 from quarry.operators.quality import Rule, flag_rows
-from quarry.plans.feeds import ALARM
+from quarry.plans.feeds import ACTOR, ALARM
 from quarry.session import table_path
 from quarry.sources.files import stream_files
 from quarry.sources.lake import Lake
@@ -38,6 +39,31 @@ def _with_epoch(df: DataFrame, epoch: int) -> DataFrame:
     return df.withColumn(EPOCH, F.lit(int(epoch)).cast("long"))
 
 
+def forward_rows(spark: SparkSession, source: str, lake: Lake, target: str, transform: Callable[[DataFrame], DataFrame],
+                 max_files_per_trigger: int | None = None) -> None:
+    """Append the transformed rows that one table gained since the last run to the next table."""
+    def handle(batch: DataFrame, epoch: int) -> None:
+        lake.replace_partitions(_with_epoch(transform(batch), epoch), target, [EPOCH])
+
+    drain(stream_files(spark, source, max_files_per_trigger=max_files_per_trigger), lake, target, handle)
+
+
+# ------------------------------------------------------------- modem readings
+
+def typed_readings(raw: DataFrame) -> DataFrame:
+    """Modem readings with a parsed time, whole numbers and load stamps."""
+    return raw.select("hub", "mac_addr", parse_timestamp("metrics_date", FEED_FORMATS[:2]).alias("metrics_date"), "downstream_name",
+                      "cer_dn", "ccer_dn", *[F.col(c).try_cast("bigint").alias(c) for c in ("snr_dn", "rx_power_dn")],
+                      F.current_timestamp().alias("crtd_dttm"), F.lit(ACTOR).alias("crtd_by"))
+
+
+def stream_modem_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from quarry.session import new_area
+    lake = Lake(spark, new_area(spark, "modem-stream"))
+    forward_rows(spark, table_path(data_dir, "modem_raw"), lake, "modem_readings", typed_readings)
+    return lake.read("modem_readings").drop(EPOCH)
+
+
 # ------------------------------------------------------------- alarms
 
 def quarantine_alarm_stream(spark: SparkSession, source: str, rules: list[Rule], lake: Lake,
@@ -128,7 +154,7 @@ def line_change_expectations() -> dict:
         "fail_metrics_date": ~F.coalesce(F.col("metrics_date") > F.lit("2021-01-01"), F.lit(False)),
         "drop_operation": op.isNull(),
         "drop_email": ~is_delete & ~F.coalesce(F.col("email").rlike(EMAIL), F.lit(False)),
-        "warn_name": F.col("deviceid").isNull(),
+        "warn_name": ~is_delete & F.col("deviceid").isNull(),
         "warn_address": ~is_delete & (F.col("address").isNull() | F.col("city").isNull()
                                       | F.col("state").isNull() | F.col("zip_code").isNull()),
     }
@@ -287,9 +313,17 @@ SELECT name_sub_supplier, count_if(ok) AS good, count_if(NOT ok) AS bad, count(*
 FROM f GROUP BY name_sub_supplier
 """
 
+#: Without the time of loading.
+STREAM_MODEM_READINGS_SQL = """
+SELECT hub, mac_addr, coalesce(try_strptime(metrics_date, '%Y-%m-%d %H:%M:%S'), try_strptime(metrics_date, '%Y/%m/%d %H:%M'))
+         AS metrics_date, downstream_name, cer_dn, ccer_dn, CAST(trunc(snr_dn) AS BIGINT) AS snr_dn,
+       CAST(trunc(rx_power_dn) AS BIGINT) AS rx_power_dn, 'data_engineer_group' AS crtd_by
+FROM modem_raw
+"""
+
 VALIDATE_LINE_CHANGES_SQL = r"""
 SELECT commit_version, line_id, operation, deviceid, metrics_date, address, city, state, zip_code, email,
-       deviceid IS NULL AS warn_name,
+       coalesce(operation <> 'DELETE', true) AND deviceid IS NULL AS warn_name,
        coalesce(operation <> 'DELETE', true) AND (address IS NULL OR city IS NULL OR state IS NULL OR zip_code IS NULL)
          AS warn_address
 FROM line_change
