@@ -33,6 +33,17 @@ def terms(clean: Column, min_len: int = 3) -> Column:
     return F.filter(F.split(clean, " "), lambda t: F.length(t) >= F.lit(min_len))
 
 
+#: What a letter, accent, digit or underscore is in any script.
+_LETTER = r"[\p{L}\p{M}\p{Nd}_]"
+#: Links, handles, tags, words (with single apostrophes and hyphens inside), and any other character by itself.
+SOCIAL_TOKEN = (r"(?i:https?://)\P{IsWhite_Space}+" rf"|[@#]{_LETTER}+" rf"|{_LETTER}++(?:['-]{_LETTER}++)*+" r"|\P{IsWhite_Space}")
+
+
+def social_tokens(c: Column) -> Column:
+    """Tokens of social-media text in order: all of the text but its white space, unchanged."""
+    return F.regexp_extract_all(c, F.lit(SOCIAL_TOKEN), F.lit(0))
+
+
 def vocab_words(c: Column) -> Column:
     """Lower-case, filter characters to spaces, split on spaces, drop empty pieces."""
     spaced = F.translate(F.lower(c), VOCAB_FILTERS, " " * len(VOCAB_FILTERS))

@@ -115,8 +115,7 @@ def grouped_roc_auc(df: DataFrame, group: str, label: str, score: str) -> DataFr
     """ROC AUC per group (ties counting half), from per-(group, score) class counts."""
     grouped = df.groupBy(group, F.col(score).cast("double").alias("s")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    w = Window.partitionBy(group).orderBy("s").rowsBetween(Window.unboundedPreceding, -1)
-    cum = grouped.withColumn("neg_before", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    return cum.groupBy(group).agg(
-        (F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5))
-         / (F.sum("pos") * F.sum("neg"))).alias("auc"))
+    # Running totals go on from one group to the next; a group's smallest one is what came before it.
+    cum = prefix_sums(grouped.withColumn("place", F.struct(group, "s")), "place", ["neg"])
+    wins = F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5)) - F.sum("pos") * F.min("neg_before")
+    return cum.groupBy(group).agg(F.try_divide(wins, F.sum("pos") * F.sum("neg")).alias("auc"))

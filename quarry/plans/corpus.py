@@ -9,7 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.text import clean_text, terms, vocab_words
+from quarry.functions.text import clean_text, social_tokens, terms, vocab_words
 from quarry.operators import text as tx
 from quarry.operators.relational import top_k_with_ties
 from quarry.session import checkpoint, new_area
@@ -31,6 +31,11 @@ def clean_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return _docs(spark, data_dir).select("doc_id", clean_text(F.col("text")).alias("clean_text"))
 
 
+def tokenize_social(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents as social-media tokens, which keep case, links, tags, handles and punctuation."""
+    return _docs(spark, data_dir).select("doc_id", social_tokens(F.col("text")).alias("tokens"))
+
+
 def _term_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return tx.term_counts(_docs(spark, data_dir), "doc_id", terms(clean_text(F.col("text"))))
 
@@ -51,7 +56,7 @@ def remove_stopwords(spark: SparkSession, data_dir: str, extra: tuple[str, ...]
 
 
 def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Term counts after Porter stemming; each distinct term is stemmed once."""
+    """Term counts after Porter stemming. Terms are stemmed where they are, so that common ones needn't meet in a join."""
     from pyspark import cloudpickle
 
     import quarry.functions.porter as porter_module
@@ -61,11 +66,10 @@ def stem_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def stem_udf(s: pd.Series) -> pd.Series:
-        return s.map(porter)
+        return s.map({term: porter(term) for term in s.unique()})
 
-    tm = _term_matrix(spark, data_dir)
-    stems = tm.select("term").distinct().withColumn("stem", stem_udf("term"))
-    return tm.join(stems, "term").groupBy("doc_id", "stem").agg(F.sum("n").cast("bigint").alias("n"))
+    stems = _term_matrix(spark, data_dir).withColumn("stem", stem_udf("term"))
+    return stems.groupBy("doc_id", "stem").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def prune_sparse_terms(spark: SparkSession, data_dir: str, sparse: float = SPARSE) -> DataFrame:
@@ -116,7 +120,7 @@ def prefix_examples(spark: SparkSession, data_dir: str, maxlen: int = PREFIX_LEN
     lines = _lines(_docs(spark, data_dir))
     index = tx.fit_word_index(lines, ["doc_id", "line_no"], vocab_words(F.col("line")), start=1, oov=None)
     words = lines.select("doc_id", "line_no", F.posexplode(vocab_words(F.col("line"))).alias("pos", "word"))
-    coded = (words.join(index.select("word", "idx"), "word")
+    coded = (tx.look_up(words, index)
              .groupBy("doc_id", "line_no").agg(F.array_sort(F.collect_list(F.struct("pos", "idx"))).alias("s"))
              .select("doc_id", "line_no", F.transform("s", lambda x: x["idx"]).alias("codes")))
     return tx.prefix_examples(coded, ["doc_id", "line_no"], "codes", maxlen)
@@ -202,7 +206,8 @@ def pool_embeddings(spark: SparkSession, data_dir: str, dims: int = 64) -> DataF
     seqs = encode_pad_sequences(spark, data_dir)
     vecs = _stand_in_vectors(spark, data_dir)
     codes = seqs.select("doc_id", F.explode("seq").alias("code")).where(F.col("code") != 0)
-    j = codes.join(vecs, "code").select("doc_id", F.transform("embedding", lambda x: x.cast("double")).alias("e"))
+    # Codes are below NUM_WORDS, and so is the number of vectors that they need.
+    j = codes.join(F.broadcast(vecs.where(F.col("code") < NUM_WORDS)), "code").select("doc_id", F.transform("embedding", lambda x: x.cast("double")).alias("e"))
     zero = F.array_repeat(F.lit(0.0), dims)
     sums = j.groupBy("doc_id").agg(F.aggregate(F.collect_list("e"), zero,
                                                lambda acc, x: F.zip_with(acc, x, lambda a, b: a + b)).alias("s"))

@@ -10,6 +10,7 @@ statistics only.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import math
 
 import numpy as np
@@ -32,22 +33,28 @@ from quarry.operators.relational import union_all
 from quarry.session import checkpoint, new_area
 from quarry.sources.raw import read_raw
 
+log = logging.getLogger(__name__)
+
 CUTOFF = dt.datetime(2024, 4, 1)
 FEATURES = ["latencyaverage", "rssi", "throughputactiveaverage"]
 STATION_FEATURES = ["latencyaverage", "rssi", "log_throughput"]
 STATIONS = ["ax", "ac", "n", "g"]
+#: The part of the L1 norm in each penalty; the rest is the squared L2 norm.
+PENALTIES = {"l2": 0.0, "l1": 1.0, "elasticnet": 0.1}
 SEED = 42
 ID = ["deviceid", "mac", "loaded_at"]
 
 
 # ------------------------------------------------------------------ data
 
+def metric_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Reports with all three metrics; ``label`` is NULL while it isn't known whether a ticket followed."""
+    return read_raw(spark, data_dir, "device_raw").dropna(subset=FEATURES).select(
+        *ID, *columns, *[F.col(c).cast("double").alias(c) for c in FEATURES], F.col("ticket_7d").cast("int").alias("label"))
+
+
 def ticket_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    raw = read_raw(spark, data_dir, "device_raw")
-    rows = raw.where(F.col("ticket_7d").isNotNull() & F.col("latencyaverage").isNotNull()
-                     & F.col("rssi").isNotNull() & F.col("throughputactiveaverage").isNotNull())
-    df = rows.select(*ID, *[F.col(c).cast("double").alias(c) for c in FEATURES],
-                     F.col("ticket_7d").cast("int").alias("label"))
+    df = metric_rows(spark, data_dir).where("label IS NOT NULL")
     train = df.where(F.col("loaded_at") < F.lit(CUTOFF))
     test = df.where(F.col("loaded_at") >= F.lit(CUTOFF))
     return train, test
@@ -80,6 +87,14 @@ def _margin_out(pred: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- fitting
 
+def keep_model(spark: SparkSession, model, name: str, path: str | None = None):
+    """Save a fitted pipeline at ``path``, or in a new folder of the shared storage, and log where. Returns it."""
+    path = path or new_area(spark, name)
+    save_pipeline(model, path)
+    log.info("kept model %s at %s", name, path)
+    return model
+
+
 def fit_logistic_model(train: DataFrame, c: float = 1.0, cols=FEATURES):
     lr = LogisticRegression(labelCol="label", regParam=c_to_reg(c, train.count()), elasticNetParam=0.0,
                             standardization=False, maxIter=200, tol=1e-9)
@@ -98,9 +113,10 @@ def tree_model(train: DataFrame, depth: int = 10, min_leaf: int = 3):
     return scaled_pipeline(FEATURES, dt_, scale=False).fit(train)
 
 
-def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_logistic(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Ticket probabilities of the test rows. The model is kept with its scaler, see keep_model."""
     train, test = ticket_data(spark, data_dir)
-    return _prob_out(fit_logistic_model(train).transform(test))
+    return _prob_out(keep_model(spark, fit_logistic_model(train), "ticket-logistic", model_path).transform(test))
 
 
 def predict_at_threshold(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
@@ -177,9 +193,9 @@ def fit_bagging(spark: SparkSession, data_dir: str, trees: int = 10) -> DataFram
                             F.when(share >= 0.5, 1).otherwise(0).alias("prediction"))
 
 
-def station_model(train: DataFrame):
+def station_model(train: DataFrame, l1_share: float = 0.0):
     lr = LogisticRegression(labelCol="label", family="multinomial", regParam=c_to_reg(1.0, train.count()),
-                            standardization=False, maxIter=300)
+                            elasticNetParam=l1_share, standardization=False, maxIter=300)
     return scaled_pipeline(STATION_FEATURES, lr).fit(train)
 
 
@@ -188,6 +204,21 @@ def fit_station_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return _class_out(station_model(train).transform(test))
 
 
+def compare_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test metrics of each station type under models whose penalties differ; types without test rows are left out.
+
+    ``accuracy`` is that of the whole model and the same on all of its rows.
+    """
+    train, test = station_data(spark, data_dir)
+    found = []
+    for penalty, l1_share in PENALTIES.items():
+        report = M.class_report(_class_out(station_model(train, l1_share).transform(test)), "actual", "predicted", STATIONS)
+        accuracy = F.max(F.when(F.col("name") == "accuracy", F.col("f1"))).over(Window.partitionBy())  # of seven rows
+        found.append(report.withColumn("accuracy", accuracy).where(F.col("name").isin(STATIONS) & (F.col("support") > 0)).select(
+            F.lit(penalty).alias("penalty"), F.col("name").alias("class"), "precision", "recall", "f1", "support", "accuracy"))
+    return union_all(*found)
+
+
 def _class_out(pred: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(s) for s in STATIONS])
     probs = vector_to_array("probability")
@@ -366,8 +397,11 @@ def tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "rows", "positives")
 
 
-def grid_search(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    """Cross-validated AUC per (depth, min_leaf); folds stratified by label via seeded-hash order."""
+def grid_search(spark: SparkSession, data_dir: str, folds: int = 3, model_path: str | None = None) -> DataFrame:
+    """Cross-validated AUC per (depth, min_leaf); folds stratified by label via seeded-hash order.
+
+    The best setting is fitted again on all training rows, and that model is kept, see keep_model.
+    """
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
     train, _ = ticket_data(spark, data_dir)
@@ -379,13 +413,15 @@ def grid_search(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     tree = DecisionTreeClassifier(labelCol="label", impurity="entropy", seed=SEED)
     pipe = scaled_pipeline(FEATURES, tree, scale=False)
-    depths, leaves = [2, 4, 6, 8, 10], [1, 3, 10]
+    # The first of equally good settings is refitted: smaller depths and larger leaves come first.
+    depths, leaves = [2, 4, 6, 8, 10], [10, 3, 1]
     grid = ParamGridBuilder().addGrid(tree.maxDepth, depths).addGrid(tree.minInstancesPerNode, leaves).build()
     ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC",
                                        numBins=0)
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=ev, foldCol="fold", parallelism=4,
                         seed=SEED)
     model = cv.fit(data)
+    keep_model(spark, model.bestModel, "ticket-tree", model_path)
     rows = []
     for pm, mean, std in zip(grid, model.avgMetrics, model.stdMetrics):
         rows.append((pm[tree.maxDepth], pm[tree.minInstancesPerNode], float(mean), float(std)))
@@ -564,7 +600,8 @@ def fit_stacking(spark: SparkSession, data_dir: str, folds: int = 5, k: int = 5)
     def knn_share(queries: DataFrame, corpus: DataFrame, group: list[str]) -> DataFrame:
         q = queries.select(F.col("rid").alias("id"), vector_to_array("features").alias("vec"), *group)
         c = corpus.select(F.col("rid").alias("id"), vector_to_array("features").alias("vec"), *group)
-        near = keep_top(block_pair_topk(q, c, k, 1, max(1, math.ceil(corpus.count() / 20000)), group=group), k)
+        blocks = [max(1, math.ceil(rows.count() / 20_000)) for rows in (queries, corpus)]
+        near = keep_top(block_pair_topk(q, c, k, *blocks, group=group), k)
         labels = corpus.select(F.col("rid").alias("neighbor_id"), F.col("label").alias("nl")).distinct()
         return near.join(labels, "neighbor_id").groupBy(F.col("query_id").alias("rid")).agg(
             F.avg("nl").alias("knn"))

@@ -96,3 +96,29 @@ def test_continue_text_matches_brute_force(spark, sf0001):
     want = _brute_continue(model, seeds)
     got = {(r.item_id, r.step): r.word for r in c.continue_text(spark, sf0001).collect()}
     assert got == want
+
+
+def test_social_tokens(spark, odd):
+    import regex
+    from pyspark.sql import functions as F
+
+    from quarry.functions.text import social_tokens
+    # Made up for this test.
+    texts = ["Don't @Ann_1 #ok!!", "see HTTPS://a.b/c?d#e, now", "http:// x--y a-b-c 'tis rock'n'roll' @ #",
+             "\u00a0e\u0301t\u00e9\u2003\U0001f600\U0001f600 \u0663\u0664_", "", " \n\t", None, "a-" * 50_000 + "b", "x" * 200_000]
+    rows = [r.text for r in spark.read.parquet(f"{odd}/documents.parquet").select("text").collect()]
+    letter = r"[\p{L}\p{M}\p{Nd}_]"
+    pattern = regex.compile(rf"(?i:https?://)[^\p{{White_Space}}]+|[@#]{letter}+|{letter}+(?:['-]{letter}+)*|[^\p{{White_Space}}]")
+    df = spark.createDataFrame(list(enumerate(texts + rows)), "id long, text string").select("id", "text", social_tokens(F.col("text")).alias("t"))
+    found = df.orderBy("id").collect()
+    assert found[0].t == ["Don't", "@Ann_1", "#ok", "!", "!"]
+    for row in found:
+        assert row.t == (None if row.text is None else pattern.findall(row.text))
+
+
+def test_rare_and_frequent_words_are_looked_up(spark, monkeypatch):
+    from quarry.operators import text as tx
+    monkeypatch.setattr(tx, "HOT_WORDS", 2)
+    words = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "unknown"), (6, None)], "id long, word string")
+    index = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "word string, idx int")
+    assert sorted((r.id, r.idx) for r in tx.look_up(words, index).collect()) == [(1, 1), (2, 1), (3, 2), (4, 3)]

@@ -46,3 +46,20 @@ def test_ingest_responses(spark):
     reqs = spark.createDataFrame([("1",), ("2",)], "request string")
     got = sorted(tuple(r) for r in ingest_responses(reqs, fetch, "id int, status string").collect())
     assert got == [("1", 1, "ok"), ("2", 2, "late")]
+
+
+def test_files_with_differing_headers_load_once(spark, tmp_path):
+    from quarry.plans.topology import load_files, read_loaded
+    from quarry.sources.lake import Lake
+    folder, lake = tmp_path / "drops", Lake(spark, str(tmp_path / "lake"))
+    folder.mkdir()
+    (folder / "a 1.csv").write_text('num,name\n007," two\nlines, ""quoted"""\n,\n007," two\nlines, ""quoted"""\n')
+    assert load_files(lake, str(folder), "t") == 1
+    (folder / "b[1]+%20.csv").write_text("zone,num\nZ1, 8 \n")
+    (folder / "c.csv").write_text("zone,num\n,9\n")
+    assert load_files(lake, str(folder), "t") == 2
+    assert load_files(lake, str(folder), "t") == 0
+    rows = read_loaded(lake, "t").select("source_file", "num", "name", "zone").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        ("a 1.csv", "007", ' two\nlines, "quoted"', None), ("a 1.csv", "007", ' two\nlines, "quoted"', None),
+        ("a 1.csv", None, None, None), ("b[1]+%20.csv", " 8 ", None, "Z1"), ("c.csv", "9", None, None)], key=str)

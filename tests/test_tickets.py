@@ -49,3 +49,42 @@ def test_explanations_shapes(spark, sf001):
     assert len(ens) == 100 and all(r.corr == pytest.approx(1.0) for r in ens if r.tree_i == r.tree_j)
     hist = t.training_history(spark, sf001)
     assert hist.count() > 0
+
+
+def test_penalties_report_laws(spark, sf001):
+    rows = t.compare_penalties(spark, sf001).collect()
+    assert {r.penalty for r in rows} == {"l2", "l1", "elasticnet"}
+    for penalty in ("l2", "l1", "elasticnet"):
+        own = [r for r in rows if r.penalty == penalty]
+        assert sum(r.recall * r.support for r in own) / sum(r.support for r in own) == pytest.approx(own[0].accuracy)
+        assert all(r.f1 == pytest.approx(2 * r.precision * r.recall / (r.precision + r.recall)) for r in own if r.f1)
+
+
+def test_lines_at_risk(spark, odd):
+    from quarry.plans.risk import rank_lines_at_risk
+    found = sorted(rank_lines_at_risk(spark, odd).collect(), key=lambda r: r.risk_rank)
+    assert [r.risk_rank for r in found] == list(range(1, len(found) + 1))
+    assert found == sorted(found, key=lambda r: (-r.probability, r.lineid))
+    seen = {}
+    for r in t.metric_rows(spark, odd, "lineid").where("label IS NULL AND lineid IS NOT NULL").collect():
+        seen.setdefault(r.lineid.strip().upper(), []).append(r.loaded_at)
+    assert {r.lineid: (r.loaded_at, r.reports) for r in found} == {k: (max(v), len(v)) for k, v in seen.items()}
+
+
+def test_fitted_models_are_kept(spark, sf0001, tmp_path):
+    from quarry.operators.models import load_pipeline, positive_probability
+    path = str(tmp_path / "logistic")
+    fitted = t.fit_logistic(spark, sf0001, path)
+    again = load_pipeline(path).transform(t.ticket_data(spark, sf0001)[1]).select(positive_probability().alias("p"))
+    assert sorted(r.probability for r in fitted.collect()) == pytest.approx(sorted(r.p for r in again.collect()))
+    path = str(tmp_path / "tree")
+    best = [r for r in t.grid_search(spark, sf0001, model_path=path).collect() if r.best]
+    tree = load_pipeline(path).stages[-1]
+    assert [(r.max_depth, r.min_leaf) for r in best] == [(tree.getMaxDepth(), tree.getMinInstancesPerNode())]
+
+
+def test_grouped_auc_equals_that_of_each_group(spark):
+    rows = [(g, (k * 7 + g) % 3 % 2, float(k * k % (11 + g))) for g in range(3) for k in range(40)] + [(3, 1, 0.5)]
+    df = spark.createDataFrame(rows, "g int, y int, s double")
+    found = {r.g: r.auc for r in M.grouped_roc_auc(df, "g", "y", "s").collect()}
+    assert found == {g: pytest.approx(M.roc_auc(df.where(f"g = {g}"), "y", "s")) for g in range(3)} | {3: None}
