@@ -12,7 +12,7 @@ links, so that thousands of copies never turn into pairs of documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ MANTISSA = 10
 EMPTY = np.uint64((1 << 64) - 1)
 #: Stands for a NULL id, which comes before all others.
 NO_ID = -(1 << 63)
-#: Text of a cluster that is compared at once; more is compared in pairs of such parts.
+#: Text of a cluster that is compared at once; more is dealt into such parts.
 PART_BYTES = 3 << 20
 
 
@@ -98,14 +98,19 @@ def estimate(one: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return (equal - chance) / (1 - chance), used
 
 
-def link(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Pairs that link all sets that are connected by similarities of at least ``percent``."""
+def link(sets: list[np.ndarray], percent: int, group: np.ndarray | None = None) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Pairs that link all sets that are connected by similarities of at least ``percent``, and each set's group then.
+
+    Sets that are in the same ``group`` already are not compared.
+    """
     registers, sizes = signatures(sets), np.array([len(s) for s in sets])
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum(sizes) - sizes
-    marked, group = np.zeros(codes.max() + 1, bool), np.arange(len(sets))
-    least = percent / 100
+    marked, group = np.zeros(codes.max() + 1, bool), np.arange(len(sets)) if group is None else group.copy()
+    least, found = percent / 100, []
     for k in range(len(sets) - 1):
+        if (group == group[k]).all():
+            break
         similarity, used = estimate(registers[k], registers)
         likely = (similarity >= least - 5 * np.sqrt(least * (1 - least) / used) - 1 / used) & (group != group[k])
         if not likely.any():
@@ -116,8 +121,9 @@ def link(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
         marked[own] = False
         for other in np.flatnonzero((100 * both >= percent * (sizes + sizes[k] - both)) & (group != group[k])).tolist():
             if group[other] != group[k]:
-                yield k, other
+                found.append((k, other))
                 group[group == group[other]] = group[k]
+    return found, group
 
 
 def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -158,34 +164,83 @@ def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
                                            (F.col("id") == F.col("component")).alias("kept"))
 
 
-def _links(texts: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between the members (``id``) of each cluster (``root``), enough to connect what is connected.
-
-    Small clusters share a task. A large one is dealt into parts, and each two parts meet.
-    """
-    # Both joins are by shuffle at any size: the clusters grow with the documents and are never broadcast.
-    members = texts.join(clusters.hint("merge"), "id").dropDuplicates(["id"]).withColumn("bytes", F.octet_length("text"))
-    sizes = texts.select("id", F.octet_length("text").alias("bytes")).join(clusters.hint("merge"), "id").groupBy("root").agg(
-        F.sum("bytes").alias("all"))
-    parts = F.ceil(F.col("all") / PART_BYTES).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-    tasks = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    meets = F.when(F.col("parts") == 1, F.array(F.pmod(F.xxhash64("root"), F.lit(tasks)))).otherwise(F.transform(
-        F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: p != own),
-        lambda p: F.xxhash64("root", F.least(p, own), F.greatest(p, own))))
-
+def _compare(rows: DataFrame, width: int, work: Callable) -> DataFrame:
+    """Apply ``work`` (ids, sets, flags) to the members of each cluster (``root``) that meet in a ``unit``. It gives pairs of ids."""
     def compare(group: pa.Table) -> pa.Table:
         found: list[tuple[int, int]] = []
         roots = group.column("root").to_numpy()
         for root in np.unique(roots):
-            rows = group.filter(pa.array(roots == root))
-            ids = rows.column("id").to_pylist()
-            sets = shingle_sets(rows.column("text").combine_chunks(), width)
-            found += [(ids[a], ids[b]) for a, b in link(sets, percent)]
+            members = group.filter(pa.array(roots == root)).sort_by("id")
+            sets = shingle_sets(members.column("text").combine_chunks(), width)
+            found += work(members.column("id").to_numpy(), sets, members.column("flag").to_numpy())
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return (members.join(sizes.withColumn("parts", parts), "root").select("id", "root", "text", F.explode(meets).alias("unit"))
-            .groupBy("unit").applyInArrow(compare, "a long, b long"))
+    return rows.select("id", "root", "text", "flag", F.explode("units").alias("unit")).groupBy("unit").applyInArrow(compare, "a long, b long")
+
+
+def _links(texts: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the members (``id``) of each cluster (``root``), enough to connect what is connected.
+
+    Small clusters share a task. A large one is dealt into parts, and each part meets the first
+    one. Most members of a large cluster are copies of one text, and are connected with the
+    largest group of the first part by then. Only the others, the strays, still have to meet all.
+    """
+    # Joins with what grows with the documents are by shuffle at any size.
+    members = texts.join(clusters.hint("merge"), "id").dropDuplicates(["id"])
+    size = F.octet_length("text").alias("bytes")
+    sizes = stored(texts.select("id", size).join(clusters.hint("merge"), "id").groupBy("root").agg(
+        F.ceil(F.sum("bytes") / PART_BYTES).cast("int").alias("parts")), "cluster-sizes")
+    dealt = members.join(sizes, "root").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    tasks = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    unit = lambda *place: F.xxhash64("root", *place)
+    small, first_part = F.col("parts") == 1, F.col("part") == 0
+    units = (F.when(small, F.array(F.pmod(F.xxhash64("root"), F.lit(tasks))))
+             .when(first_part, F.transform(F.sequence(F.lit(1), F.greatest(F.col("parts") - 1, F.lit(1))), lambda k: unit(k)))
+             .otherwise(F.array(unit("part"))))
+
+    def meet_first(ids: np.ndarray, sets: list[np.ndarray], first: np.ndarray) -> list[tuple[int, int]]:
+        """Links, and each stray with itself. ``first`` is -1 in a small cluster, which has no strays."""
+        pairs, group = link(sets, percent)
+        found = [(ids[a], ids[b]) for a, b in pairs]
+        if first[0] < 0:
+            return found
+        core = np.flatnonzero(first == 1)
+        connected = np.zeros(len(ids), bool)
+        if len(core):
+            _, alone = link([sets[k] for k in core], percent)
+            labels, counts = np.unique(alone, return_counts=True)
+            largest = core[alone == labels[counts.argmax()]]
+            connected = group == group[largest[0]]
+            connected[core] = False  # whatever else is in a unit, all units tell the same of the first part
+            connected[largest] = True
+        return found + [(k, k) for k in ids[~connected]]
+
+    flag = F.when(small, -1).otherwise(first_part.cast("int"))
+    met = stored(_compare(dealt.withColumn("flag", flag).withColumn("units", units), width, meet_first), "met")
+    strays = met.filter("a = b").select(F.col("a").alias("id"), F.lit(1).alias("stray")).distinct()
+    links = met.filter("a <> b")
+    if strays.isEmpty():
+        return links
+
+    large = clusters.join(sizes.filter("parts > 1").select("root"), "root").join(strays.hint("merge"), "id", "left").select(
+        "id", "root", F.coalesce("stray", F.lit(0)).alias("stray"))
+    count = lambda stray: F.ceil(F.sum(F.when(F.col("stray") == stray, F.col("bytes"))) / PART_BYTES).cast("int")
+    parts = texts.select("id", size).join(large.hint("merge"), "id").groupBy("root").agg(
+        count(1).alias("strays"), F.coalesce(count(0), F.lit(0)).alias("others")).filter("strays > 0")
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("stray") == 1, F.col("strays")).otherwise(F.col("others"))).cast("int")
+    upto = lambda n: F.filter(F.sequence(F.lit(0), F.col(n)), lambda k: k < F.col(n))
+    among = F.when(F.col("strays") == 1, F.array(unit(F.lit(0), F.lit(0), F.lit(1)))).otherwise(F.transform(
+        F.filter(upto("strays"), lambda k: k != F.col("own")),
+        lambda k: unit(F.least(k, "own"), F.greatest(k, "own"), F.lit(1))))
+    units = F.when(F.col("stray") == 1, F.concat(among, F.transform(upto("others"), lambda k: unit("own", k, F.lit(0))))).otherwise(
+        F.transform(upto("strays"), lambda k: unit(k, "own", F.lit(0))))
+
+    def meet_strays(ids: np.ndarray, sets: list[np.ndarray], stray: np.ndarray) -> list[tuple[int, int]]:
+        return [(ids[a], ids[b]) for a, b in link(sets, percent, np.where(stray == 1, np.arange(len(ids)), -1))[0]]
+
+    rest = (texts.join(large.hint("merge"), "id").dropDuplicates(["id"]).join(parts, "root")
+            .withColumn("own", own).withColumn("units", units).withColumnRenamed("stray", "flag"))
+    return links.unionByName(_compare(rest, width, meet_strays))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -191,3 +191,30 @@ def test_token_counts_add_up(spark):
         counts = [r[0] for r in rows.select(token_counts.count_tokens(spark, F.col("parts"), rule)).collect()]
         whole = rows.select(token_counts.count_tokens(spark, F.array(F.concat_ws("", "parts")))).first()[0][0]
         assert sum(counts[0]) == whole and counts[0][2:4] == [0, 0] and counts[1:] == [[], None]
+
+
+@pytest.mark.parametrize("part_bytes", [1 << 30, 3000, 400])
+def test_large_clusters_lose_no_link(spark, monkeypatch, part_bytes):
+    """Chains of edits, whose ends have little in common, and copies of one text; all share passages, and so one cluster."""
+    monkeypatch.setattr(near_dedup, "PART_BYTES", part_bytes)
+    rng = random.Random(3)
+    shared = [f"s{k}" for k in range(40)]
+    found = []
+    for start in range(6):
+        now = shared + [f"w{start}_{k}" for k in range(25)]
+        for step in range(12 if start else 40):
+            now = list(now)
+            now[rng.randrange(40 if start % 2 else 0, 65)] = f"e{start}_{step}"
+            found.append(" ".join(now))
+            if not start:
+                now = shared + [f"w0_{k}" for k in range(25)]
+    sets = [{tuple(w[k:k + 3]) for k in range(len(w) - 2)} for w in (t.split() for t in found)]
+    root = list(range(len(found)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    df = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_groups(df, 3, 85).collect()} == dict(enumerate(root))
+    assert len(set(root)) > 3
