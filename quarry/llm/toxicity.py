@@ -1,191 +1,238 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that mark toxic examples: words and beginnings of
-words. All other text is one more term of constant weight, so that a single such word in a
-long text weighs little. The examples lie in an inverted index in blocks; the largest
-weight of each term in each block bounds what the block can reach, and the search ends when
-no other block can change the nearest examples. The result is that of an exact search.
+Texts are TF-IDF vectors of all their words, and an exact search finds the examples with the
+largest cosine. Document frequencies are counted over all documents. Insults are few among
+a text's words, so words that the examples show to speak for toxicity weigh more.
+
+The words of the examples, of which there is a bounded number, go to all tasks. A text's
+other words only add to the length of its vector, and meet their frequencies in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.quality import fold
 from quarry.llm.storage import read_documents, stored
-from quarry.llm.words import CASELESS_VALUES, STEP, blocks, find_words, mix, small_batches
+from quarry.llm.words import find_words, small_batches
 
 #: Labelled texts that serve as examples at most.
 EXAMPLES = 20_000
-#: Terms of the vectors at most, and the least evidence (log-likelihood ratio) for one.
-TERMS = 500
-EVIDENCE = 15.0
-#: Beginnings of words, in bytes, that are terms besides the whole words.
-BEGINNINGS = (4, 6, 8)
-OTHER_TEXT = 5.0
+#: A word weighs up to so many times more for its evidence (log-likelihood ratio) of toxicity.
+MOST_EVIDENCE = 50.0
+#: Words in more than one of so many documents go to all tasks, so that no key of the join is heavy.
+COMMON = 1000
 NEAREST = 15
-BLOCK = 64
+#: Words in most examples, whose products are one matrix product for so many texts at once.
+DENSE = 512
+TOGETHER = 256
+
+
+def count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each text's distinct words, how often each is there, and where each text begins among them."""
+    words = find_words(texts, caseless=True, plain=True)
+    owner = words.owner()
+    order = np.lexsort((words.hashes, owner))
+    hashes, owner = words.hashes[order], owner[order]
+    first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[:len(hashes)])
+    return hashes[first], np.diff(np.append(first, len(hashes))), np.searchsorted(owner[first], np.arange(len(texts) + 1))
 
 
-def find_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all terms, and the text that each is in."""
-    words = find_words(texts, caseless=True)
-    owner, sizes, values = words.owner(), words.ends - words.starts, CASELESS_VALUES[words.data]
-    hashes, owners = [words.hashes], [owner]
-    for length in BEGINNINGS:
-        long = sizes >= length
-        found = np.full(int(long.sum()), length, np.uint64)
-        for k in range(length):
-            found = found * STEP + values[words.starts[long] + k]
-        hashes.append(mix(found))
-        owners.append(owner[long])
-    return np.concatenate(hashes), np.concatenate(owners)
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers from each start on, ``sizes`` of them."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 class Vocabulary(NamedTuple):
-    """Sorted hashes of the terms, and their inverse document frequencies."""
+    """Sorted hashes of the words that all tasks know, and their weights. ``documents`` were counted."""
 
     terms: np.ndarray
-    idf: np.ndarray
-
-    def vectors(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Terms and weights of each text, of length 1. The last term stands for all other text."""
-        hashes, owner = find_terms(texts)
-        maybe = np.zeros(1 << 16, bool)
-        maybe[self.terms & np.uint64(0xFFFF)] = True
-        likely = np.flatnonzero(maybe[hashes & np.uint64(0xFFFF)])
-        at = np.searchsorted(self.terms, hashes[likely])
-        known = at < len(self.terms)
-        known[known] = self.terms[at[known]] == hashes[likely][known]
-        size = len(self.terms) + 1
-        keys, counts = np.unique(owner[likely][known] * size + at[known], return_counts=True)
-        term, cuts = keys % size, np.searchsorted(keys, np.arange(len(texts) + 1) * size)
-        weights = counts * self.idf[term]
-        found = []
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            vector = np.append(weights[a:b], OTHER_TEXT)
-            found.append((np.append(term[a:b], size - 1), vector / np.sqrt(vector @ vector)))
-        return found
+    weights: np.ndarray
+    documents: int
+
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each word here, and whether it has one."""
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        return at, self.terms[at] == terms
 
 
 class Examples:
-    """Labelled vectors in an inverted index with block maxima."""
+    """Labelled vectors of length 1, and the search of all of them for the nearest."""
 
     def __init__(self, ids: list, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], size: int):
-        # Examples with the same strongest term lie together, which makes the blocks' bounds tight.
-        order = sorted(range(len(ids)), key=lambda k: (int(vectors[k][0][vectors[k][1].argmax()]), -vectors[k][1].max(), k))
-        self.ids, self.labels = [ids[k] for k in order], labels[order]
-        count = -(-len(order) // BLOCK)
-        term = np.concatenate([vectors[k][0] for k in order])
-        weight = np.concatenate([vectors[k][1] for k in order])
-        place = np.repeat(np.arange(len(order)), [len(vectors[k][0]) for k in order])
-        self.bounds = np.zeros((size, count))
-        np.maximum.at(self.bounds, (term, place // BLOCK), weight)
-        by_list = np.lexsort((place, term, place // BLOCK))
-        self.places, self.weights = place[by_list] % BLOCK, weight[by_list]
-        self.starts = np.searchsorted((place // BLOCK * size + term)[by_list], np.arange(count * size + 1)).reshape(-1)
-        self.size = size
+        self.ids, self.labels, self.size = np.array(ids), labels, size
+        self.sizes = np.array([len(t) for t, _ in vectors])
+        self.terms = np.concatenate([t for t, _ in vectors]).astype(np.int32)
+        self.weights = np.concatenate([w for _, w in vectors]).astype(np.float32)
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "index"}
+
+    @cached_property
+    def index(self) -> tuple[np.ndarray, ...]:
+        """Row of each term in the matrix of the most frequent ones (or -1), that matrix, and the other terms' lists."""
+        counts = np.bincount(self.terms, minlength=self.size)
+        often = np.argsort(-counts, kind="stable")[:DENSE]
+        row = np.full(self.size, -1, np.int32)
+        row[often] = np.arange(len(often))
+        owner = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+        dense = row[self.terms] >= 0
+        matrix = np.zeros((len(often), len(self.sizes)), np.float32)
+        matrix[row[self.terms[dense]], owner[dense]] = self.weights[dense]
+        rest = np.flatnonzero(~dense)
+        rest = rest[np.argsort(self.terms[rest], kind="stable")]
+        counts[often] = 0
+        return row, matrix, np.cumsum(counts) - counts, counts, owner[rest], self.weights[rest]
+
+    def search(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector the NEAREST examples that share a term with it, nearest first, and their products.
+
+        All products are computed, in single precision. Vectors with the same most frequent
+        terms, which are mostly of one language, go together, and skip the terms that none has.
+        """
+        row, matrix, starts, counts, places, there = self.index
+        frequent = np.zeros((len(vectors), len(matrix)), np.float32)
+        for k, (terms, weights) in enumerate(vectors):
+            dense = row[terms] >= 0
+            frequent[k, row[terms[dense]]] = weights[dense]
+        order = np.lexsort((frequent[:, :16] > 0).T[::-1])
+        found = [None] * len(vectors)
+        for part in (order[k:k + TOGETHER] for k in range(0, len(order), TOGETHER)):
+            used = np.flatnonzero(frequent[part].any(axis=0))
+            for k, products in zip(part.tolist(), frequent[np.ix_(part, used)] @ matrix[used]):
+                terms, weights = vectors[k]
+                sizes = counts[terms]
+                at = ranges(starts[terms], sizes)
+                np.add.at(products, places[at], np.repeat(weights.astype(np.float32), sizes) * there[at])
+                last = max(len(products) - NEAREST, 0)
+                least = np.partition(products, last)[last] * np.float32(1 - 1e-5)
+                best = np.flatnonzero(products >= least if least > 0 else products > 0)
+                best = best[np.lexsort((best, -(products[best] / np.sqrt(weights @ weights)).round(6)))[:NEAREST]]
+                found[k] = best, products[best].astype(float)
+        return found
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The NEAREST examples with the largest cosine, and their cosines."""
-        bounds = weights @ self.bounds[terms]
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if len(best) == NEAREST and bounds[block] <= cosines[-1] + 1e-12:
-                break
-            found = np.zeros(min(BLOCK, len(self.ids) - block * BLOCK))
-            for term, weight in zip(terms, weights):
-                a, b = self.starts[block * self.size + term:][:2]
-                found[self.places[a:b]] += weight * self.weights[a:b]
-            best = np.append(best, block * BLOCK + np.arange(len(found)))
-            cosines = np.append(cosines, found)
-            first = np.lexsort((best, -cosines.round(12)))[:NEAREST]
-            best, cosines = best[first], cosines[first]
-        return best, cosines
-
-    def vote(self, terms: np.ndarray, weights: np.ndarray) -> tuple[float, list, list[float]]:
-        """The toxic part of the nearest examples' votes, which weigh more the nearer they are; their ids and cosines."""
-        best, cosines = self.nearest(terms, weights)
-        votes = 1 / (1.02 - np.minimum(cosines, 1))
-        return float(votes @ self.labels[best] / votes.sum()), [self.ids[k] for k in best], cosines.tolist()
-
-
-def choose_terms(examples: DataFrame) -> Vocabulary:
-    """The terms that speak most for toxicity, from ``text`` and ``toxic`` of all examples."""
+        """The nearest examples of one vector, and their products."""
+        return self.search([(terms, weights)])[0]
+
+
+def rarity(n: Column | np.ndarray, documents: int) -> Column | np.ndarray:
+    """The inverse document frequency of words that are in ``n`` of the documents."""
+    return (F.log if isinstance(n, Column) else np.log)((documents + 1) / (n + 1)) + 1
+
+
+def evidence(toxic: np.ndarray, n: np.ndarray, share: float) -> np.ndarray:
+    """Log-likelihood ratios of words in ``n`` examples, ``toxic`` of them toxic; 0 if they don't speak for toxicity."""
+    part = lambda seen, expected: seen * np.log(np.where(seen > 0, seen, 1) / np.where(seen > 0, expected, 1))
+    return np.where(toxic > n * share, 2 * (part(toxic, n * share) + part(n - toxic, n * (1 - share))), 0)
+
+
+def count_documents(docs: DataFrame) -> DataFrame:
+    """``term`` and ``n``, the number of documents with it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            hashes, owner = find_terms(batch.column("text"))
-            order = np.lexsort((owner, hashes))
-            hashes, owner = hashes[order], owner[order]
-            new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[:len(hashes)]
-            terms, which = np.unique(hashes[new], return_inverse=True)
-            toxic = np.bincount(which, batch.column("toxic").to_numpy()[owner[new]], len(terms))
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view("i8")), pa.array(toxic.astype("i8")), pa.array(np.bincount(which, minlength=len(terms)).astype("i8"))],
-                                             ["term", "toxic", "n"])
-
-    totals = examples.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n")).first()
-    share = (totals.toxic or 0) / max(totals.n, 1)
-    if not 0 < share < 1:
-        return Vocabulary(np.empty(0, np.uint64), np.empty(0))
-    toxic, n = F.col("toxic"), F.col("n")
-    part = lambda seen, expected: F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0)
-    evidence = 2 * (part(toxic, n * share) + part(n - toxic, n * (1 - share)))
-    rows = (examples.mapInArrow(count, "term long, toxic long, n long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
-            .filter(toxic > n * share).withColumn("evidence", evidence).filter(F.col("evidence") > EVIDENCE)
-            .orderBy(F.desc("evidence"), "term").limit(TERMS).collect())
-    terms = np.array([r.term for r in rows], np.int64).view(np.uint64)
-    order = np.argsort(terms)
-    return Vocabulary(terms[order], np.log((totals.n + 1) / (np.array([r.n for r in rows], float) + 1))[order])
+            terms, n = np.unique(count_terms(batch.column("text"))[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
+
+    return docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
+
 
+def learn(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> tuple[DataFrame, Vocabulary, Examples | None]:
+    """Document frequencies of all words, and the documents that ``labels`` (``doc_id``, ``toxic``) names as examples.
 
-def learn(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> tuple[Vocabulary, Examples | None]:
-    """Index the documents that ``labels`` (``doc_id``, ``toxic``) names, or ``most`` of them by the hash of their ids."""
+    Of more than ``most`` labels, those with the smallest hashes of their ids are used.
+    """
     few = (labels.filter("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    examples = stored(docs.select("doc_id", "text").join(F.broadcast(few), "doc_id"), "toxicity-examples")
-    vocabulary = choose_terms(examples.select("text", "toxic"))
 
-    @F.arrow_udf("struct<terms: array<int>, weights: array<double>>")
-    def vector(texts: pa.Array) -> pa.Array:
-        found = [v for part in blocks(texts) for v in vocabulary.vectors(texts[part])]
-        return pa.array([{"terms": t, "weights": w} for t, w in found],
-                        pa.struct([("terms", pa.list_(pa.int32())), ("weights", pa.list_(pa.float64()))]))
+    @F.arrow_udf("struct<terms: binary, counts: binary>")
+    def counted(texts: pa.Array) -> pa.Array:
+        terms, counts, cuts = count_terms(texts)
+        return pa.array([{"terms": terms[a:b].tobytes(), "counts": counts[a:b].astype(np.int32).tobytes()} for a, b in zip(cuts[:-1], cuts[1:])],
+                        pa.struct([("terms", pa.binary()), ("counts", pa.binary())]))
 
-    rows = sorted(examples.select("doc_id", "toxic", vector("text").alias("v")).collect(), key=lambda r: (r.doc_id, r.v))
+    frequencies = stored(count_documents(docs), "document-frequencies")
+    rows = docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("doc_id", "toxic", counted("text").alias("v")).collect()
+    rows = sorted((r for r in rows if r.v.terms), key=lambda r: (r.doc_id, r.v))
+    documents = docs.count()
     if not rows:
-        return vocabulary, None
-    return vocabulary, Examples([r.doc_id for r in rows], np.array([r.toxic for r in rows], float),
-                                [(np.array(r.v.terms), np.array(r.v.weights)) for r in rows], len(vocabulary.terms) + 1)
-
-
-def score_documents(docs: DataFrame, vocabulary: Vocabulary, examples: Examples | None) -> DataFrame:
+        return frequencies, Vocabulary(np.empty(0, np.uint64), np.empty(0), documents), None
+    sizes = [len(r.v.terms) // 8 for r in rows]
+    hashes = np.frombuffer(b"".join(r.v.terms for r in rows), np.uint64)
+    counts = np.frombuffer(b"".join(r.v.counts for r in rows), np.int32)
+    ids, labels_there = [r.doc_id for r in rows], np.array([r.toxic for r in rows], float)
+    del rows  # as large as all that is made of them
+
+    own = docs.sparkSession.createDataFrame(pa.table({"term": np.unique(hashes).view(np.int64)}))
+    known = frequencies.join(own.withColumn("own", F.lit(True)), "term", "left").filter(
+        F.col("own") | (F.col("n") * COMMON > documents)).select("term", "n").toArrow()
+    terms = known.column("term").to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    terms, n = terms[order], known.column("n").to_numpy()[order]
+    at = np.searchsorted(terms, hashes).astype(np.int32)
+    del hashes
+    toxic = np.bincount(at, np.repeat(labels_there, sizes), len(terms))
+    more = np.minimum(evidence(toxic, np.bincount(at, minlength=len(terms)), labels_there.mean()), MOST_EVIDENCE)
+    vocabulary = Vocabulary(terms, rarity(n, documents) * (1 + more), documents)
+    weights, cuts = counts.astype(np.float32) * vocabulary.weights.astype(np.float32)[at], np.cumsum(sizes)
+    vectors = [(at[b - k:b], weights[b - k:b] / np.linalg.norm(weights[b - k:b])) for b, k in zip(cuts, sizes)]
+    return frequencies, vocabulary, Examples(ids, labels_there, vectors, len(terms))
+
+
+def score_documents(docs: DataFrame, frequencies: DataFrame, vocabulary: Vocabulary, examples: Examples | None) -> DataFrame:
     """``doc_id``, ``toxicity`` from 0 to 1, and as evidence the nearest examples' ids and cosines.
 
-    NULL and empty texts are nearest to examples without any toxic term. Without examples
-    every text scores 0 and has no evidence.
+    The toxicity is the toxic part of the nearest examples' votes, which weigh more the nearer
+    they are. Texts that share no word with an example score 0 and have no evidence, NULL and
+    empty ones too.
     """
+    if examples is None:
+        return docs.select("doc_id", F.lit(0.0).alias("toxicity"), F.array().cast("array<long>").alias("examples"),
+                           F.array().cast("array<double>").alias("cosines"))
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, examples))
+    lists = lambda values, cuts: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values))
 
-    @F.arrow_udf("struct<toxicity: double, examples: array<long>, cosines: array<double>>")
-    def score(texts: pa.Array) -> pa.Array:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, examples = shared.value
-        known: dict[bytes, tuple] = {}
-        found = []
-        for part in blocks(texts):
-            for terms, weights in vocabulary.vectors(texts[part]):
-                key = terms.tobytes() + weights.tobytes()
-                if key not in known:
-                    known[key] = examples.vote(terms, weights) if examples else (0.0, [], [])
-                found.append(dict(zip(("toxicity", "examples", "cosines"), known[key])))
-        return pa.array(found, pa.struct([("toxicity", pa.float64()), ("examples", pa.list_(pa.int64())), ("cosines", pa.list_(pa.float64()))]))
-
-    return docs.select("doc_id", score("text").alias("found")).select("doc_id", "found.*")
+        row = TaskContext.get().partitionId() << 40
+        for batch in small_batches(batches, "text"):
+            terms, counts, cuts = count_terms(batch.column("text"))
+            at, known = vocabulary.find(terms)
+            weights = np.where(known, counts * vocabulary.weights[at], 0)
+            vectors = [(at[a:b][known[a:b]], weights[a:b][known[a:b]]) for a, b in zip(cuts[:-1], cuts[1:])]
+            found = examples.search(vectors)
+            best, ends = np.concatenate([b for b, _ in found]), np.cumsum([0, *(len(b) for b, _ in found)])
+            rare = np.append(0, np.cumsum(~known))[cuts]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row + np.arange(len(batch))), batch.column("doc_id"), pa.array([float(w @ w) for _, w in vectors], pa.float64()),
+                 lists(examples.ids[best], ends), lists(examples.labels[best], ends), lists(np.concatenate([p for _, p in found]), ends),
+                 lists(terms[~known].view(np.int64), rare), lists(counts[~known], rare)],
+                ["row", "doc_id", "square", "examples", "labels", "products", "rare", "times"])
+            row += len(batch)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = stored(docs.select("doc_id", "text").mapInArrow(
+        search, f"row long, doc_id {kind}, square double, examples array<long>, labels array<double>, products array<double>, "
+                "rare array<long>, times array<long>"), "nearest-examples")
+    rare = found.select("row", F.explode(F.arrays_zip("rare", "times")).alias("word")).select("row", F.col("word.rare").alias("term"), "word.times")
+    weight = F.col("times") * rarity(F.coalesce("n", F.lit(0)), vocabulary.documents)
+    squares = rare.join(frequencies.hint("merge"), "term", "left").groupBy("row").agg(F.sum(weight * weight).alias("more"))
+    length = F.sqrt(F.col("square") + F.coalesce("more", F.lit(0.0)))
+    vote = lambda cosine: 1 / (1.02 - cosine)
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    toxic = total(F.zip_with("cosines", "labels", lambda c, label: vote(c) * label))
+    return (found.drop("rare", "times").join(squares.hint("merge"), "row", "left")
+            .withColumn("cosines", F.transform("products", lambda p: F.least(p / length, F.lit(1.0))))
+            .select("doc_id", F.when(F.size("cosines") > 0, toxic / total(F.transform("cosines", vote))).otherwise(0.0).alias("toxicity"),
+                    "examples", "cosines"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

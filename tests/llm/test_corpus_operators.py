@@ -177,6 +177,20 @@ def test_nearest_examples_are_exact():
         assert np.allclose(examples.nearest(terms, weights)[1], np.sort(dense[:, terms] @ weights)[::-1][:toxicity.NEAREST])
 
 
+def test_all_words_find_the_nearest_examples(spark):
+    """Made-up texts: each of them has words that only one example shares."""
+    rows = [(k, f"the sun and word{k} thing{k}, of the moon", int(k == 7)) for k in range(40)]
+    copies = [(100 + k, text.upper(), None) for k, text, _ in rows]
+    docs = spark.createDataFrame([*rows, *copies, (200, "THE unseen1 unseen2", None), (201, None, None)], "doc_id long, text string, toxic int")
+    learnt = toxicity.learn(docs, docs.select("doc_id", "toxic"))
+    got = {r.doc_id: r for r in toxicity.score_documents(docs, *learnt).collect()}
+    assert all(got[100 + k].examples[0] == k and abs(got[100 + k].cosines[0] - 1) < 1e-6 for k in range(40))
+    assert got[107].toxicity > 0.5 > got[108].toxicity and got[201].examples == []
+    idf = {word: np.log(83 / (n + 1)) + 1 for word, n in {"the": 81, "sun": 80, "word": 2, "unseen": 1}.items()}
+    example = np.sqrt(4 * idf["sun"] ** 2 + (2 * idf["the"]) ** 2 + 2 * idf["word"] ** 2)
+    assert np.isclose(got[200].cosines[0], 2 * idf["the"] ** 2 / example / np.sqrt(idf["the"] ** 2 + 2 * idf["unseen"] ** 2), rtol=1e-5)
+
+
 def test_licenses(spark):
     rows = [(1, "Some text.\nReleased under the MIT License."), (2, "licensed under CC BY-NC 4.0"), (3, "under the licence"), (4, None), (5, ""),
             (6, "x " * 500 + "This work is licensed under the GNU General Public License, version 2.")]
