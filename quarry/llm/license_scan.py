@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.llm.storage import read_documents
 from quarry.llm.words import find_words, small_batches
 
-#: Wordings by which texts state their licence, by SPDX identifier.
+#: Wordings by which texts state their licence, by SPDX identifier, or that they give none.
 NOTICES = {
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0",
                    "you may not use this file except in compliance with the License. You may obtain a copy of the License at"],
@@ -28,12 +28,31 @@ NOTICES = {
                 "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "GPL-2.0": ["licensed under the GNU General Public License, version 2",
                 "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"],
+    "LGPL-3.0": ["licensed under the GNU Lesser General Public License, version 3",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "LGPL-2.1": ["licensed under the GNU Lesser General Public License, version 2.1",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"],
+    "LGPL-2.0": ["licensed under the GNU Library General Public License, version 2",
+                 "under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License"],
+    "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3",
+                 "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
             "Licensed under the BSD License"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "the person who associated a work with this deed has dedicated the work to the public domain"],
+    "ISC": ["Licensed under the ISC License",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0", "made available under the terms of the Eclipse Public License v. 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0"],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain"],
+    "All rights reserved": ["All rights reserved."],
 }
 #: The least coverage that counts as a notice.
 COVERAGE = 0.85

@@ -199,6 +199,15 @@ def test_licenses(spark):
     assert {r.doc_id: rows[0][1][r.start:r.end] for r in got}[1] == "Released under the MIT License"
 
 
+def test_kindred_licenses_are_told_apart(spark):
+    gnu = "This is free software under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License."
+    texts = {"GPL-3.0": gnu.format("", 3), "GPL-2.0": gnu.format("", 2), "LGPL-3.0": gnu.format("Lesser ", 3), "LGPL-2.1": gnu.format("Lesser ", "2.1"),
+             "AGPL-3.0": "It is licensed under the GNU Affero General Public License, version 3.", "All rights reserved": "Some text.\nAll rights reserved.",
+             "CC-BY-4.0": "Licensed under CC BY 4.0", "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0"}
+    rows = spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in license_scan.scan_licenses(rows).collect()) == list(enumerate(texts))
+
+
 def test_token_counts_add_up(spark):
     rows = spark.createDataFrame([(["ab", "c de", "", None, "f\n"],), ([],), (None,)], "parts array<string>")
     for rule in ("first", "last"):
