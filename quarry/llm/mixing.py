@@ -91,7 +91,7 @@ def place(rows: DataFrame, measured: DataFrame, sources: DataFrame) -> DataFrame
     placed = (rows.withColumn("bin", bin_of).withColumn("sum", F.sum("size").over(within))
               .join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("bin") == F.col("of_bin")))
               .withColumn("offset", F.col("start") + F.col("sum") - F.col("size"))
-              .withColumn("words", F.round("target").cast("long"))
+              .withColumn("words", F.round(F.round("target", 6)).cast("long"))  # a sum of phases may miss a half by a rounding error
               .withColumn("epochs", F.when(F.col("source_size") > 0, F.expr("words div source_size")).otherwise(0)))
     last = F.greatest(F.lit(0), F.least("size", F.col("words") - F.col("epochs") * F.col("source_size") - F.col("offset")))
 
@@ -115,10 +115,19 @@ def source_sizes(measured: DataFrame) -> DataFrame:
 
 
 def rotating_weights(sizes: DataFrame) -> DataFrame:
-    """A one-phase schedule: sources in code-point order, NULL last, weigh 1, 2, 3, 1, 2, 3, ..."""
+    """A schedule of three phases: sources in code-point order, NULL last, weigh 1, 2, 3, 1, 2, 3, ... on the whole.
+
+    Earlier sources weigh more in the first phase, and later ones in the last. The weights of
+    each phase have the same sum, so that the shares over all phases are those of the whole.
+    """
+    everything = Window.partitionBy()
     rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
-    return sizes.select("source", F.lit(0).alias("phase"), F.lit(1.0).alias("length"),
-                        ((rank - 1) % 3 + 1).cast("double").alias("weight"))
+    middle = F.sum(F.col("whole") * F.col("rank")).over(everything) / F.sum("whole").over(everything)
+    return (sizes.select("source", rank.alias("rank")).withColumn("whole", ((F.col("rank") - 1) % 3 + 1).cast("double"))
+            .withColumn("lean", (F.col("rank") - middle) / F.count("*").over(everything))
+            .select("source", "whole", "lean", F.explode(F.array(*map(F.lit, range(3)))).alias("phase"))
+            .select("source", "phase", F.when(F.col("phase") == 1, 0.5).otherwise(0.25).alias("length"),
+                    (F.col("whole") * (1 + (F.col("phase") - 1) * F.col("lean"))).alias("weight")))
 
 
 def mix_documents(docs: DataFrame, schedule: DataFrame | None = None, max_epochs: int = 3) -> DataFrame:

@@ -91,6 +91,13 @@ def test_mix_follows_a_changing_schedule(spark):
     assert order == ["a"] * 100 + ["b"] * 100
 
 
+def test_rotating_weights_change_but_keep_their_shares(spark):
+    rows = mixing.rotating_weights(spark.createDataFrame([("a",), ("b",), ("c",), ("d",), (None,)], "source string")).collect()
+    weights = {source: [r.weight for r in sorted(rows, key=lambda r: r.phase) if r.source == source] for source in ("a", "b", "c", "d", None)}
+    assert np.allclose([np.mean(w) for w in weights.values()], [1, 2, 3, 1, 2]) and np.allclose(np.sum(list(weights.values()), axis=0), 9)
+    assert weights["a"][0] > weights["a"][1] > weights["a"][2] > 0 and 0 < weights[None][0] < weights[None][1] < weights[None][2]
+
+
 def test_repeated_passages(docs, odd_rows):
     first = {}
     for k, t in enumerate(texts()):
