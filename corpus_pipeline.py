@@ -36,8 +36,9 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of the training stream."""
-    return bpe.encode_documents(docs).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    """Token ids of the training stream, and a digest of the text decoded from them."""
+    return (bpe.decode_documents(bpe.encode_documents(docs)).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+            .withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded"))
 
 
 STAGES = [

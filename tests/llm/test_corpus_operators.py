@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quarry.llm import bpe, exact_dedup, fingerprints, license_scan, mixing, near_dedup, quality, substring_dedup, token_counts, toxicity
 from quarry.session import new_area
 
@@ -142,6 +143,12 @@ def test_tokens_round_trip(docs):
         assert r.decoded == theirs.decode(expected, skip_special_tokens=False)
 
 
+def test_encoded_stream_is_decoded(spark, docs):
+    ours = bpe.WordBpe(open(bpe.tokenizer_file(), encoding="utf-8").read())
+    for r in corpus_pipeline.encoded(spark, docs, "").collect():
+        assert r.decoded_sha256 == hashlib.sha256(ours.decode(r.ids).encode()).hexdigest()
+
+
 def test_likeness_estimates_weighted_jaccard():
     rng = random.Random(1)
     errors = []
