@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.graph import components
-from quarry.llm.storage import join_groups, read_documents, stored
+from quarry.llm.storage import join_groups, meeting_units, read_documents, stored
 from quarry.llm.words import small_batches
 
 SEED = 42
@@ -33,8 +33,6 @@ LENGTH = 31
 SHINGLES = 1 << 18
 #: Fingerprints of one anchor that are compared at once; more are dealt into such parts.
 PART = 20_000
-#: Rows that one task compares.
-TASK_ROWS = 1_000_000
 #: Stands for a NULL id, which comes before all others.
 NO_ID = -(1 << 63)
 
@@ -100,8 +98,7 @@ def link(prints: np.ndarray, home: np.ndarray) -> list[tuple[int, int]]:
 def _links(prints: DataFrame, rows: int) -> DataFrame:
     """Links (``a``, ``b``) between different fingerprints (``print``), enough to connect what is connected.
 
-    The anchors are dealt to tasks by their hash, and their number follows the data. One with
-    very many fingerprints is dealt into parts, each two of which meet in a task.
+    ``rows`` is the number of fingerprints.
     """
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,14 +107,6 @@ def _links(prints: DataFrame, rows: int) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"print": values[row], "anchor": anchor, "home": home})
 
     copies = prints.select("print").mapInArrow(spread, "print long, anchor long, home boolean")
-    large = stored(copies.groupBy("anchor").count().filter(F.col("count") > PART)
-                   .select("anchor", F.ceil(F.col("count") / PART).cast("int").alias("parts")), "large-anchors")
-    session = prints.sparkSession
-    tasks = max(int(session.conf.get("spark.sql.shuffle.partitions")), 32 * rows // TASK_ROWS)
-    own = F.pmod(F.xxhash64("print"), F.col("parts")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: k != F.col("own"))
-    units = F.when(F.col("parts").isNull(), F.array(F.pmod(F.xxhash64("anchor"), F.lit(tasks)))).otherwise(
-        F.transform(others, lambda k: F.xxhash64("anchor", F.least(k, "own"), F.greatest(k, "own"))))
 
     def compare(unit: pa.Table) -> pa.Table:
         unit = unit.sort_by("anchor")
@@ -128,8 +117,7 @@ def _links(prints: DataFrame, rows: int) -> DataFrame:
         found = [pair for a, b in zip(starts[met].tolist(), ends[met].tolist()) for pair in link(values[a:b], home[a:b])]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    return (copies.join(large, "anchor", "left").withColumn("own", own)
-            .select("print", "anchor", "home", F.explode(units).alias("unit")).groupBy("unit").applyInArrow(compare, "a long, b long"))
+    return meeting_units(copies, "anchor", "print", PART, 32 * rows).groupBy("unit").applyInArrow(compare, "a long, b long")
 
 
 def fingerprint_groups(docs: DataFrame, width: int = 3) -> DataFrame:
