@@ -17,13 +17,14 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from quarry.llm.storage import read_documents
 from quarry.llm.words import small_batches
@@ -33,8 +34,11 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: str.split() also cuts at these four.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 NEVER = np.int64(1 << 40)
-#: Words that a worker has met since it last forgot the ones before.
-KNOWN_WORDS = 150_000
+#: Memory for words that a task has met since it last forgot the ones before, and what one takes besides its letters.
+KNOWN_BYTES = 16 << 20
+WORD_BYTES = 200
+#: Text that is encoded at once.
+BLOCK_BYTES = 1 << 20
 #: Longer words are merged with a queue, whose time doesn't grow with the square of the length.
 SHORT = 64
 NO_MERGE = (1 << 40, 0)
@@ -47,20 +51,42 @@ def byte_symbols() -> str:
     return "".join(chr(b if b in plain else next(others)) for b in range(256))
 
 
+def token_names(spec: dict) -> list[str]:
+    """The text of each token id of a tokenizer file."""
+    names = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return [names.get(i, "") for i in range(max(names) + 1)]
+
+
+def decode(ids: bytes, names: list[str]) -> str:
+    """The tokens with a space between each two, as these files have no decoder of their own."""
+    return " ".join(map(names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+def parts(text: str) -> Iterator[str]:
+    """A long text in parts of about BLOCK_BYTES letters that end before a space, where no token goes on."""
+    start = 0
+    while (stop := text.find(" ", start + BLOCK_BYTES)) >= 0:
+        yield text[start:stop]
+        start = stop
+    yield text[start:]
+
+
 class Memory:
     """Results by word. Words that are not met again for a while are forgotten."""
 
     def __init__(self):
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.size = 0
 
     def unknown(self, words: set[str]) -> list[str]:
         """Those of ``words`` that need to be worked out; the others are in ``recent`` from now on."""
-        if len(self.recent) > KNOWN_WORDS:
-            self.older, self.recent = self.recent, {}
+        if self.size > KNOWN_BYTES:
+            self.older, self.recent, self.size = self.recent, {}, 0
         words = words - self.recent.keys()
         for word in words & self.older.keys():
             self.recent[word] = self.older[word]
+        self.size += sum(len(w) + WORD_BYTES for w in words)
         return list(words - self.older.keys())
 
 
@@ -79,11 +105,14 @@ class WordBpe:
         self.spaces = re.compile(f"[{SPACE}]+")
         self.symbols = str.maketrans({chr(b): c for b, c in enumerate(byte_symbols())})
         self.longest = max(len(t) for t in self.vocab if not t.endswith(self.end))
-        names = {i: t for t, i in (self.vocab | self.special).items()}
-        self.names = [names.get(i, "") for i in range(max(names) + 1)]
+        self.longest_end = max(len(t) for t in self.vocab if t.endswith(self.end)) - len(self.end)
+        self.names = token_names(spec)
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.merges = {(self.vocab[a], self.vocab[b]): (rank, self.vocab[a + b]) for rank, (a, b) in enumerate(merges)}
         self._learn_origins()
+        self.forget()
+
+    def forget(self) -> None:
         self.chunks, self.words = Memory(), Memory()
 
     def _learn_origins(self) -> None:
@@ -146,7 +175,7 @@ class WordBpe:
         """Tokens of a word of symbols by greedy longest match."""
         vocab, start, size, found = self.vocab, 0, len(word), []
         while True:
-            if (token := vocab.get(word[start:] + self.end)) is not None:
+            if size - start <= self.longest_end and (token := vocab.get(word[start:] + self.end)) is not None:
                 found.append(token)
                 return found
             stop = min(start + self.longest, size - 1)
@@ -210,6 +239,10 @@ class WordBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
+        return [b"".join(self._encode([part])[0] for part in parts(t)) if len(t) > BLOCK_BYTES else ids
+                for t, ids in zip(texts, self._encode([t if len(t) <= BLOCK_BYTES else "" for t in texts]))]
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         split = [self._chunks(t) for t in texts]
         fresh = self.chunks.unknown(set().union(*split))
         pieces = [[p.encode("utf-8", "surrogatepass").decode("latin-1").translate(self.symbols)
@@ -223,10 +256,6 @@ class WordBpe:
         found |= {token: np.array([i], "<u4").tobytes() for token, i in self.special.items()}
         return [b"".join(map(found.__getitem__, chunks)) for chunks in split]
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens with a space between each two, as these files have no decoder of their own."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 _loaded: dict[int, WordBpe] = {}
 
@@ -250,37 +279,52 @@ def _share(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast({"id": hash(source), "json": source})
 
 
-def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, path: str | None = None, keep: Sequence[str] = (), decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of each document: its tokens as little-endian unsigned 32-bit integers.
 
     Whole texts are encoded, without truncation or added special tokens; special tokens
     written in a text count as such. NULL and empty texts give no ids. Rows that repeat
-    are encoded each. ``path`` is the tokenizer file, by default tokenizer_file().
+    are encoded each. The columns named in ``keep`` stay, and with ``decoded`` there is a
+    column of that name with the text of the ids. ``path`` is the tokenizer file, by default
+    tokenizer_file().
     """
     source = _share(docs.sparkSession, path or tokenizer_file())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "text", 4 << 20):
-            ids = _tokenizer(source).encode([t or "" for t in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids binary")
+        tokenizer = _tokenizer(source)
+        try:
+            for batch in small_batches(batches, "text", BLOCK_BYTES):
+                ids = tokenizer.encode([t or "" for t in batch.column("text").to_pylist()])
+                found = [*(batch.column(c) for c in kept), pa.array(ids, pa.binary())]
+                if decoded:
+                    found.append(pa.array([decode(i, tokenizer.names) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(found, names)
+        finally:
+            tokenizer.forget()  # the worker may go on with other jobs
+
+    kept = ["doc_id", *keep]
+    schema = StructType([*(docs.schema[c] for c in kept), StructField("ids", BinaryType())])
+    if decoded:
+        schema = schema.add("decoded", "string")
+    names = schema.names
+    return docs.select(*kept, "text").mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
-    """``encoded`` with the column ``decoded``: the text of its ``ids``."""
+    """``encoded`` with the column ``decoded``: the text of its ``ids``; NULL for NULL."""
     source = _share(encoded.sparkSession, path or tokenizer_file())
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([None if x is None else _tokenizer(source).decode(x) for x in ids.to_pylist()], pa.string())
+    def add_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = token_names(json.loads(source.value["json"]))
+        for batch in small_batches(batches, "ids", BLOCK_BYTES):
+            texts = [None if ids is None else decode(ids, names) for ids in batch.column("ids").to_pylist()]
+            yield batch.append_column("decoded", pa.array(texts, pa.string()))
 
-    return encoded.withColumn("decoded", decode("ids"))
+    return encoded.mapInArrow(add_text, StructType([*encoded.schema, StructField("decoded", StringType())]))
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document, and digests of its ids and of the text decoded from them."""
-    return decode_documents(encode_documents(read_documents(spark, data_dir))).select(
+    return encode_documents(read_documents(spark, data_dir), decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

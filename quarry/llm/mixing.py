@@ -130,18 +130,22 @@ def rotating_weights(sizes: DataFrame) -> DataFrame:
                     (F.col("whole") * (1 + (F.col("phase") - 1) * F.col("lean"))).alias("weight")))
 
 
-def mix_documents(docs: DataFrame, schedule: DataFrame | None = None, max_epochs: int = 3) -> DataFrame:
+def mix_documents(docs: DataFrame, schedule: DataFrame | None = None, max_epochs: int = 3, position: str | None = None) -> DataFrame:
     """The training stream: documents in the order of their positions, with the columns of ``docs``.
 
     A document appears as often as the mix takes it, whole each time. ``schedule`` is as in
     demand(), by default rotating_weights(). Documents without words belong to no position and
-    are left out. An empty table gives an empty stream.
+    are left out. An empty table gives an empty stream. ``position`` names a column for the
+    positions, from 0 to 1, which keep the order when the stream is stored.
     """
     measured = stored(measure(docs, "doc_id"), "mix-sizes")
     sizes = source_sizes(measured)
     sources = demand(sizes, rotating_weights(sizes) if schedule is None else schedule, max_epochs)
     copies = place(measure(docs), measured, sources).select("doc", F.explode("copies").alias("copy"))
-    return copies.orderBy("copy.position", "doc.doc_id").select("doc.*")
+    stream = copies.orderBy("copy.position", "doc.doc_id")
+    if position is None:
+        return stream.select("doc.*")
+    return stream.select(*(F.col("doc")[c].alias(c) for c in docs.columns if c != position), F.col("copy.position").alias(position))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,9 @@ from quarry.llm.storage import read_documents
 #: How the rank files split a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Longer runs of white space are too much for the library's pattern matching.
+LONG_SPACE = re.compile(r"\s{10000,}")
+
 _loaded: dict[int, tuple] = {}
 
 
@@ -36,6 +40,16 @@ def _encoding(source) -> tuple:
     return _loaded[key]
 
 
+def encode(encoding, text: str) -> list[int]:
+    """Token ids of a text. A long run of white space is one piece, but for the last character if a word follows."""
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[start:run.start()]) + encoding._encode_single_piece(text[run.start():stop])
+        start = stop
+    return ids + encoding.encode_ordinary(text[start:])
+
+
 def attribute(ends: np.ndarray, sizes: np.ndarray, rule: str) -> np.ndarray:
     """How many tokens, which end at the bytes ``ends``, count to each of consecutive parts with ``sizes`` bytes.
 
@@ -66,7 +80,7 @@ def count_tokens(spark: SparkSession, parts: Column, rule: str = "first", path:
             texts = document.as_py()
             if texts is not None:
                 sizes = np.array([len((t or "").encode()) for t in texts], np.int64)
-                ids = encoding.encode_ordinary("".join(t or "" for t in texts))
+                ids = encode(encoding, "".join(t or "" for t in texts))
                 texts = attribute(np.cumsum(token_sizes[ids]) if ids else np.empty(0, np.int64), sizes, rule).tolist()
             found.append(texts)
         return pa.array(found, pa.list_(pa.int64()))

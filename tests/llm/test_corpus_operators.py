@@ -145,8 +145,45 @@ def test_tokens_round_trip(docs):
 
 def test_encoded_stream_is_decoded(spark, docs):
     ours = bpe.WordBpe(open(bpe.tokenizer_file(), encoding="utf-8").read())
-    for r in corpus_pipeline.encoded(spark, docs, "").collect():
-        assert r.decoded_sha256 == hashlib.sha256(ours.decode(r.ids).encode()).hexdigest()
+    for r in corpus_pipeline.encoded(spark, docs.withColumn("position", F.lit(0.5)), "").collect():
+        assert r.position == 0.5 and r.decoded_sha256 == hashlib.sha256(bpe.decode(r.ids, ours.names).encode()).hexdigest()
+
+
+def test_long_words_and_texts_are_encoded_in_bounded_parts(monkeypatch):
+    from tokenizers import Tokenizer
+    theirs = Tokenizer.from_file(bpe.tokenizer_file())
+    ours = bpe.WordBpe(open(bpe.tokenizer_file(), encoding="utf-8").read())
+    long = " ".join(t for t in texts() if t) + "z" * 100_000
+    whole = ours.encode([long, "x"])
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 50)
+    monkeypatch.setattr(bpe, "KNOWN_BYTES", 5000)
+    assert ours.encode([long, "x"]) == whole == [np.array(theirs.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in (long, "x")]
+    assert ours.chunks.size < 50_000 + bpe.KNOWN_BYTES + len(long)
+
+
+def test_the_pipeline_keeps_the_training_order(spark, sf0001):
+    """The stages are stored in many files; what comes out still follows the curriculum."""
+    stream = corpus_pipeline.run(spark, sf0001).collect()
+    assert len(stream) > 50 and [r.position for r in stream] == sorted(r.position for r in stream)
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").filter("text IS NOT NULL")
+    mixed = mixing.mix_documents(docs, position="position")
+    assert mixed.columns == [*docs.columns, "position"]
+    order = [(r.position, r.doc_id) for r in mixed.collect()]
+    stored = new_area(spark, "t-mix")
+    mixed.repartition(7).write.parquet(stored)
+    again = corpus_pipeline.encoded(spark, spark.read.parquet(stored), sf0001).orderBy("position", "doc_id").collect()
+    assert [(r.position, r.doc_id) for r in again] == order == sorted(order)
+
+
+def test_tokens_of_long_white_space():
+    import base64
+    import tiktoken
+    source = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read()
+    ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, source.splitlines())}
+    encoding = tiktoken.Encoding("ranks", pat_str=token_counts.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    for text in ("a" + " " * 11_000 + "b", "\n" * 12_000, " " * 10_001 + "x " + "\n " * 9000):
+        assert token_counts.encode(encoding, text) == encoding.encode_ordinary(text)
+    assert encoding.decode(token_counts.encode(encoding, "a" + " " * 1_000_000 + "b")) == "a" + " " * 1_000_000 + "b"
 
 
 def test_likeness_estimates_weighted_jaccard():
