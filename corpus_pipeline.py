@@ -15,13 +15,14 @@ from quarry.session import new_area
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts."""
+    """The documents that the quality classifier accepts. Texts that are NULL, empty or blank go."""
     model = quality.learnt_model(spark, docs, data_dir)
-    return quality.score_documents(docs, model).filter("quality_score >= 0.5").select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text")  # whatever the columns of documents are called
+    return quality.score_documents(rows, model).filter("quality_score >= 0.5").select("doc.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text."""
+    """One document of each text, with the largest id; of rows that repeat both, one."""
     return exact_dedup.drop_copies(docs, exact_dedup.DigestIndex(spark, new_area(spark, "digest-index")))
 
 
@@ -31,14 +32,17 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in training order, each as often as its source's weight asks for."""
-    return mixing.mix_documents(docs)
+    """The documents, each as often as its source's weight asks for, with their ``position`` in training from 0 to 1.
+
+    A NULL source is one like any other. A column ``position`` of the documents is replaced.
+    """
+    return mixing.mix_documents(docs, position="position")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of the training stream, and a digest of the text decoded from them."""
-    return (bpe.decode_documents(bpe.encode_documents(docs)).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
-            .withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded"))
+    """Token ids of the training stream by position, and a digest of the text decoded from them."""
+    return bpe.encode_documents(docs, keep=["position"], decoded=True).select(
+        "position", "doc_id", "ids", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
@@ -51,8 +55,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The encoded training stream of all documents."""
+    """The encoded training stream of all documents, in training order."""
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
-    return docs
+    return docs.orderBy("position", "doc_id")  # files are read back in any order
