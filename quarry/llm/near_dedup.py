@@ -32,6 +32,8 @@ EMPTY = np.uint64((1 << 64) - 1)
 NO_ID = -(1 << 63)
 #: Text of a cluster that is compared at once; more is dealt into such parts.
 PART_BYTES = 3 << 20
+#: Rows of a few numbers that are broadcast; more than these are joined by a shuffle.
+FEW_ROWS = 1_000_000
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -126,51 +128,68 @@ def link(sets: list[np.ndarray], percent: int, group: np.ndarray | None = None)
     return found, group
 
 
-def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Group documents that are linked by near-duplicates.
-
-    Two documents are linked if the sets of their ``width``-word shingles have a Jaccard
-    similarity of at least ``percent`` / 100. A-Z count as a-z; words are runs of characters
-    other than ASCII white space. Returns for each of ``docs``: ``doc_id``, ``n_shingles``,
-    ``component_id`` (the smallest doc_id that links reach) and ``kept`` (whether that is its
-    own). Texts without words, NULL ones too, are linked with nothing. Rows with the same
-    doc_id are the same document; a NULL id is smaller than all others.
-    """
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text")
+def _groups(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """near_groups() with ``id`` and ``hash``, which tell apart rows with the same doc_id but another text."""
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("hash"), "text")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
             sets = shingle_sets(batch.column("text"), width)
             digests = [np.array([s.sum(), mix(s).sum(), len(s)], np.uint64).tobytes() for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands(fill(signatures(sets))), pa.list_(pa.int64()))], ["id", "n_shingles", "same", "bands"])
+                [batch.column("id"), batch.column("hash"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
+                 pa.array(bands(fill(signatures(sets))), pa.list_(pa.int64()))], ["id", "hash", "n_shingles", "same", "bands"])
 
-    signed = stored(texts.mapInArrow(sign, "id long, n_shingles long, same binary, bands array<long>"), "signatures")
+    signed = stored(texts.mapInArrow(sign, "id long, hash long, n_shingles long, same binary, bands array<long>"), "signatures")
     full = signed.filter("n_shingles > 0")
-    classes = stored(full.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "shingle-sets")
-    keys = (full.join(classes.select("same", F.col("first").alias("id")), ["same", "id"])
-            .select("id", F.explode("bands").alias("band")))
-    shared = keys.groupBy("band").agg(F.min("id").alias("least"), F.count("*").alias("n")).filter("n > 1")
-    clusters = components(keys.join(shared, "band").select(F.col("id").alias("a"), F.col("least").alias("b")))
-
-    near = components(_links(texts, stored(clusters, "clusters"), width, percent))
-    grouped = classes.join(near.withColumnRenamed("id", "first"), "first", "left").select(
-        "same", "copies", F.coalesce("root", "first").alias("component"))
-    found = join_groups(full.drop("bands"), grouped, "same", "copies", signed.count()).select("id", "n_shingles", "component")
-    alone = signed.filter("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component"))
+    # Equal sets are one node of the graph, and their first row stands for them.
+    classes = stored(full.groupBy("same").agg(F.min(F.struct("id", "hash")).alias("first"), F.count("*").alias("copies"))
+                     .withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
+    firsts = classes.select("same", "first.id", "first.hash", "node")
+    keys = full.join(firsts, ["same", "id", "hash"]).select("node", F.explode("bands").alias("band"))
+    shared = keys.groupBy("band").agg(F.min("node").alias("least"), F.count("*").alias("n")).filter("n > 1")
+    clusters = components(keys.join(shared, "band").select(F.col("node").alias("a"), F.col("least").alias("b")))
+
+    wanted = stored(firsts.join(clusters.withColumnRenamed("id", "node"), "node").drop("same"), "clusters")
+    found = texts.join(F.broadcast(wanted) if wanted.count() <= FEW_ROWS else wanted.hint("merge"), ["id", "hash"])
+    members = stored(found.select(F.col("node").alias("id"), "root", "text", F.octet_length("text").alias("bytes")), "cluster-texts")
+    roots = stored(components(_links(members, width, percent)).withColumnRenamed("id", "node"), "near-roots")
+    linked = classes.select("node", "first").join(roots, "node")
+    least = linked.groupBy("root").agg(F.min("first").alias("component"))
+    near = roots.join(least, "root").select("node", "component")
+    grouped = classes.join(near, "node", "left").select("same", "copies", F.coalesce("component", "first").alias("component"))
+    columns = ["id", "hash", "n_shingles", "component"]
+    alone = signed.filter("n_shingles = 0").withColumn("component", F.struct("id", "hash")).select(columns)
+    return join_groups(full.drop("bands"), grouped, "same", "copies", signed.count()).select(columns).unionByName(alone).withColumn(
+        "kept", F.struct("id", "hash") == F.col("component"))
+
+
+def near_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Group documents that are linked by near-duplicates.
+
+    Two documents are linked if the sets of their ``width``-word shingles have a Jaccard
+    similarity of at least ``percent`` / 100. A-Z count as a-z; words are runs of characters
+    other than ASCII white space. Returns for each of ``docs``: ``doc_id``, ``n_shingles``,
+    ``component_id`` (the smallest doc_id that links reach) and ``kept`` (whether the document
+    is the first of its group). Texts without words, NULL ones too, are linked with nothing.
+    A NULL id is smaller than all others. Rows with the same doc_id but different texts are
+    different documents; rows that repeat both are kept or dropped together.
+    """
     real = lambda column: F.nullif(F.col(column), F.lit(NO_ID))
-    return found.unionByName(alone).select(real("id").alias("doc_id"), "n_shingles", real("component").alias("component_id"),
-                                           (F.col("id") == F.col("component")).alias("kept"))
+    return _groups(docs, width, percent).select(real("id").alias("doc_id"), "n_shingles", real("component.id").alias("component_id"), "kept")
 
 
 def _compare(rows: DataFrame, width: int, work: Callable) -> DataFrame:
     """Apply ``work`` (ids, sets, flags) to the members of each cluster (``root``) that meet in a ``unit``. It gives pairs of ids."""
     def compare(group: pa.Table) -> pa.Table:
         found: list[tuple[int, int]] = []
-        roots = group.column("root").to_numpy()
-        for root in np.unique(roots):
-            members = group.filter(pa.array(roots == root)).sort_by("id")
+        group = group.sort_by([("root", "ascending"), ("id", "ascending")])
+        root, ids = group.column("root").to_numpy(), group.column("id").to_numpy()
+        fresh = np.append(True, (root[1:] != root[:-1]) | (ids[1:] != ids[:-1]))  # rows may repeat
+        group, root = group.filter(pa.array(fresh)), root[fresh]
+        starts = np.flatnonzero(np.append(True, root[1:] != root[:-1]))
+        for start, end in zip(starts, np.append(starts[1:], len(root))):
+            members = group.slice(start, end - start)
             sets = shingle_sets(members.column("text").combine_chunks(), width)
             found += work(members.column("id").to_numpy(), sets, members.column("flag").to_numpy())
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
@@ -178,20 +197,17 @@ def _compare(rows: DataFrame, width: int, work: Callable) -> DataFrame:
     return rows.select("id", "root", "text", "flag", F.explode("units").alias("unit")).groupBy("unit").applyInArrow(compare, "a long, b long")
 
 
-def _links(texts: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links (``a``, ``b``) between the members (``id``) of each cluster (``root``), enough to connect what is connected.
+def _links(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) between the ``members`` (``id``) of each cluster (``root``), enough to connect what is connected.
 
     Small clusters share a task. A large one is dealt into parts, and each part meets the first
     one. Most members of a large cluster are copies of one text, and are connected with the
     largest group of the first part by then. Only the others, the strays, still have to meet all.
     """
-    # Joins with what grows with the documents are by shuffle at any size.
-    members = texts.join(clusters.hint("merge"), "id").dropDuplicates(["id"])
-    size = F.octet_length("text").alias("bytes")
-    sizes = stored(texts.select("id", size).join(clusters.hint("merge"), "id").groupBy("root").agg(
-        F.ceil(F.sum("bytes") / PART_BYTES).cast("int").alias("parts")), "cluster-sizes")
-    dealt = members.join(sizes, "root").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    tasks = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = stored(members.groupBy("root").agg(F.sum("bytes").alias("bytes"), F.ceil(F.sum("bytes") / PART_BYTES).cast("int").alias("parts")), "cluster-sizes")
+    dealt = members.join(sizes.select("root", "parts"), "root").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(4 * int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // PART_BYTES)
     unit = lambda *place: F.xxhash64("root", *place)
     small, first_part = F.col("parts") == 1, F.col("part") == 0
     units = (F.when(small, F.array(F.pmod(F.xxhash64("root"), F.lit(tasks))))
@@ -222,10 +238,10 @@ def _links(texts: DataFrame, clusters: DataFrame, width: int, percent: int) -> D
     if strays.isEmpty():
         return links
 
-    large = clusters.join(sizes.filter("parts > 1").select("root"), "root").join(strays.hint("merge"), "id", "left").select(
-        "id", "root", F.coalesce("stray", F.lit(0)).alias("stray"))
+    large = stored(members.select("id", "root", "bytes").join(sizes.filter("parts > 1").select("root"), "root").join(strays, "id", "left").select(
+        "id", "root", "bytes", F.coalesce("stray", F.lit(0)).alias("stray")), "large-clusters")
     count = lambda stray: F.ceil(F.sum(F.when(F.col("stray") == stray, F.col("bytes"))) / PART_BYTES).cast("int")
-    parts = texts.select("id", size).join(large.hint("merge"), "id").groupBy("root").agg(
+    parts = large.groupBy("root").agg(
         count(1).alias("strays"), F.coalesce(count(0), F.lit(0)).alias("others")).filter("strays > 0")
     own = F.pmod(F.xxhash64("id"), F.when(F.col("stray") == 1, F.col("strays")).otherwise(F.col("others"))).cast("int")
     upto = lambda n: F.filter(F.sequence(F.lit(0), F.col(n)), lambda k: k < F.col(n))
@@ -238,15 +254,18 @@ def _links(texts: DataFrame, clusters: DataFrame, width: int, percent: int) -> D
     def meet_strays(ids: np.ndarray, sets: list[np.ndarray], stray: np.ndarray) -> list[tuple[int, int]]:
         return [(ids[a], ids[b]) for a, b in link(sets, percent, np.where(stray == 1, np.arange(len(ids)), -1))[0]]
 
-    rest = (texts.join(large.hint("merge"), "id").dropDuplicates(["id"]).join(parts, "root")
+    rest = (members.select("id", "text").join(large.select("id", "root", "stray").distinct(), "id").join(parts, "root")
             .withColumn("own", own).withColumn("units", units).withColumnRenamed("stray", "flag"))
     return links.unionByName(_compare(rest, width, meet_strays))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without those that are near-duplicates of one with a smaller doc_id. See near_groups."""
-    gone = near_groups(docs, width, percent).filter("NOT kept").select(F.col("doc_id").alias("gone"))
-    return docs.join(gone.hint("merge"), docs["doc_id"].eqNullSafe(gone["gone"]), "left_anti")
+    """``docs`` without those that are near-duplicates of an earlier one. See near_groups()."""
+    gone = _groups(docs, width, percent).filter("NOT kept").select(
+        F.nullif("id", F.lit(NO_ID)).alias("gone"), F.col("hash").alias("gone_hash")).distinct()
+    row = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("hash"))
+    gone = F.broadcast(gone) if gone.count() <= FEW_ROWS else gone.hint("merge")
+    return row.join(gone, F.col("doc_id").eqNullSafe(F.col("gone")) & (F.col("hash") == F.col("gone_hash")), "left_anti").select("doc.*")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,6 +130,15 @@ def test_near_duplicates(docs, odd_rows):
     assert near_dedup.near_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    """Only the near copy goes, not the other text that has its id."""
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(1, text), (2, text + " x"), (2, "something else"), (None, "third"), (None, text + " y"), (3, None), (3, None)]
+    odd = spark.createDataFrame(rows, "doc_id long, text string")
+    stay = sorted(map(tuple, near_dedup.drop_near_copies(odd).collect()), key=str)
+    assert stay == sorted([(2, "something else"), (None, "third"), (None, text + " y"), (3, None), (3, None)], key=str)
+
+
 def test_tokens_round_trip(docs):
     from tokenizers import Tokenizer
     theirs = Tokenizer.from_file(bpe.tokenizer_file())
