@@ -51,10 +51,21 @@ class Lake:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
-    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str]) -> None:
-        """Overwrite only the partitions present in ``df``."""
+    def replace_partitions(self, df: DataFrame, name: str, partition_by: Sequence[str], among: DataFrame | None = None) -> None:
+        """Overwrite only the partitions present in ``df``.
+
+        ``among`` lists partitions by the one column of ``partition_by``; those of them that the
+        table has but ``df`` has no rows of are emptied.
+        """
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
+        if among is not None and self.exists(name):
+            (key,) = partition_by
+            table = self.read(name)
+            stale = table.select(key).distinct().join(among, key, "left_semi").join(df.select(key).distinct(), key, "left_anti")
+            for (value,) in stale.collect():
+                empty = self.spark.createDataFrame([], table.drop(key).schema)
+                empty.write.mode("overwrite").parquet(f"{self.path(name)}/{key}={value}")
 
     def truncate(self, name: str, schema: StructType) -> None:
         """Leave the table empty with the given schema."""

@@ -47,3 +47,29 @@ def test_repair_without_curated_rows(spark):
     curation.curate(spark, _alarm_raw(spark, [("N", 1, "2024-03-01 10:00:00", "HH", 1)]), _rules(spark, "alarm"), ALARM, lake)
     assert rejects.repair_rejects(lake, ALARM, {"tipo_notif": F.lit("H")}).count() == 1
     assert _curated(lake) == [(1, "H")]
+
+
+def test_late_rows_leave_repairs_alone(spark):
+    good, lake, rules = "2024-03-01 10:00:00", Lake(spark, new_area(spark, "t-rejects")), _rules(spark, "alarm")
+    rows = [("N", 1, good, "H", 1), ("N", 2, good, "HH", 1), ("N", 2, good, "HH", 1), ("N", 3, good, "HH", 1)]
+    curation.curate(spark, _alarm_raw(spark, rows), rules, ALARM, lake)
+    rejects.repair_rejects(lake, ALARM, {"tipo_notif": F.lit("H")})
+    late = [*rows, ("N", 4, good, "H", 1), ("N", 2, good, "HH", 1), ("N", 5, good, "", 1)]
+    for _ in range(2):  # the second run claims nothing
+        curation.curate(spark, _alarm_raw(spark, late), rules, ALARM, lake)
+        assert _curated(lake) == [(1, "H"), (2, "H"), (2, "H"), (3, "H"), (4, "H")]
+        assert sorted((r.id_alarm, r.dq_status) for r in lake.read(ALARM.rejects).collect()) == [(2, "O"), (2, "R"), (2, "R"), (3, "R"), (5, "O")]
+    keys = [r.alarm_sk for r in curation.curated_and_rejected(lake, ALARM).where("dq_status IS NULL OR dq_status = 'O'").collect()]
+    assert len(set(keys)) == len(keys) == 4
+
+
+def test_a_row_is_in_one_table_after_a_rule_change(spark):
+    good, lake = "2024-03-01 10:00:00", Lake(spark, new_area(spark, "t-rejects"))
+    rows = [("N", 1, good, "H", 1), ("N", 2, good, "HH", 1), ("N", 3, good, "HH", 2)]
+    curation.curate(spark, _alarm_raw(spark, rows), _rules(spark, "alarm"), ALARM, lake)
+    assert _status(lake) == {2: "O", 3: "O"}
+    curation.curate(spark, _alarm_raw(spark, [*rows, ("N", 4, good, "H", 1)]), [], ALARM, lake)
+    assert _curated(lake) == [(1, "H"), (2, "HH"), (4, "H")] and _status(lake) == {3: "O"}
+    log = lake.read("curation_runs").collect()
+    assert len({r.run_id for r in log}) == 2
+    assert all((r.job, r.path) == (ALARM.job_name, lake.path(ALARM.curated)) and r.run_by for r in log)
