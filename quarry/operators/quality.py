@@ -135,6 +135,31 @@ def rules_from_tags(df: DataFrame, key: str = "dq_rule") -> list[Rule]:
     return out
 
 
+def tag_rules(df: DataFrame, rules: Sequence[Rule], key: str = "dq_rule") -> DataFrame:
+    """Keep each rule in the metadata of its column, which Parquet files and catalog tables store with the schema.
+
+    Rules find their column whatever the letter case; several rules of one column must all hold.
+    A rule without a column is an error.
+    """
+    texts: dict[str, list[str]] = {}
+    for rule in rules:
+        texts.setdefault(rule.name.lower(), []).append(f"({rule.condition})")
+    if missing := texts.keys() - {c.lower() for c in df.columns}:
+        raise ValueError(f"no columns for the rules of {sorted(missing)}")
+    tagged = {c: {**df.schema[c].metadata, key: " AND ".join(texts[c.lower()])} for c in df.columns if c.lower() in texts}
+    return df.select(*(F.col(c).alias(c, metadata=tagged[c]) if c in tagged else F.col(c) for c in df.columns))
+
+
+def flag_by_tags(df: DataFrame, key: str = "dq_rule") -> DataFrame:
+    """Add ``good_flag`` and ``failed_columns``, the lower-case names of the columns whose own rule doesn't hold, in order.
+
+    The rules are those in the columns' metadata; a NULL result fails. Without any, all rows are good.
+    """
+    rules = rules_from_tags(df, key)
+    failed = F.array(*(F.when(~r.passes(), F.lit(r.name.lower())) for r in sorted(rules, key=lambda r: r.name.lower()))).cast("array<string>")
+    return df.withColumns({"good_flag": combined_predicate(rules).cast("int"), "failed_columns": F.array_compact(failed)})
+
+
 # ------------------------------------------------------------ typed rules
 
 def regex_match(c: str, regex: str) -> Column:

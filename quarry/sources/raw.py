@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,3 +32,23 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Scan a table or temporary view registered in the session catalog."""
     return spark.table(name)
+
+
+def write_days(df: DataFrame, path: str, landed: str) -> None:
+    """Add rows to a landing area with one folder for each day of the timestamp ``landed``: year=/month=/day=."""
+    day = {part: getattr(F, function)(landed) for part, function in (("year", "year"), ("month", "month"), ("day", "dayofmonth"))}
+    df.withColumns(day).repartition(*day).write.mode("append").partitionBy(*day).parquet(path)
+
+
+def read_days(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """The rows of such an area from ``first`` to ``last``, both included, with the day of their folder as ``landed_on``.
+
+    Only the folders of these days are listed and opened. Days without a folder give no rows.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    files = folder(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    days = (first + dt.timedelta(days=k) for k in range((last - first).days + 1))
+    wanted = [p for d in days if files.exists(folder(p := f"{path}/year={d.year}/month={d.month}/day={d.day}"))]
+    found = spark.read.option("basePath", path).parquet(*(wanted or [path]))
+    rows = found if wanted else found.where(F.lit(False))
+    return rows.select(F.make_date("year", "month", "day").alias("landed_on"), "*").drop("year", "month", "day")

@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators.quality import null_safe_sql, rules_from_json
+from quarry.operators.quality import Rule, flag_by_tags, null_safe_sql, rules_from_json, tag_rules
 from quarry.plans import quality_jobs as q
+from quarry.session import new_area
 from tests.conftest import assert_same_rows
 
 
@@ -67,3 +69,15 @@ def test_json_rules_mean_the_same_as_rule_table(spark, odd):
         "AND date_time_notif NOT RLIKE '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'").count()
     for r in rows:
         assert r.typed_failures - r.sql_failures == (other_formats if r.column_name == "DATE_TIME_NOTIF" else 0)
+
+
+def test_rules_live_in_the_columns_of_a_stored_table(spark):
+    rows = spark.createDataFrame([("a", 1, None), ("b", 20, "x"), (None, None, "y"), ("a", 2, "z")], "Name string, size int, other string")
+    rules = [Rule("NAME", F.lit(True), condition="name = 'a'"), Rule("size", F.lit(True), condition="size < 10"), Rule("size", F.lit(True), condition="size <> 2")]
+    path = new_area(spark, "t-tags")
+    tag_rules(rows, rules).write.parquet(path)
+    got = sorted(flag_by_tags(spark.read.parquet(path)).select("other", "good_flag", "failed_columns").collect(), key=lambda r: r.other or "")
+    assert [(r.good_flag, r.failed_columns) for r in got] == [(1, []), (0, ["name", "size"]), (0, ["name", "size"]), (0, ["size"])]
+    assert {(r.good_flag, len(r.failed_columns)) for r in flag_by_tags(rows).collect()} == {(1, 0)}
+    with pytest.raises(ValueError, match="missing"):
+        tag_rules(rows, [Rule("missing", F.lit(True), condition="true")])
