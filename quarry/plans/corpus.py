@@ -5,8 +5,7 @@ word indexes, sequences, next-word models, vectors and classification.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_text, social_tokens, terms, vocab_words
@@ -134,54 +133,19 @@ def fit_next_word(spark: SparkSession, data_dir: str) -> DataFrame:
 def continue_text(spark: SparkSession, data_dir: str, steps: int = STEPS) -> DataFrame:
     """Extend every benchmark seed word by word under stupid back-off scoring (Brants et al. 2007).
 
-    Per step: scores from the two-word and one-word contexts come from joins
-    with the count model; the best unigram candidate is the most frequent word
-    not already scored at a higher level. Each step's state is checkpointed to
-    cut the lineage.
+    Each context's next word is worked out once; a step then looks up the longest context that is known.
     """
-    model = fit_next_word(spark, data_dir)
-    totals = model.groupBy("context").agg(F.sum("n").alias("context_total"))
-    ratio = model.join(totals, "context").select("context", "word", (F.col("n") / F.col("context_total")).alias("r"))
-    ratio = ratio.persist(StorageLevel.MEMORY_AND_DISK)
-    uni = ratio.where(F.col("context") == "").select("word", (F.lit(BACKOFF ** 2) * F.col("r")).alias("s0"))
-    from quarry.operators.position import with_position
-    uni = with_position(uni.withColumn("neg", -F.col("s0")), "r0", order=["neg", "word"]).drop("neg")
-    uni = uni.persist(StorageLevel.MEMORY_AND_DISK)
-
-    seeds = read_raw(spark, data_dir, "benchmark").select("item_id", vocab_words(F.col("text")).alias("words"))
-    seeds = seeds.withColumn("words", F.coalesce("words", F.array().cast("array<string>")))
-    state = seeds
-    picks = []
-    for step in range(1, steps + 1):
-        size = F.size("words")
-        st = state.select("item_id", "words",
-                          F.when(size >= 2, F.array_join(F.slice("words", -2, 2), " ")).alias("c2"),
-                          F.when(size >= 1, F.element_at("words", -1)).alias("c1"))
-        l2 = st.join(ratio, st["c2"] == ratio["context"]).select("item_id", "word", F.col("r").alias("score"))
-        l1 = st.join(ratio, st["c1"] == ratio["context"]).select(
-            "item_id", "word", (F.lit(BACKOFF) * F.col("r")).alias("score"))
-        l1 = l1.join(l2.select("item_id", "word"), ["item_id", "word"], "left_anti")
-        known = l2.unionByName(l1)
-        excl = known.select("item_id", "word").join(uni.select("word", "r0"), "word")
-        w = Window.partitionBy("item_id").orderBy("r0")
-        gaps = excl.withColumn("rn", F.row_number().over(w)).groupBy("item_id").agg(
-            F.min(F.when(F.col("r0") != F.col("rn"), F.col("rn"))).alias("gap"), F.count(F.lit(1)).alias("k"))
-        free = st.select("item_id").join(gaps, "item_id", "left").select(
-            "item_id", F.coalesce(F.col("gap"), F.coalesce(F.col("k"), F.lit(0)) + 1).alias("r0"))
-        l0 = free.join(uni, "r0").select("item_id", "word", F.col("s0").alias("score"))
-        best = known.unionByName(l0).groupBy("item_id").agg(
-            F.min(F.struct((-F.col("score")).alias("ns"), F.col("word"))).alias("b"))
-        chosen = best.select("item_id", F.col("b.word").alias("next"))
-        state = checkpoint(state.join(chosen, "item_id").select(
-            "item_id", F.concat("words", F.array("next")).alias("words"), "next"))
-        picks.append(state.select("item_id", F.lit(step).alias("step"), F.col("next").alias("word")))
-        state = state.drop("next")
-    out = picks[0]
-    for p in picks[1:]:
-        out = out.unionByName(p)
-    ratio.unpersist()
-    uni.unpersist()
-    return out
+    table = checkpoint(tx.successors(fit_next_word(spark, data_dir), BACKOFF))
+    seeds = F.coalesce(vocab_words(F.col("text")), F.array().cast("array<string>"))
+    state = read_raw(spark, data_dir, "benchmark").select("item_id", seeds.alias("words")).withColumn("given", F.size("words"))
+    for _ in range(steps):
+        for size in (2, 1, 0):
+            context = F.when(F.size("words") >= size, F.array_join(F.slice("words", -size, size), " ") if size else F.lit(""))
+            state = state.withColumn("context", context).join(table.withColumnRenamed("next", f"next{size}"), "context", "left")
+        added = F.array_compact(F.array(F.coalesce("next2", "next1", "next0")))
+        state = checkpoint(state.select("item_id", "given", F.concat("words", added).alias("words")))
+    added = F.slice("words", F.col("given") + 1, steps)
+    return state.select("item_id", F.posexplode(added).alias("step", "word")).withColumn("step", F.col("step") + 1)
 
 
 def fit_word_vectors(spark: SparkSession, data_dir: str, size: int = 32) -> DataFrame:

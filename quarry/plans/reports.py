@@ -144,7 +144,8 @@ def compact_table(df: DataFrame, dest: str, partition_by: str, rows_per_file: in
     """
     (df.hint("rebalance", partition_by).write.mode("errorifexists")
      .option("maxRecordsPerFile", rows_per_file).partitionBy(partition_by).parquet(dest))
-    return df.sparkSession.read.parquet(dest).select(*df.columns)
+    # The values of a partition column come back from folder names, with a type that is guessed.
+    return df.sparkSession.read.parquet(dest).select(*(F.col(f.name).cast(f.dataType) for f in df.schema))
 
 
 def compact_alarm_raw(spark: SparkSession, data_dir: str) -> DataFrame:

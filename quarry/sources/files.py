@@ -74,8 +74,8 @@ def read_archives(spark: SparkSession, glob: str, members: Sequence[str] | None
                         if not info.isfile() or (wanted and name not in wanted):
                             continue
                         text = tar.extractfile(info).read().decode("utf-8")
-                        for i, line in enumerate(text.splitlines(), start=1):
-                            rows.append((os.path.basename(path), name, i, line))
+                        lines = text.removesuffix("\n").split("\n") if text else []  # nothing else ends a line
+                        rows += [(os.path.basename(path), name, i, line.removesuffix("\r")) for i, line in enumerate(lines, start=1)]
             yield pd.DataFrame(rows, columns=["archive", "member", "line_no", "line"])
 
     raw = spark.read.format("binaryFile").load(glob).select("path", "content")

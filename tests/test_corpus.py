@@ -98,6 +98,21 @@ def test_continue_text_matches_brute_force(spark, sf0001):
     assert got == want
 
 
+def test_every_context_has_its_likeliest_next_word(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from quarry.operators.text import next_word_counts, successors
+    rng = random.Random(6)
+    lines = [(" ".join(rng.choice("aaabbcdefg") for _ in range(rng.randrange(1, 9))),) for _ in range(60)]  # made-up words of one letter
+    model = next_word_counts(spark.createDataFrame(lines, "line string"), F.split("line", " "))
+    got = {r.context: r.next for r in successors(model, 0.4).collect()}
+    rows = [tuple(r) for r in model.collect()]
+    want = _brute_continue(rows, [(ctx, ctx.split()) for ctx in {r[0] for r in rows}], steps=1)
+    assert got == {ctx: word for (ctx, _), word in want.items()} and len(got) >= 50
+
+
 def test_social_tokens(spark, odd):
     import regex
     from pyspark.sql import functions as F

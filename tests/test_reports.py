@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.profile import exact_quantiles
 from quarry.plans import reports as r
+from quarry.sources.raw import read_raw
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -50,3 +51,8 @@ def test_scaler_example(spark):
     assert got == [0.5, 1.5]
     assert [row[0] for row in spark.createDataFrame([(0.5,)], "s double").select(
         p.inverse("x", F.col("s"))).collect()] == [20.0]
+
+
+def test_compaction_keeps_rows_and_types(spark, odd):
+    raw, got = read_raw(spark, odd, "alarm_raw"), r.compact_alarm_raw(spark, odd)
+    assert got.dtypes == raw.dtypes and got.exceptAll(raw).isEmpty() and raw.exceptAll(got).isEmpty()

@@ -96,3 +96,13 @@ def test_only_the_wanted_day_folders_are_opened(spark):
     assert {f.split("/year=")[1].rsplit("/", 1)[0] for f in found.inputFiles()} == {"2024/month=2/day=28", "2024/month=3/day=2"}
     none = read_days(spark, area, dt.date(2023, 1, 1), dt.date(2023, 1, 2))
     assert none.columns == found.columns and none.count() == 0
+
+
+def test_only_line_feeds_end_a_line_of_an_archive(spark):
+    folder, text = tempfile.mkdtemp(prefix="archives-"), "one\x0ctwo\u2028three\r\n\nlast"
+    with tarfile.open(os.path.join(folder, "a.tgz"), "w:gz") as tar:
+        info = tarfile.TarInfo("member.txt")
+        info.size = len(text.encode())
+        tar.addfile(info, io.BytesIO(text.encode()))
+    got = sorted((r.line_no, r.line) for r in read_archives(spark, folder).collect())
+    assert got == [(1, "one\x0ctwo\u2028three"), (2, ""), (3, "last")]
