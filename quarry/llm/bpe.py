@@ -35,7 +35,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEPARATORS = re.compile("[\x1c-\x1f]")
 NEVER = np.int64(1 << 40)
 #: Memory for words that a task has met since it last forgot the ones before, and what one takes besides its letters.
-KNOWN_BYTES = 48 << 20
+KNOWN_BYTES = 32 << 20
 WORD_BYTES = 200
 #: Text that is encoded at once.
 BLOCK_BYTES = 4 << 20
