@@ -1,35 +1,32 @@
-"""Names keyed by sound and labelled through a lookup list built from the customer table."""
+"""Names keyed by sound and labelled through a list of names."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.timestamps import from_epoch
 from quarry.operators.phonetic import first_word, lookup_first, with_sound_key
 from quarry.sources.raw import read_raw
 
 
-def name_label_list(shoppers: DataFrame) -> DataFrame:
-    """Sound key of each customer first name -> its most common loyalty segment (ties: lowest)."""
-    named = with_sound_key(shoppers.select(first_word(F.col("customer_name")).alias("first_name"),
-                                           "loyalty_segment"), "first_name")
-    counts = named.groupBy("sound_key", "loyalty_segment").agg(F.count(F.lit(1)).alias("n"))
-    return counts.select("sound_key", F.concat(F.lit("segment "), F.col("loyalty_segment").cast("string")).alias("label"),
-                         (-F.col("n")).alias("neg_n"), "loyalty_segment")
+def name_labels(shares: DataFrame) -> DataFrame:
+    """Each listed name's sound key and ``label``: the sex with the larger share of its bearers, or "both" for equal shares."""
+    label = (F.when(F.col("perc_female") > F.col("perc_male"), "female").when(F.col("perc_female") < F.col("perc_male"), "male")
+             .when(F.col("perc_female") == F.col("perc_male"), "both"))
+    return with_sound_key(shares.select("name_id", "name", label.alias("label")), "name").where("sound_key <> '' AND label IS NOT NULL")
 
 
-def name_label_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per order year: distinct ordering names per looked-up label ('Unknown' when no name sounds alike).
+def count_labels(titles: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per ``year`` and label, the number of ``titles`` whose author's first name has it: ``year``, ``label``, ``names``.
 
-    First names of the orders are keyed by NYSIIS; the label is the first
-    lookup entry for the key (most shoppers, then lowest segment), so the
-    lookup never multiplies rows.
+    Names that sound alike match. Of several matches the first in list order (``name_id``) gives
+    the label, and names that sound like none are "unknown". Titles without an author are left out.
     """
-    orders = read_raw(spark, data_dir, "order_feed").select(
-        F.year(from_epoch("order_datetime", "s")).alias("year"), "customer_name").distinct()
-    named = with_sound_key(orders.withColumn("first_name", first_word(F.col("customer_name"))), "first_name")
-    lookup = name_label_list(read_raw(spark, data_dir, "shopper"))
-    labelled = lookup_first(named, lookup, "sound_key", "label", [F.col("neg_n"), F.col("loyalty_segment")],
-                            "Unknown")
-    return labelled.groupBy("year", "label").agg(F.count(F.lit(1)).alias("names"))
+    authors = titles.select("year", first_word(F.col("author")).alias("first_name")).where("first_name <> ''")
+    labelled = lookup_first(with_sound_key(authors, "first_name"), name_labels(shares), "sound_key", "label", [F.col("name_id")], "unknown")
+    return labelled.groupBy("year", "label").agg(F.count("*").alias("names"))
+
+
+def name_label_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many best-selling titles of each year are by women and by men, judged by the sound of their authors' first names."""
+    return count_labels(read_raw(spark, data_dir, "yearly_title"), read_raw(spark, data_dir, "name_share"))
