@@ -589,9 +589,7 @@ def fit_stacking(spark: SparkSession, data_dir: str, folds: int = 5, k: int = 5)
     te = te.withColumn("rid", -F.col("rid"))
 
     def base_outputs(fit_rows: DataFrame, apply_rows: DataFrame) -> DataFrame:
-        n = fit_rows.count()
-        svc = LinearSVC(labelCol="label", featuresCol="features", regParam=c_to_reg(1.0, n),
-                        standardization=False, maxIter=25, tol=1e-4).fit(fit_rows)
+        svc = svm_model(fit_rows, features_col="features")
         tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=5, seed=SEED).fit(fit_rows)
         out = svc.transform(apply_rows).select("rid", margin().alias("svm"))
         t = tree.transform(apply_rows).select("rid", positive_probability().alias("tree"))
