@@ -2,10 +2,13 @@
 
 Texts are TF-IDF vectors of all their words, and an exact search finds the examples with the
 largest cosine. Document frequencies are counted over all documents. Insults are few among
-a text's words, so words that the examples show to speak for toxicity weigh more.
+a text's words, so words that the examples show to speak for toxicity weigh more. The nearest
+examples vote, and a logistic curve, fitted to the votes on the examples themselves, turns the
+votes into probabilities.
 
 The words of the examples, of which there is a bounded number, go to all tasks. A text's
 other words only add to the length of its vector, and meet their frequencies in a join.
+Examples lie in blocks, and the largest weights in a block tell whether it can be skipped.
 """
 
 from __future__ import annotations
@@ -16,7 +19,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +40,10 @@ NEAREST = 15
 #: Words in most examples, whose products are one matrix product for so many texts at once.
 DENSE = 512
 TOGETHER = 256
+#: Examples whose largest weights are kept together, so that a search can skip them all.
+BLOCK = 64
+#: Assumed examples for each of five votes, which steady the calibration.
+PRIOR = 10.0
 
 
 def count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,8 +74,21 @@ class Vocabulary(NamedTuple):
         return at, self.terms[at] == terms
 
 
+class Index(NamedTuple):
+    """Vectors in blocks of alike ones. The most frequent terms have a matrix, and the others have lists."""
+
+    order: np.ndarray  # number of the example at each place
+    row: np.ndarray  # column of each term in the matrix, or -1
+    matrix: np.ndarray
+    tops: np.ndarray  # the largest weight of each frequent term in each block
+    starts: np.ndarray
+    counts: np.ndarray
+    places: np.ndarray
+    weights: np.ndarray
+
+
 class Examples:
-    """Labelled vectors of length 1, and the search of all of them for the nearest."""
+    """Labelled vectors of length 1, and the exact search of them for the nearest."""
 
     def __init__(self, ids: list, labels: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]], size: int):
         self.ids, self.labels, self.size = np.array(ids), labels, size
@@ -77,46 +100,79 @@ class Examples:
         return {k: v for k, v in self.__dict__.items() if k != "index"}
 
     @cached_property
-    def index(self) -> tuple[np.ndarray, ...]:
-        """Row of each term in the matrix of the most frequent ones (or -1), that matrix, and the other terms' lists."""
+    def index(self) -> Index:
+        """Blocks hold examples with the same label and the same most frequent terms, which are mostly of one language."""
         counts = np.bincount(self.terms, minlength=self.size)
         often = np.argsort(-counts, kind="stable")[:DENSE]
         row = np.full(self.size, -1, np.int32)
         row[often] = np.arange(len(often))
         owner = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
         dense = row[self.terms] >= 0
-        matrix = np.zeros((len(often), len(self.sizes)), np.float32)
-        matrix[row[self.terms[dense]], owner[dense]] = self.weights[dense]
+        heads = np.zeros((len(self.sizes), 16), bool)
+        first = dense & (row[self.terms] < 16)
+        heads[owner[first], row[self.terms[first]]] = True
+        order = np.lexsort((*heads.T[::-1], self.labels))
+        place = np.argsort(order).astype(np.int32)[owner]
+        matrix = np.zeros((len(order), len(often)), np.float32)
+        matrix[place[dense], row[self.terms[dense]]] = self.weights[dense]
         rest = np.flatnonzero(~dense)
         rest = rest[np.argsort(self.terms[rest], kind="stable")]
         counts[often] = 0
-        return row, matrix, np.cumsum(counts) - counts, counts, owner[rest], self.weights[rest]
+        return Index(order, row, matrix, np.maximum.reduceat(matrix, np.arange(0, len(order), BLOCK)),
+                     np.cumsum(counts) - counts, counts, place[rest], self.weights[rest])
+
+    def open_blocks(self, frequent: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        """Which blocks may hold one of the nearest examples of each vector, and the products without the ``frequent`` terms.
+
+        In a block no product exceeds the largest one of the other terms and that of the frequent
+        terms' largest weights. The examples that lead by the other terms show what must be reached.
+        """
+        ix = self.index
+        bounds = frequent @ ix.tops.T
+        products = np.zeros((len(vectors), len(ix.order)), np.float32)
+        cuts = np.arange(0, len(ix.order), BLOCK)
+        wanted = np.ones(bounds.shape, bool)
+        for k, (terms, weights) in enumerate(vectors):
+            sizes, found = ix.counts[terms], products[k]
+            at = ranges(ix.starts[terms], sizes)
+            np.add.at(found, ix.places[at], np.repeat(weights.astype(np.float32), sizes) * ix.weights[at])
+            if len(found) > NEAREST:
+                lead = np.argpartition(found, -NEAREST)[-NEAREST:]
+                least = (found[lead] + ix.matrix[lead] @ frequent[k]).min()
+                wanted[k] = (np.maximum.reduceat(found, cuts) + bounds[k]) * np.float32(1 + 1e-4) >= least
+        return wanted, products
+
+    def columns(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The weights of the most frequent terms in each vector."""
+        ix = self.index
+        frequent = np.zeros((len(vectors), ix.matrix.shape[1]), np.float32)
+        for k, (terms, weights) in enumerate(vectors):
+            dense = ix.row[terms] >= 0
+            frequent[k, ix.row[terms[dense]]] = weights[dense]
+        return frequent
 
     def search(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each vector the NEAREST examples that share a term with it, nearest first, and their products.
 
-        All products are computed, in single precision. Vectors with the same most frequent
-        terms, which are mostly of one language, go together, and skip the terms that none has.
+        Products are in single precision. Vectors with the same most frequent terms go together,
+        as they open the same blocks.
         """
-        row, matrix, starts, counts, places, there = self.index
-        frequent = np.zeros((len(vectors), len(matrix)), np.float32)
-        for k, (terms, weights) in enumerate(vectors):
-            dense = row[terms] >= 0
-            frequent[k, row[terms[dense]]] = weights[dense]
+        ix, frequent = self.index, self.columns(vectors)
         order = np.lexsort((frequent[:, :16] > 0).T[::-1])
         found = [None] * len(vectors)
         for part in (order[k:k + TOGETHER] for k in range(0, len(order), TOGETHER)):
-            used = np.flatnonzero(frequent[part].any(axis=0))
-            for k, products in zip(part.tolist(), frequent[np.ix_(part, used)] @ matrix[used]):
-                terms, weights = vectors[k]
-                sizes = counts[terms]
-                at = ranges(starts[terms], sizes)
-                np.add.at(products, places[at], np.repeat(weights.astype(np.float32), sizes) * there[at])
+            wanted, together = self.open_blocks(frequent[part], [vectors[k] for k in part])
+            for block in np.flatnonzero(wanted.any(axis=0)).tolist():
+                rows, there = np.flatnonzero(wanted[:, block]), slice(block * BLOCK, (block + 1) * BLOCK)
+                together[rows, there] += frequent[part[rows]] @ ix.matrix[there].T
+            for k, products in zip(part.tolist(), together):
+                weights = vectors[k][1]
                 last = max(len(products) - NEAREST, 0)
                 least = np.partition(products, last)[last] * np.float32(1 - 1e-5)
                 best = np.flatnonzero(products >= least if least > 0 else products > 0)
-                best = best[np.lexsort((best, -(products[best] / np.sqrt(weights @ weights)).round(6)))[:NEAREST]]
-                found[k] = best, products[best].astype(float)
+                numbers = ix.order[best]
+                chosen = np.lexsort((numbers, -(products[best] / np.sqrt(weights @ weights)).round(6)))[:NEAREST]
+                found[k] = numbers[chosen], products[best[chosen]].astype(float)
         return found
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -187,12 +243,32 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> tuple[Dat
     return frequencies, vocabulary, Examples(ids, labels_there, vectors, len(terms))
 
 
+def vote(cosines: Column, labels: Column) -> Column:
+    """The toxic part of the examples' votes, which weigh more the nearer they are. 0 without examples."""
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+    weight = lambda cosine: 1 / (1.02 - cosine)
+    toxic = total(F.zip_with(cosines, labels, lambda cosine, label: weight(cosine) * label))
+    return F.when(F.size(cosines) > 0, toxic / total(F.transform(cosines, weight))).otherwise(0.0)
+
+
+def calibrate(votes: DataFrame) -> Column:
+    """The probability of toxicity for a ``vote``, from rows with ``vote`` and ``label``.
+
+    Few examples would make too steep a curve, so that PRIOR more for each of five votes have as many toxic ones as they say.
+    """
+    prior = votes.sparkSession.createDataFrame(
+        [(label, k / 4, PRIOR * (k / 4 if label else 1 - k / 4)) for k in range(5) for label in (0.0, 1.0)], "label double, vote double, weight double")
+    rows = votes.select("label", "vote", F.lit(1.0).alias("weight")).union(prior)
+    model = LogisticRegression(labelCol="label", weightCol="weight").fit(rows.withColumn("features", array_to_vector(F.array("vote"))))
+    return 1 / (1 + F.exp(-(F.col("vote") * float(model.coefficients[0]) + model.intercept)))
+
+
 def score_documents(docs: DataFrame, frequencies: DataFrame, vocabulary: Vocabulary, examples: Examples | None) -> DataFrame:
     """``doc_id``, ``toxicity`` from 0 to 1, and as evidence the nearest examples' ids and cosines.
 
-    The toxicity is the toxic part of the nearest examples' votes, which weigh more the nearer
-    they are. Texts that share no word with an example score 0 and have no evidence, NULL and
-    empty ones too.
+    The toxicity is the share of toxic texts among examples with such a vote of their nearest
+    other examples. Texts that share no word with an example have no evidence and a vote of 0,
+    NULL and empty ones too. Without examples all score 0.
     """
     if examples is None:
         return docs.select("doc_id", F.lit(0.0).alias("toxicity"), F.array().cast("array<long>").alias("examples"),
@@ -211,28 +287,30 @@ def score_documents(docs: DataFrame, frequencies: DataFrame, vocabulary: Vocabul
             found = examples.search(vectors)
             best, ends = np.concatenate([b for b, _ in found]), np.cumsum([0, *(len(b) for b, _ in found)])
             rare = np.append(0, np.cumsum(~known))[cuts]
+            label = pa.array(examples.labels).take(pc.index_in(batch.column("doc_id"), pa.array(examples.ids, batch.column("doc_id").type)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row + np.arange(len(batch))), batch.column("doc_id"), pa.array([float(w @ w) for _, w in vectors], pa.float64()),
+                [pa.array(row + np.arange(len(batch))), batch.column("doc_id"), label, pa.array([float(w @ w) for _, w in vectors], pa.float64()),
                  lists(examples.ids[best], ends), lists(examples.labels[best], ends), lists(np.concatenate([p for _, p in found]), ends),
                  lists(terms[~known].view(np.int64), rare), lists(counts[~known], rare)],
-                ["row", "doc_id", "square", "examples", "labels", "products", "rare", "times"])
+                ["row", "doc_id", "label", "square", "examples", "labels", "products", "rare", "times"])
             row += len(batch)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     found = stored(docs.select("doc_id", "text").mapInArrow(
-        search, f"row long, doc_id {kind}, square double, examples array<long>, labels array<double>, products array<double>, "
+        search, f"row long, doc_id {kind}, label double, square double, examples array<long>, labels array<double>, products array<double>, "
                 "rare array<long>, times array<long>"), "nearest-examples")
     rare = found.select("row", F.explode(F.arrays_zip("rare", "times")).alias("word")).select("row", F.col("word.rare").alias("term"), "word.times")
     weight = F.col("times") * rarity(F.coalesce("n", F.lit(0)), vocabulary.documents)
     squares = rare.join(frequencies.hint("merge"), "term", "left").groupBy("row").agg(F.sum(weight * weight).alias("more"))
     length = F.sqrt(F.col("square") + F.coalesce("more", F.lit(0.0)))
-    vote = lambda cosine: 1 / (1.02 - cosine)
-    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-    toxic = total(F.zip_with("cosines", "labels", lambda c, label: vote(c) * label))
-    return (found.drop("rare", "times").join(squares.hint("merge"), "row", "left")
-            .withColumn("cosines", F.transform("products", lambda p: F.least(p / length, F.lit(1.0))))
-            .select("doc_id", F.when(F.size("cosines") > 0, toxic / total(F.transform("cosines", vote))).otherwise(0.0).alias("toxicity"),
-                    "examples", "cosines"))
+    scored = (found.drop("rare", "times").join(squares.hint("merge"), "row", "left")
+              .withColumn("cosines", F.transform("products", lambda p: F.least(p / length, F.lit(1.0))))
+              .select("doc_id", vote(F.col("cosines"), F.col("labels")).alias("vote"), "examples", "cosines"))
+    # All words of an example are known, so its length needs no join.
+    others = F.filter(F.arrays_zip("examples", "labels", "products"), lambda e: e["examples"] != F.col("doc_id"))
+    votes = (found.filter("label IS NOT NULL").select("label", "square", others.alias("others")).select(
+        "label", vote(F.transform("others", lambda e: F.least(e["products"] / F.sqrt("square"), F.lit(1.0))), F.col("others.labels")).alias("vote")))
+    return scored.select("doc_id", calibrate(votes).alias("toxicity"), "examples", "cosines")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

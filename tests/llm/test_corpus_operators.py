@@ -237,6 +237,34 @@ def test_nearest_examples_are_exact():
         assert np.allclose(examples.nearest(terms, weights)[1], np.sort(dense[:, terms] @ weights)[::-1][:toxicity.NEAREST])
 
 
+def test_search_skips_blocks_without_near_examples(monkeypatch):
+    """Made-up texts in four languages that share no words. All texts of a language have its first three words."""
+    monkeypatch.setattr(toxicity, "DENSE", 80)
+    rng = np.random.default_rng(3)
+    vectors = []
+    for k in range(2000):
+        terms = np.append(np.arange(3), np.sort(rng.choice(np.arange(3, 50), 9, replace=False))) + 50 * (k % 4)
+        vectors.append((terms, np.full(12, 12 ** -0.5)))
+    examples = toxicity.Examples(list(range(2000)), np.zeros(2000), vectors, 200)
+    full = np.zeros((2000, 200))
+    for row, (terms, weights) in zip(full, vectors):
+        row[terms] = weights
+    opened, _ = examples.open_blocks(examples.columns(vectors[:100]), vectors[:100])
+    assert opened.mean() < 0.5
+    for (_, products), row in zip(examples.search(vectors[:100]), full):
+        assert np.allclose(products, np.sort(full @ row)[::-1][:toxicity.NEAREST], atol=1e-6)
+
+
+def test_calibrated_votes_match_observed_shares(spark):
+    """Of made-up texts with vote v, a share of v squared is toxic."""
+    rows = [(float(k < 500 * vote ** 2), vote) for vote in (0.0, 0.2, 0.4, 0.6, 0.8, 1.0) for k in range(500)]
+    votes = spark.createDataFrame(rows, "label double, vote double")
+    got = votes.withColumn("p", toxicity.calibrate(votes)).groupBy("vote").agg({"p": "avg", "label": "avg"}).collect()
+    assert all(abs(r["avg(p)"] - r["avg(label)"]) < 0.1 for r in got) and len(got) == 6
+    one_kind = votes.filter("label = 0")
+    assert one_kind.withColumn("p", toxicity.calibrate(one_kind)).filter("vote = 0 AND p >= 0.1").isEmpty()
+
+
 def test_all_words_find_the_nearest_examples(spark):
     """Made-up texts: each of them has words that only one example shares."""
     rows = [(k, f"the sun and word{k} thing{k}, of the moon", int(k == 7)) for k in range(40)]
