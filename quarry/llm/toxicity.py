@@ -239,7 +239,8 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> tuple[Dat
     more = np.minimum(evidence(toxic, np.bincount(at, minlength=len(terms)), labels_there.mean()), MOST_EVIDENCE)
     vocabulary = Vocabulary(terms, rarity(n, documents) * (1 + more), documents)
     weights, cuts = counts.astype(np.float32) * vocabulary.weights.astype(np.float32)[at], np.cumsum(sizes)
-    vectors = [(at[b - k:b], weights[b - k:b] / np.linalg.norm(weights[b - k:b])) for b, k in zip(cuts, sizes)]
+    weights /= np.repeat(np.array([np.linalg.norm(weights[b - k:b]) for b, k in zip(cuts, sizes)], np.float32), sizes)
+    vectors = [(at[b - k:b], weights[b - k:b]) for b, k in zip(cuts, sizes)]
     return frequencies, vocabulary, Examples(ids, labels_there, vectors, len(terms))
 
 
