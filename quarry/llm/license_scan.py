@@ -33,18 +33,13 @@ NOTICES = {
     "LGPL-2.1": ["licensed under the GNU Lesser General Public License, version 2.1",
                  "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"],
     "LGPL-2.0": ["licensed under the GNU Library General Public License, version 2",
+                 "licensed under the GNU Lesser General Public License, version 2",
                  "under the terms of the GNU Library General Public License as published by the Free Software Foundation; either version 2 of the License"],
     "AGPL-3.0": ["licensed under the GNU Affero General Public License, version 3",
                  "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
     "BSD": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
             "Licensed under the BSD License"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
-    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
     "CC0-1.0": ["Licensed under CC0 1.0", "the person who associated a work with this deed has dedicated the work to the public domain"],
     "ISC": ["Licensed under the ISC License",
             "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
@@ -54,6 +49,12 @@ NOTICES = {
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
     "All rights reserved": ["All rights reserved."],
 }
+#: Creative Commons licences by their short names, and the versions that they came in.
+COMMONS = {"BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+           "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+NOTICES |= {f"CC-{short}-{version}": [f"Licensed under CC {short} {version}",
+                                      f"licensed under a Creative Commons {name} {version} {'International' if version == '4.0' else 'Unported'} License"]
+            for short, name in COMMONS.items() for version in ("1.0", "2.0", "2.5", "3.0", "4.0")}
 #: The least coverage that counts as a notice.
 COVERAGE = 0.85
 
@@ -92,6 +93,16 @@ def align(notice: list[int], text: list[int]) -> list[tuple[int, int]]:
     return found + [(n_end + k, t_end + k) for k in range(tail)]
 
 
+def tighten(pairs: list[tuple[int, int]], text: list[int]) -> list[tuple[int, int]]:
+    """The same words of the notice at places in the text that lie closer together, where it repeats some."""
+    places = [t for _, t in pairs]
+    for k in range(len(places) - 2, -1, -1):
+        places[k] = next(t for t in range(places[k + 1] - 1, -1, -1) if text[t] == text[places[k]])
+    for k in range(1, len(places)):
+        places[k] = next(t for t in range(places[k - 1] + 1, len(text)) if text[t] == text[places[k]])
+    return [(n, t) for (n, _), t in zip(pairs, places)]
+
+
 def stretches(words: np.ndarray, notice: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
     """Stretches of a text of three times the notice's length that hold enough of its words. They overlap by two thirds."""
     size = len(notice)
@@ -119,8 +130,9 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
 
     One row for each licence in a document, for its best covered notice; ``start`` and ``end``
     are its place in bytes of UTF-8. Case and punctuation don't count. Words of the notice with
-    a digit, such as a version, must be there. Documents without a notice, NULL and empty texts
-    give no row. Repeated rows give their rows each.
+    a digit, such as a version, must be there. Other words between those of the notice lower the
+    coverage. Documents without a notice, NULL and empty texts give no row. Repeated rows give
+    their rows each.
     """
     known = []
     for name, texts in (NOTICES if notices is None else notices).items():
@@ -138,8 +150,12 @@ def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] | None = None,
                     first, last = np.searchsorted(words.first, [low, high - 1], "right") - 1
                     for text in range(first, last + 1):
                         a, b = max(low, words.first[text]), min(high, words.first[text + 1])
-                        pairs = align(notice.tolist(), words.hashes[a:b].tolist())
-                        part = len(pairs) / len(notice)
+                        there = words.hashes[a:b].tolist()
+                        pairs = align(notice.tolist(), there)
+                        if len(pairs) < coverage * len(notice):
+                            continue
+                        pairs = tighten(pairs, there)
+                        part = len(pairs) / (len(notice) + pairs[-1][1] - pairs[0][1] + 1 - len(pairs))
                         if part >= coverage and numbers <= {k for k, _ in pairs} and (len(pairs), part) > best.get((text, name), (0, 0))[:2]:
                             best[text, name] = (len(pairs), part, int(words.starts[a + pairs[0][1]] - words.bounds[text]),
                                                 int(words.ends[a + pairs[-1][1]] - words.bounds[text]))

@@ -287,6 +287,15 @@ def test_licenses(spark):
     assert {r.doc_id: rows[0][1][r.start:r.end] for r in got}[1] == "Released under the MIT License"
 
 
+def test_words_between_and_versions_of_licenses(spark):
+    """Made-up notices: other words in between count against a notice, repeated words near it don't."""
+    texts = {"All of our land rights are now reserved.": [], "All texts by the team. All rights reserved. All of it.": ["All rights reserved"],
+             "Licensed under CC BY 3.0": ["CC-BY-3.0"], "licensed under the GNU Lesser General Public License, version 2": ["LGPL-2.0"],
+             "licensed under a Creative Commons Attribution-ShareAlike 2.5 Unported License": ["CC-BY-SA-2.5"]}
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == [(k, name) for k, names in enumerate(texts.values()) for name in names]
+
+
 def test_kindred_licenses_are_told_apart(spark):
     gnu = "This is free software under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License."
     texts = {"GPL-3.0": gnu.format("", 3), "GPL-2.0": gnu.format("", 2), "LGPL-3.0": gnu.format("Lesser ", 3), "LGPL-2.1": gnu.format("Lesser ", "2.1"),
