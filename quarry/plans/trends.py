@@ -14,12 +14,19 @@ def find_storms(alarms: DataFrame, gap_seconds: int = 900, least: int = 5) -> Da
 
     ``alarms`` has ``cod_local``, ``id_alarm`` and the timestamp ``at`` in whole seconds. Returns
     ``cod_local``, ``started_at``, ``ended_at`` and ``alarms``, the number of different alarms,
-    which is ``least`` or more. Sessions are merged within each partition before the shuffle.
+    which is ``least`` or more. Alarms of one site in the same slot of ``gap_seconds`` always share
+    a stretch. So only slots are put in order, and no task needs all alarms of a busy site.
     """
-    session = F.session_window("at", f"{gap_seconds} seconds").alias("session")  # rows exactly that far apart share one
-    runs = alarms.dropDuplicates(["cod_local", "id_alarm", "at"]).groupBy("cod_local", session).agg(
-        F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.size(F.collect_set("id_alarm")).cast("long").alias("alarms"))
-    return runs.where(F.col("alarms") >= least).drop("session")
+    slot = F.floor(F.unix_timestamp("at") / gap_seconds).alias("slot")
+    slots = alarms.groupBy("cod_local", slot).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    site = Window.partitionBy("cod_local").orderBy("slot")
+    gap = F.unix_timestamp("first") - F.unix_timestamp(F.lag("last").over(site))
+    begins = slots.withColumn("begins", F.when(F.coalesce(gap > gap_seconds, F.lit(True)), F.col("slot")))
+    runs = begins.withColumn("run", F.max("begins").over(site)).select("cod_local", "slot", "run", "first", "last")
+    spans = runs.groupBy("cod_local", "run").agg(F.min("first").alias("started_at"), F.max("last").alias("ended_at"))
+    ids = alarms.select("cod_local", slot, "id_alarm").distinct().join(runs.select("cod_local", "slot", "run"), ["cod_local", "slot"])
+    counts = ids.select("cod_local", "run", "id_alarm").distinct().groupBy("cod_local", "run").agg(F.count("*").alias("alarms"))
+    return spans.join(counts.where(F.col("alarms") >= least), ["cod_local", "run"]).drop("run")
 
 
 def alarm_storms(spark: SparkSession, data_dir: str) -> DataFrame:
