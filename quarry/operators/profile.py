@@ -9,21 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.relational import union_all
+
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per column: Spark type name, rows, non-null, nulls, exact distinct non-null values."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs += [F.count(F.col(f"`{c}`")).alias(f"nn{i}"), F.count_distinct(F.col(f"`{c}`")).alias(f"nd{i}")]
-    one = df.agg(*aggs)
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    rows = F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(types[c]).alias("data_type"),
-                 F.col(f"nn{i}").alias("non_null"), F.col(f"nd{i}").alias("distinct_values"))
-        for i, c in enumerate(df.columns)]))
-    return one.select(F.col("__rows").alias("rows"), rows).select(
-        "column_name", "data_type", "rows", "non_null", (F.col("rows") - F.col("non_null")).alias("nulls"),
-        "distinct_values")
+    """Per column: Spark type name, rows, non-null, nulls, exact distinct non-null values.
+
+    Each column has tasks of its own, which hold the values of that column alone.
+    """
+    def profile(name: str, kind: str) -> DataFrame:
+        values = df.select(F.col(f"`{name}`").alias("value")).groupBy("value").agg(F.count("*").alias("n"))
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+        return values.agg(total("n").alias("rows"), total(F.when(F.col("value").isNotNull(), F.col("n"))).alias("non_null"),
+                          F.count("value").alias("distinct_values")).select(
+            F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"), "rows", "non_null",
+            (F.col("rows") - F.col("non_null")).alias("nulls"), "distinct_values")
+
+    return union_all(*[profile(f.name, f.dataType.simpleString()) for f in df.schema.fields])
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> DataFrame:

@@ -56,3 +56,13 @@ def test_scaler_example(spark):
 def test_compaction_keeps_rows_and_types(spark, odd):
     raw, got = read_raw(spark, odd, "alarm_raw"), r.compact_alarm_raw(spark, odd)
     assert got.dtypes == raw.dtypes and got.exceptAll(raw).isEmpty() and raw.exceptAll(got).isEmpty()
+
+
+def test_profile_counts_each_column_by_itself(spark):
+    from quarry.operators.profile import column_profile
+    rows = [(1, "a", 0.0), (1, "A", -0.0), (None, None, float("nan")), (2, "a ", float("nan"))]
+    found = column_profile(spark.createDataFrame(rows, "id long, `odd.name` string, x double"))
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()  # which repeats all rows for each column
+    assert sorted(map(tuple, found.collect())) == [("id", "bigint", 4, 3, 1, 2), ("odd.name", "string", 4, 3, 1, 3), ("x", "double", 4, 4, 0, 2)]
+    empty = column_profile(spark.createDataFrame([], "id long"))
+    assert [tuple(r) for r in empty.collect()] == [("id", "bigint", 0, 0, 0, 0)]
