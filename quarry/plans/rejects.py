@@ -74,6 +74,8 @@ def resolve_resent(lake: Lake, spec: FeedSpec, key: str, run_at: dt.datetime) ->
 
 def reopen_rejects(lake: Lake, spec: FeedSpec) -> DataFrame:
     """Set resolved rejects back to open, in place; nothing is copied."""
-    resolved = checkpoint(lake.read(spec.rejects).where("dq_status = 'R'").select(spec.sk, *PARTITION))
-    _update_rejects(lake, spec, resolved, {"dq_status": F.lit("O")})
+    rejects = lake.read(spec.rejects)
+    status = F.when(F.col("dq_status") == "R", "O").otherwise(F.col("dq_status"))
+    reopened = _batches_with(rejects, rejects.where("dq_status = 'R'")).withColumn("dq_status", status)
+    update_partitions(lake, reopened.select(*rejects.columns), spec.rejects, PARTITION)
     return lake.read(spec.rejects)
