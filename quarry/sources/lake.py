@@ -77,6 +77,8 @@ def update_partitions(lake: Lake, df: DataFrame, name: str, partition_by: Sequen
 
     The new rows are first checkpointed to the shared checkpoint folder, which
     cuts the lineage back to the files about to be replaced. Other partitions stay.
+    Rows of a partition are brought together first, so that the number of files
+    grows with the partitions and not with partitions times tasks.
     """
     from quarry.session import checkpoint
-    lake.replace_partitions(checkpoint(df), name, partition_by)
+    lake.replace_partitions(checkpoint(df.hint("rebalance", *partition_by)), name, partition_by)

@@ -73,3 +73,13 @@ def test_a_row_is_in_one_table_after_a_rule_change(spark):
     log = lake.read("curation_runs").collect()
     assert len({r.run_id for r in log}) == 2
     assert all((r.job, r.path) == (ALARM.job_name, lake.path(ALARM.curated)) and r.run_by for r in log)
+
+
+def test_each_changed_batch_is_written_by_one_task(spark, tmp_path):
+    from pathlib import Path
+    lake = Lake(spark, str(tmp_path))
+    rows = spark.range(4_000).selectExpr("id", "id % 20 AS batch_id")
+    lake.overwrite(rows, "t", ["batch_id"])
+    update_partitions(lake, lake.read("t").repartition(16, "id"), "t", ["batch_id"])
+    assert [len([*p.glob("*.parquet")]) for p in Path(lake.path("t")).glob("batch_id=*")] == [1] * 20
+    assert lake.read("t").count() == 4_000
