@@ -137,3 +137,57 @@ def test_rare_and_frequent_words_are_looked_up(spark, monkeypatch):
     words = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, "c"), (5, "unknown"), (6, None)], "id long, word string")
     index = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "word string, idx int")
     assert sorted((r.id, r.idx) for r in tx.look_up(words, index).collect()) == [(1, 1), (2, 1), (3, 2), (4, 3)]
+
+
+def test_long_lines_give_examples_and_contexts(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import text as tx
+    line = spark.range(1).select(F.lit(1).alias("id"), F.sequence(F.lit(1), F.lit(30_000)).alias("codes"))
+    found = tx.prefix_examples(line, ["id"], "codes", 4)
+    assert "slice(" not in found._jdf.queryExecution().analyzed().toString()  # it copies the line each time
+    assert found.count() == 29_999
+    assert {r.prefix_len: (r.input, r.label) for r in found.where("prefix_len IN (2, 29999)").collect()} == {
+        2: ([0, 0, 1, 2], 3), 29_999: ([29_996, 29_997, 29_998, 29_999], 30_000)}
+    counts = tx.next_word_counts(line, F.col("codes").cast("array<string>"))
+    assert "slice(" not in counts._jdf.queryExecution().analyzed().toString()
+    assert counts.count() == 30_000 + 29_999 + 29_998
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_terms_are_counted_without_shuffling_them(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import text as tx
+    docs = spark.createDataFrame([(1, "a b a"), (2, "b c"), (1, "a"), (None, "b")], "doc_id long, text string")
+    counts = tx.term_counts(docs, "doc_id", F.split("text", " "))
+    assert "hashpartitioning(doc_id" in _plan(counts) and ", term" not in _plan(counts).split("hashpartitioning(")[1].split(")")[0]
+    assert {(r.doc_id, r.term): r.n for r in counts.collect()} == {(1, "a"): 3, (1, "b"): 1, (2, "b"): 1, (2, "c"): 1, (None, "b"): 1}
+    kept = tx.prune_sparse(counts, 4, 0.5)
+    assert {(r.doc_id, r.term) for r in kept.collect()} == {(1, "b"), (2, "b"), (None, "b")}
+
+
+def test_sequences_are_coded_where_the_text_is(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import text as tx
+    docs = spark.createDataFrame([(1, "a b x"), (2, None), (3, "b"), (3, "b")], "doc_id long, text string")
+    index = spark.createDataFrame([("<OOV>", 1), ("a", 2), ("b", 3)], "word string, idx int")
+    seqs = tx.encode_tail(docs, "doc_id", F.split("text", " "), index, 10, 4)
+    read = tx.decode(seqs, "doc_id", index, 10)
+    assert "posexplode" not in _plan(read)
+    assert sorted((r.doc_id, r.seq) for r in seqs.collect()) == [(1, [0, 2, 3, 1]), (2, [0] * 4), (3, [0, 0, 3, 3]), (3, [0, 0, 3, 3])]
+    assert {r.doc_id: r.decoded for r in read.where("doc_id < 3").collect()} == {1: "? a b <OOV>", 2: "? ? ? ?"}
+
+
+def test_only_wanted_contexts_are_counted(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.text import next_word_counts
+    lines = spark.createDataFrame([("a b a b c",)], "line string")
+    wanted = spark.createDataFrame([("b",), ("a b",), ("z",)], "context string")
+    counts = next_word_counts(lines, F.split("line", " "), contexts=wanted)
+    assert {tuple(r) for r in counts.collect()} == {("b", "a", 1), ("b", "c", 1), ("a b", "a", 1), ("a b", "c", 1)}
