@@ -152,6 +152,12 @@ def fit_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return _margin_out(svm_model(train).transform(test))
 
 
+def spread(rows: DataFrame, most: int = 50_000) -> DataFrame:
+    """``rows`` in so many partitions that each has about ``most`` of them or fewer, for steps that make rows much wider."""
+    parts = math.ceil(rows.count() / most)
+    return rows.repartition(parts) if parts > rows.rdd.getNumPartitions() else rows
+
+
 def fit_kernel_svm(spark: SparkSession, data_dir: str, landmarks: int = 256, c: float = 100.0) -> DataFrame:
     """RBF-kernel SVM approximated by a Nystroem map of the scaled features, then a linear SVM."""
     from quarry.operators.kernels import nystroem_columns
@@ -170,7 +176,7 @@ def fit_kernel_svm(spark: SparkSession, data_dir: str, landmarks: int = 256, c:
     from pyspark.ml.functions import array_to_vector
     def mapped(df):
         return nystroem_columns(df, "x", lm, gamma, "phi").withColumn("kfeat", array_to_vector("phi"))
-    model = svm_model(mapped(tr), c, features_col="kfeat")
+    model = svm_model(mapped(spread(tr)), c, features_col="kfeat")
     return _margin_out(model.transform(mapped(te)))
 
 

@@ -88,3 +88,9 @@ def test_grouped_auc_equals_that_of_each_group(spark):
     df = spark.createDataFrame(rows, "g int, y int, s double")
     found = {r.g: r.auc for r in M.grouped_roc_auc(df, "g", "y", "s").collect()}
     assert found == {g: pytest.approx(M.roc_auc(df.where(f"g = {g}"), "y", "s")) for g in range(3)} | {3: None}
+
+
+def test_large_training_data_is_spread_over_more_partitions(spark):
+    rows = spark.range(0, 1_000, 1, 2)
+    assert t.spread(rows, 100).rdd.getNumPartitions() == 10 and t.spread(rows, 100).count() == 1_000
+    assert t.spread(rows, 500).rdd.getNumPartitions() == 2
