@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark import cloudpickle
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import seeded_hash
-from quarry.operators.relational import union_all
+from quarry.functions.hashing import seeded_hash, seeded_uniform
+from quarry.operators import bagged_trees
 from quarry.plans.tickets import FEATURES, SEED, ticket_data
 from quarry.session import checkpoint
 
@@ -51,24 +50,35 @@ def running_accuracy(forest: RandomForestClassificationModel, rows: DataFrame, *
 def sweep_ensemble_sizes(data: DataFrame, features: list[str], most: int, repeats: int, test_share: float = 0.3, seed: int = SEED) -> DataFrame:
     """Mean accuracy on training and test rows by the number of bagged trees, 1 to ``most``, over random splits.
 
-    ``data`` has a 0/1 ``label``. Each split fits one forest of ``most`` trees (entropy, 10 levels,
-    all features, bootstrap samples); its first n trees are the ensemble of size n. Rows are dealt
+    ``data`` has a 0/1 ``label``. For each split ``most`` trees are grown (entropy, 10 levels, all
+    features, bootstrap samples); its first n trees are the ensemble of size n. Rows are dealt
     by a hash of their values and of the split, so that the result doesn't depend on partitions.
+    One pass counts the rows of each split by label and bins; trees are grown and judged on the counts.
     Returns ``trees``, ``train_accuracy`` and ``test_accuracy``.
     """
-    rows = checkpoint(VectorAssembler(inputCols=features, outputCol="features").transform(data))
+    cloudpickle.register_pickle_by_value(bagged_trees)  # executors need no copy of this package
+    tree_classes = bagged_trees.tree_classes
     text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in data.columns])
-
-    def one_split(split: int) -> DataFrame:
-        dealt = rows.select("label", "features", (F.pmod(seeded_hash(seed + split, text), F.lit(10_000)) < 10_000 * test_share).alias("test"))
-        forest = RandomForestClassifier(labelCol="label", numTrees=most, maxDepth=10, impurity="entropy", featureSubsetStrategy="all",
-                                        bootstrap=True, seed=seed + split).fit(dealt.where("NOT test"))
-        return checkpoint(running_accuracy(forest, dealt, "test"))
-
-    with ThreadPoolExecutor(max_workers=4) as pool:  # the fits are independent jobs
-        found = list(pool.map(one_split, range(repeats)))
-    share = lambda test: F.avg(F.when(F.col("test") == test, F.col("right") / F.col("rows")))
-    return union_all(*found).groupBy("trees").agg(share(False).alias("train_accuracy"), share(True).alias("test_accuracy"))
+    tested = [F.count_if(F.pmod(seeded_hash(seed + split, F.col("text")), F.lit(10_000)) < 10_000 * test_share) for split in range(repeats)]
+    rows = bagged_trees.binned(data.withColumn("text", text), features, seeded_uniform(seed, F.col("text")))
+    counts = checkpoint(rows.groupBy("bins", "label").agg(F.count("*").alias("n"), F.array(*tested).alias("tested")))
+    sizes = np.arange(1, most + 1)
+
+    def judge(key: tuple[int], part: pd.DataFrame) -> pd.DataFrame:
+        part = part.assign(bins=part["bins"].map(tuple)).sort_values(["bins", "label"])  # draws go by this order
+        bins, label, test = np.array(part["bins"].tolist()), part["label"].to_numpy(), part["test"].to_numpy()
+        train = part["n"].to_numpy() - test
+        rng = np.random.default_rng([seed, key[0]])
+        votes, right = np.zeros(len(part), dtype=np.int64), []
+        for size in sizes:
+            votes += tree_classes(bins, label, rng.poisson(train), 10)
+            hit = (2 * votes > size) == (label == 1)
+            right.append((train[hit].sum() / max(train.sum(), 1), test[hit].sum() / max(test.sum(), 1)))
+        return pd.DataFrame(right, columns=["train", "test"]).assign(trees=sizes)
+
+    dealt = counts.select("bins", "label", "n", F.posexplode("tested").alias("split", "test")).repartition(repeats, "split")
+    return dealt.groupBy("split").applyInPandas(judge, "trees int, train double, test double").groupBy("trees").agg(
+        F.avg("train").alias("train_accuracy"), F.avg("test").alias("test_accuracy"))
 
 
 def ensemble_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
+from quarry.operators.bagged_trees import tree_classes
 from quarry.plans import ensembles
 
 
@@ -20,3 +22,25 @@ def test_running_votes_equal_those_of_each_tree(spark):
     sweep = {r.trees: r for r in ensembles.sweep_ensemble_sizes(data, ["x", "y"], 15, 3).collect()}
     assert sorted(sweep) == list(range(1, 16)) and all(r.train_accuracy > r.test_accuracy > 0.7 for r in sweep.values())
     assert sweep[15].test_accuracy > sweep[1].test_accuracy
+
+
+def test_trees_on_counts_equal_trees_on_rows():
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 6, (4000, 2))
+    label = ((bins.sum(axis=1) > 5) ^ (rng.random(4000) < 0.1)).astype(int)
+    cells, cell, n = np.unique(np.column_stack([bins, label]), axis=0, return_inverse=True, return_counts=True)
+    by_row = tree_classes(bins, label, np.ones(4000), 4)
+    assert (tree_classes(cells[:, :2], cells[:, 2], n, 4)[cell.ravel()] == by_row).all()
+    assert len(set(by_row)) == 2 and (by_row == label).mean() > 0.7
+    deep = tree_classes(bins, label, np.ones(4000), 30)
+    share = {tuple(b): label[(bins == b).all(axis=1)].mean() for b in np.unique(bins, axis=0)}
+    assert all(c == (share[tuple(b)] > 0.5) for b, c in zip(bins, deep))
+
+
+def test_sweep_counts_rows_once_whatever_their_number(spark):
+    jobs = spark.sparkContext.statusTracker()
+    data = spark.range(5000).selectExpr("cast(id % 83 as double) x", "cast(id % 41 as double) y", "cast((id * 7919) % 100 < id % 83 as int) label")
+    spark.sparkContext.setJobGroup("sweep", "sweep")
+    found = ensembles.sweep_ensemble_sizes(data, ["x", "y"], 9, 4).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found) == 9 and len(jobs.getJobIdsForGroup("sweep")) < 20  # not several for each split and level
