@@ -584,7 +584,7 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_stacking(spark: SparkSession, data_dir: str, folds: int = 5, k: int = 5) -> DataFrame:
     """Logistic model over out-of-fold SVM margins, k-NN vote shares and tree probabilities."""
     from pyspark.ml import Pipeline
-    from quarry.operators.neighbors import block_pair_topk, keep_top
+    from quarry.operators.neighbors import box_knn
     train, test = ticket_data(spark, data_dir)
     prep = Pipeline(stages=scaled_pipeline(FEATURES, LogisticRegression(maxIter=1)).getStages()[:2]).fit(train)
     key = F.concat_ws("|", *[F.col(c).cast("string") for c in ID])
@@ -601,14 +601,14 @@ def fit_stacking(spark: SparkSession, data_dir: str, folds: int = 5, k: int = 5)
         t = tree.transform(apply_rows).select("rid", positive_probability().alias("tree"))
         return out.join(t, "rid")
 
-    def knn_share(queries: DataFrame, corpus: DataFrame, group: list[str]) -> DataFrame:
-        q = queries.select(F.col("rid").alias("id"), vector_to_array("features").alias("vec"), *group)
-        c = corpus.select(F.col("rid").alias("id"), vector_to_array("features").alias("vec"), *group)
-        blocks = [max(1, math.ceil(rows.count() / 20_000)) for rows in (queries, corpus)]
-        near = keep_top(block_pair_topk(q, c, k, *blocks, group=group), k)
-        labels = corpus.select(F.col("rid").alias("neighbor_id"), F.col("label").alias("nl")).distinct()
-        return near.join(labels, "neighbor_id").groupBy(F.col("query_id").alias("rid")).agg(
-            F.avg("nl").alias("knn"))
+    def points(rows: DataFrame, part: Column) -> DataFrame:
+        return rows.select(F.col("rid").alias("id"), vector_to_array("features").alias("vec"), part.cast("int").alias("part"))
+
+    # A training row's neighbours come from the other folds, a test row's from all.
+    corpus = points(tr, F.col("fold"))
+    near = box_knn(corpus.unionByName(points(te, F.lit(-1))), corpus, k)
+    labels = tr.select(F.col("rid").alias("neighbor_id"), F.col("label").alias("nl"))
+    knn = checkpoint(near.join(labels, "neighbor_id").groupBy(F.col("query_id").alias("rid")).agg(F.avg("nl").alias("knn")))
 
     # The fold fits are independent Spark jobs; submit them concurrently.
     from concurrent.futures import ThreadPoolExecutor
@@ -618,13 +618,8 @@ def fit_stacking(spark: SparkSession, data_dir: str, folds: int = 5, k: int = 5)
     oof = parts[0]
     for p in parts[1:]:
         oof = oof.unionByName(p)
-    others = F.filter(F.sequence(F.lit(0), F.lit(folds - 1)), lambda x: x != F.col("fold"))
-    corpus = tr.withColumn("fold", F.explode(others))
-    oof_knn = knn_share(tr, corpus, ["fold"])
-    meta_train = tr.select("rid", "label").join(oof, "rid").join(oof_knn, "rid")
-    test_base = base_outputs(tr, te)
-    test_knn = knn_share(te.withColumn("g", F.lit(0)), tr.withColumn("g", F.lit(0)), ["g"])
-    meta_test = te.select("rid", *ID, "label").join(test_base, "rid").join(test_knn, "rid")
+    meta_train = tr.select("rid", "label").join(oof, "rid").join(knn, "rid")
+    meta_test = te.select("rid", *ID, "label").join(base_outputs(tr, te), "rid").join(knn, "rid")
     final = LogisticRegression(labelCol="label", regParam=c_to_reg(1.0, tr.count()), standardization=False)
     model = scaled_pipeline(["svm", "knn", "tree"], final).fit(meta_train)
     out = _prob_out(model.transform(meta_test))

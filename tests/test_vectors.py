@@ -1,6 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators import neighbors as nn
 from quarry.operators import sampling as smp
 from quarry.plans import vectors as v
 from tests.conftest import assert_same_rows
@@ -75,3 +77,15 @@ def test_correlation_with_a_constant_is_null(spark):
     from quarry.operators.profile import correlation_matrix
     rows = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (4.0, 5.0)], "a double, b double")
     assert {(r.col_a, r.col_b): r["corr"] for r in correlation_matrix(rows, ["a", "b"]).collect()}["a", "b"] is None
+
+
+def test_search_by_boxes_equals_that_of_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    points = np.vstack([rng.normal(size=(600, 3)).round(1), np.zeros((60, 3)), rng.normal(size=(40, 3)) * 20])
+    part = rng.integers(0, 3, len(points))
+    rows = spark.createDataFrame([(i, p.tolist(), int(g)) for i, (p, g) in enumerate(zip(points, part))], "id long, vec array<double>, part int")
+    want = set()
+    for i, p in enumerate(points):
+        away = np.sqrt(((points - p) ** 2).sum(axis=1))
+        want |= {(i, int(j), r + 1) for r, j in enumerate([j for j in np.lexsort((np.arange(len(points)), away)) if part[j] != part[i]][:4])}
+    assert {(r.query_id, r.neighbor_id, r["rank"]) for r in nn.box_knn(rows, rows, 4, rows_per_box=30).collect()} == want
