@@ -17,6 +17,8 @@ STEP = np.uint64(0x9E3779B97F4A7C15)
 HALF = np.uint64(32)
 #: Bytes of text worked on at once, which bounds a task's memory.
 BLOCK_BYTES = 8 << 20
+#: Bytes hashed at once, as hashing takes 40 times their memory.
+HASH_BYTES = 512 << 10
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -57,11 +59,23 @@ def _powers(count: int, base: int) -> np.ndarray:
     return np.multiply.accumulate(found)
 
 
-def find_words(texts: pa.Array, caseless: bool = False, plain: bool = False) -> Words:
-    """Words of a column of strings; NULL has none. ``plain`` words have no ASCII punctuation either.
+def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A polynomial in the bytes of each word modulo 2**64, from differences of running sums."""
+    found, base = np.empty(len(starts), np.uint64), int(STEP)
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(data), HASH_BYTES)), len(starts)))
+    longest = max((int(ends[b - 1] - starts[a]) for a, b in zip(cuts[:-1], cuts[1:])), default=0)
+    powers, back = _powers(longest, base), _powers(longest, pow(base, -1, 1 << 64))
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        part = data[starts[a]:ends[b - 1]]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(values[part] * powers[:len(part)], out=sums[1:])
+        first = starts[a:b] - starts[a]
+        found[a:b] = (sums[ends[a:b] - starts[a]] - sums[first]) * back[first]
+    return found
+
 
-    A word's hash is a polynomial in its bytes modulo 2**64, from differences of running sums.
-    """
+def find_words(texts: pa.Array, caseless: bool = False, plain: bool = False) -> Words:
+    """Words of a column of strings; NULL has none. ``plain`` words have no ASCII punctuation either."""
     texts = texts.fill_null("").cast(pa.large_string())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -75,11 +89,8 @@ def find_words(texts: pa.Array, caseless: bool = False, plain: bool = False) ->
     begins[edges] = inside[edges]
     stops[edges - 1] = inside[edges - 1]
     starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    base = int(STEP)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((CASELESS_VALUES if caseless else BYTE_VALUES)[data] * _powers(len(data), base), out=sums[1:])
-    back = _powers(len(data) + 1, pow(base, -1, 1 << 64))[starts]
-    return Words(mix((sums[ends] - sums[starts]) * back), np.searchsorted(starts, bounds), starts, ends, data, bounds)
+    hashes = mix(_hash_words(data, starts, ends, CASELESS_VALUES if caseless else BYTE_VALUES))
+    return Words(hashes, np.searchsorted(starts, bounds), starts, ends, data, bounds)
 
 
 def hash_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
