@@ -60,7 +60,8 @@ def sweep_ensemble_sizes(data: DataFrame, features: list[str], most: int, repeat
     tree_classes = bagged_trees.tree_classes
     text = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in data.columns])
     tested = [F.count_if(F.pmod(seeded_hash(seed + split, F.col("text")), F.lit(10_000)) < 10_000 * test_share) for split in range(repeats)]
-    rows = bagged_trees.binned(data.withColumn("text", text), features, seeded_uniform(seed, F.col("text")))
+    data = data.withColumn("text", text)
+    rows = bagged_trees.binned(data, features, bagged_trees.bin_bounds(data, features, seeded_uniform(seed, F.col("text"))))
     counts = checkpoint(rows.groupBy("bins", "label").agg(F.count("*").alias("n"), F.array(*tested).alias("tested")))
     sizes = np.arange(1, most + 1)
 

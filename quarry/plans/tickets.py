@@ -3,8 +3,8 @@
 Ticket data: reports with the 7-day ticket label and the three metrics
 present; training rows loaded before 2024-04-01, test rows after. Station
 data: reports whose station type (trimmed, lower-cased) is ax, ac, n or g.
-All models are MLlib estimators; features are scaled with training
-statistics only.
+Forests are grown on rows counted by bins, and all other models are MLlib
+estimators; features are scaled with training statistics only.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash, seeded_uniform
 from quarry.operators import metrics as M
+from quarry.operators.bagged_trees import Forest, fit_forest as grow_forest
 from quarry.operators.models import (c_to_reg, margin, positive_probability, save_pipeline,
                                      scaled_pipeline, tree_leaf_rules)
 from quarry.operators.position import with_position
@@ -74,8 +75,8 @@ def station_data(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return train, test
 
 
-def _prob_out(pred: DataFrame, threshold: float = 0.5) -> DataFrame:
-    p = positive_probability()
+def _prob_out(pred: DataFrame, threshold: float = 0.5, p: Column | None = None) -> DataFrame:
+    p = positive_probability() if p is None else p
     return pred.select(*ID, "label", p.alias("probability"),
                        F.when(p >= threshold, 1).otherwise(0).alias("prediction"))
 
@@ -101,10 +102,10 @@ def fit_logistic_model(train: DataFrame, c: float = 1.0, cols=FEATURES):
     return scaled_pipeline(cols, lr).fit(train)
 
 
-def forest_model(train: DataFrame, trees: int = 100, seed: int = SEED):
-    rf = RandomForestClassifier(labelCol="label", numTrees=trees, seed=seed, maxDepth=10,
-                                featureSubsetStrategy="sqrt", subsamplingRate=1.0, bootstrap=True)
-    return scaled_pipeline(FEATURES, rf, scale=False).fit(train)
+def forest_model(train: DataFrame, trees: int = 100, seed: int = SEED, levels: int = 10, tried: int = 2) -> Forest:
+    """Trees on bootstrap samples; each node tries two random ones of the three features."""
+    draw = seeded_uniform(seed, F.concat_ws("|", *[F.col(c).cast("string") for c in [*ID, *FEATURES]]))
+    return grow_forest(train, FEATURES, draw, trees, levels, tried, seed)
 
 
 def tree_model(train: DataFrame, depth: int = 10, min_leaf: int = 3):
@@ -131,7 +132,7 @@ def fit_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = ticket_data(spark, data_dir)
-    return _prob_out(forest_model(train).transform(test))
+    return _prob_out(forest_model(train).transform(test), p=F.col("positive"))
 
 
 def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +373,7 @@ def save_load_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = ticket_data(spark, data_dir)
-    imp = forest_model(train).stages[-1].featureImportances.toArray()
+    imp = forest_model(train).importances
     total = float(imp.sum()) or 1.0
     vals = [(f, float(v) / total) for f, v in zip(FEATURES, imp)]
     order = sorted(range(len(vals)), key=lambda i: (-vals[i][1], vals[i][0]))
@@ -463,9 +464,9 @@ def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 5)
     for gi, f in enumerate(FEATURES):
         mine = (F.col("gid") >= gi * repeats) & (F.col("gid") < (gi + 1) * repeats)
         perm = perm.withColumn(f, F.when(mine, F.col("__v")).otherwise(F.col(f)))
-    scored = model.transform(perm.drop("__v")).select("gid", "label", positive_probability().alias("p"))
+    scored = model.transform(perm.drop("__v")).select("gid", "label", F.col("positive").alias("p"))
     aucs = {r["gid"]: r["auc"] for r in M.grouped_roc_auc(scored, "gid", "label", "p").collect()}
-    baseline = M.roc_auc(model.transform(base).select("label", positive_probability().alias("p")), "label", "p")
+    baseline = M.roc_auc(model.transform(base).select("label", F.col("positive").alias("p")), "label", "p")
     out = []
     for gi, f in enumerate(FEATURES):
         drops = [baseline - aucs[gi * repeats + r] for r in range(repeats)]
@@ -479,16 +480,16 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     grid = F.explode(F.array(*[F.lit(float(v)) for v in range(0, 31, 2)]))
     held = test.withColumn("latency", grid).withColumn("latencyaverage", F.col("latency"))
     pred = model.transform(held)
-    return pred.groupBy("latency").agg(F.avg(positive_probability()).alias("mean_probability"))
+    return pred.groupBy("latency").agg(F.avg("positive").alias("mean_probability"))
 
 
 def global_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = ticket_data(spark, data_dir)
     forest = forest_model(train)
-    black_train = forest.transform(train).select(*ID, *FEATURES, F.col("prediction").alias("bb"), "label")
+    black_train = forest.transform(train).select(*ID, *FEATURES, (F.col("positive") >= 0.5).cast("double").alias("bb"), "label")
     surrogate = DecisionTreeClassifier(labelCol="bb", maxDepth=3, seed=SEED)
     sm = scaled_pipeline(FEATURES, surrogate, scale=False).fit(black_train)
-    black_test = forest.transform(test).select(*ID, *FEATURES, F.col("prediction").alias("bb"), "label")
+    black_test = forest.transform(test).select(*ID, *FEATURES, (F.col("positive") >= 0.5).cast("double").alias("bb"), "label")
     scored = sm.transform(black_test)
     agree = scored.agg(F.avg((F.col("prediction") == F.col("bb")).cast("double"))).first()[0]
     auc = M.roc_auc(scored.select("label", positive_probability().alias("p")), "label", "p")
@@ -518,7 +519,7 @@ def local_surrogate(spark: SparkSession, data_dir: str, samples: int = 100, ridg
         s = stats[f"s_{c}"] or 1.0
         pert = pert.withColumn(f"z_{c}", z).withColumn(c, F.col(c) + z * F.lit(s))
     scored = forest.transform(pert).select("row_id", *[f"z_{c}" for c in FEATURES],
-                                           positive_probability().alias("p"))
+                                           F.col("positive").alias("p"))
     width = 0.75 * math.sqrt(len(FEATURES))
     zcols = [f"z_{c}" for c in FEATURES]
 
@@ -553,11 +554,7 @@ def decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_correlation(spark: SparkSession, data_dir: str, trees: int = 10) -> DataFrame:
     train, test = ticket_data(spark, data_dir)
     model = forest_model(train, trees=trees)
-    scored = model.stages[0].transform(test)
-    for i, tree in enumerate(model.stages[-1].trees):
-        t = tree.copy().setFeaturesCol("raw_features").setPredictionCol(f"__p{i}") \
-            .setRawPredictionCol(f"__r{i}").setProbabilityCol(f"__q{i}")
-        scored = t.transform(scored).withColumn(f"t{i}", vector_to_array(f"__q{i}")[1])
+    scored = model.transform(test, each=True).select(*[F.col("trees")[i].alias(f"t{i}") for i in range(trees)])
     n = trees
     one = scored.agg(*[F.corr(f"t{i}", f"t{j}").alias(f"c{i}_{j}") for i in range(n) for j in range(n)]).first()
     m = np.array([[one[f"c{i}_{j}"] if one[f"c{i}_{j}"] is not None else np.nan for j in range(n)]

@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
-from quarry.operators.bagged_trees import tree_classes
+from quarry.operators.bagged_trees import fit_forest, tree_classes, tree_shares
 from quarry.plans import ensembles
 
 
@@ -44,3 +45,32 @@ def test_sweep_counts_rows_once_whatever_their_number(spark):
     found = ensembles.sweep_ensemble_sizes(data, ["x", "y"], 9, 4).collect()
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert len(found) == 9 and len(jobs.getJobIdsForGroup("sweep")) < 20  # not several for each split and level
+
+
+def test_shares_of_a_counted_tree_equal_those_of_a_tree_on_rows(spark):
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, 8, (3000, 2))
+    label = (rng.random(3000) < 1 / (1 + np.exp(4 - bins[:, 0] + 0.3 * bins[:, 1]))).astype(int)
+    cells = np.indices((8, 8)).reshape(2, -1).T
+    zeros, ones = [np.bincount(bins[label == y] @ [8, 1], minlength=64) for y in (0, 1)]
+    share, fall = tree_shares(cells, zeros, ones, 4, 2, rng)
+    rows = spark.createDataFrame([(float(a), float(b), int(y)) for (a, b), y in zip(bins, label)], "x double, y double, label int")
+    assemble = VectorAssembler(inputCols=["x", "y"], outputCol="features")
+    tree = DecisionTreeClassifier(maxDepth=4).fit(assemble.transform(rows))
+    every = spark.createDataFrame([(float(a), float(b)) for a, b in cells], "x double, y double")
+    want = {(r.x, r.y): r.probability[1] for r in tree.transform(assemble.transform(every)).collect()}
+    assert np.allclose(share, [want[a, b] for a, b in cells.tolist()])
+    assert np.allclose(fall / fall.sum(), tree.featureImportances.toArray())
+
+
+def test_a_forest_reads_rows_once_whatever_its_trees(spark):
+    jobs = spark.sparkContext.statusTracker()
+    data = spark.range(5000).selectExpr("cast(id % 83 as double) x", "cast(id % 41 as double) y", "cast((id * 7919) % 83 < id % 83 as int) label")
+    spark.sparkContext.setJobGroup("forest", "forest")
+    forest = fit_forest(data, ["x", "y"], F.rand(1), 20, 10, 1, 3)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs.getJobIdsForGroup("forest")) < 10  # not one for each level
+    found = forest.transform(data, each=True).collect()
+    assert len(found) == 5000 and all(len(r.trees) == 20 and abs(np.mean(r.trees) - r.positive) < 1e-9 for r in found)
+    assert np.allclose(forest.score(np.array([[r.x, r.y] for r in found])), [r.positive for r in found])
+    assert np.mean([(r.positive > 0.5) == r.label for r in found]) > 0.7 and abs(forest.importances.sum() - 1) < 1e-9
