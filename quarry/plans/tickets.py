@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
-                                       MultilayerPerceptronClassifier, RandomForestClassifier)
+                                       MultilayerPerceptronClassifier)
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
@@ -184,20 +184,9 @@ def fit_kernel_svm(spark: SparkSession, data_dir: str, landmarks: int = 256, c:
 def fit_bagging(spark: SparkSession, data_dir: str, trees: int = 10) -> DataFrame:
     """Unpruned trees on bootstrap samples using all features; probability is the vote share."""
     train, test = ticket_data(spark, data_dir)
-    rf = RandomForestClassifier(labelCol="label", numTrees=trees, seed=SEED, maxDepth=30, minInstancesPerNode=1,
-                                featureSubsetStrategy="all", subsamplingRate=1.0, bootstrap=True)
-    model = scaled_pipeline(FEATURES, rf, scale=False).fit(train)
-    assembled = model.stages[0].transform(test)
-    forest = model.stages[-1]
-    votes = []
-    for i, tree in enumerate(forest.trees):
-        tree = tree.copy().setFeaturesCol("raw_features").setPredictionCol(f"__p{i}") \
-            .setRawPredictionCol(f"__r{i}").setProbabilityCol(f"__q{i}")
-        assembled = tree.transform(assembled)
-        votes.append(F.col(f"__p{i}"))
-    share = sum(votes, F.lit(0.0)) / F.lit(float(len(votes)))
-    return assembled.select(*ID, "label", share.alias("probability"),
-                            F.when(share >= 0.5, 1).otherwise(0).alias("prediction"))
+    forest = forest_model(train, trees, levels=30, tried=len(FEATURES))
+    votes = forest._replace(shares=(forest.shares > 0.5).astype(float))
+    return _prob_out(votes.transform(test), p=F.col("positive"))
 
 
 def station_model(train: DataFrame, l1_share: float = 0.0):
