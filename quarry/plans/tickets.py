@@ -490,42 +490,37 @@ def local_surrogate(spark: SparkSession, data_dir: str, samples: int = 100, ridg
     """LIME-style weights (Ribeiro et al. 2016) for every test report at once.
 
     Each report gets ``samples`` seeded Gaussian perturbations in standardised
-    feature space; the forest scores them; a kernel-weighted ridge fit per
-    report (one small group each, in ``applyInPandas``) gives the weights.
+    feature space; the forest scores them; a kernel-weighted ridge fit per report
+    gives the weights. A report's perturbations never leave its task, and many fits
+    are solved together.
     """
     train, test = ticket_data(spark, data_dir)
     forest = forest_model(train)
+    forest = forest._replace(shares=forest.shares.mean(axis=0, keepdims=True))  # all that scores need
     stats = train.agg(*[F.avg(c).alias(f"m_{c}") for c in FEATURES],
                       *[F.stddev_pop(c).alias(f"s_{c}") for c in FEATURES]).first()
+    spreads = np.array([stats[f"s_{c}"] or 1.0 for c in FEATURES])
     key = F.concat_ws("|", *[F.col(c).cast("string") for c in ID])
     rows = with_position(test.withColumn("__key", key), "row_id", order=["__key", *FEATURES, "label"])
-    pert = rows.withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
-    for i, c in enumerate(FEATURES):
-        u1 = seeded_uniform(SEED, F.col("row_id"), F.col("j"), F.lit(2 * i)) + F.lit(1e-12)
-        u2 = seeded_uniform(SEED, F.col("row_id"), F.col("j"), F.lit(2 * i + 1))
-        z = F.when(F.col("j") == 0, F.lit(0.0)).otherwise(
-            F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2))
-        s = stats[f"s_{c}"] or 1.0
-        pert = pert.withColumn(f"z_{c}", z).withColumn(c, F.col(c) + z * F.lit(s))
-    scored = forest.transform(pert).select("row_id", *[f"z_{c}" for c in FEATURES],
-                                           F.col("positive").alias("p"))
     width = 0.75 * math.sqrt(len(FEATURES))
-    zcols = [f"z_{c}" for c in FEATURES]
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        z = pdf[zcols].to_numpy(dtype=np.float64)
-        y = pdf["p"].to_numpy(dtype=np.float64)
-        w = np.exp(-(z ** 2).sum(axis=1) / width ** 2)
-        x = np.hstack([np.ones((len(z), 1)), z])
-        reg = ridge * np.eye(x.shape[1])
+
+    def fit(ids: np.ndarray, points: np.ndarray) -> np.ndarray:
+        z = np.stack([np.random.default_rng([SEED, i]).standard_normal((samples, len(FEATURES))) for i in ids])
+        z[:, 0] = 0.0  # the report itself
+        y = forest.score(points[:, None] + z * spreads)
+        x = np.concatenate([np.ones((*z.shape[:2], 1)), z], axis=2)
+        weighted = (x * np.exp(-(z ** 2).sum(axis=2) / width ** 2)[:, :, None]).transpose(0, 2, 1)
+        reg = ridge * np.eye(x.shape[2])
         reg[0, 0] = 0.0
-        beta = np.linalg.solve(x.T @ (x * w[:, None]) + reg, x.T @ (w * y))
-        return pd.DataFrame({"row_id": [int(pdf["row_id"].iloc[0])], "intercept": [beta[0]],
-                             **{f"w_{c}": [beta[i + 1]] for i, c in enumerate(FEATURES)}})
+        return np.linalg.solve(weighted @ x + reg, weighted @ y[:, :, None])[:, :, 0]
+
+    @F.pandas_udf("array<double>")
+    def explain(row_id: pd.Series, *features: pd.Series) -> pd.Series:
+        ids, points = row_id.to_numpy(), np.column_stack(features)
+        return pd.Series([w for k in range(0, len(ids), 1000) for w in fit(ids[k:k + 1000], points[k:k + 1000])])
 
-    schema = "row_id long, intercept double, " + ", ".join(f"w_{c} double" for c in FEATURES)
-    weights = scored.groupBy("row_id").applyInPandas(fit, schema)
-    return rows.join(weights, "row_id").select(*ID, "intercept", *[f"w_{c}" for c in FEATURES])
+    return rows.select(*ID, explain("row_id", *FEATURES).alias("w")).select(
+        *ID, F.col("w")[0].alias("intercept"), *[F.col("w")[i + 1].alias(f"w_{c}") for i, c in enumerate(FEATURES)])
 
 
 def decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:

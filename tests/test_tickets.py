@@ -94,3 +94,22 @@ def test_large_training_data_is_spread_over_more_partitions(spark):
     rows = spark.range(0, 1_000, 1, 2)
     assert t.spread(rows, 100).rdd.getNumPartitions() == 10 and t.spread(rows, 100).count() == 1_000
     assert t.spread(rows, 500).rdd.getNumPartitions() == 2
+
+
+def test_forest_queries_keep_their_bounds(spark, data_root):
+    d = f"{data_root}/sf0.1"
+    forest, bagging = t.fit_forest(spark, d), t.fit_bagging(spark, d)
+    assert M.roc_auc(forest, "label", "probability") >= 0.80 and M.roc_auc(bagging, "label", "probability") >= 0.72
+    assert {round(r.probability * 10, 6) for r in bagging.collect()} <= set(range(11))
+    drops = {r.feature: r.mean_drop for r in t.permutation_importance(spark, d).collect()}
+    assert min(drops["latencyaverage"], drops["rssi"]) > max(drops["throughputactiveaverage"], 0.02)
+
+
+def test_reports_are_explained_without_a_group_for_each(spark, sf001, capsys):
+    found = t.local_surrogate(spark, sf001)
+    found.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
+    rows = found.collect()
+    assert len(rows) == t.ticket_data(spark, sf001)[1].count()
+    # Latency makes tickets likelier, and a strong signal makes them rarer.
+    assert sum(r.w_latencyaverage for r in rows) > 0 > sum(r.w_rssi for r in rows)
