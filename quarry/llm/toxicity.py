@@ -42,6 +42,8 @@ DENSE = 512
 TOGETHER = 256
 #: Examples whose largest weights are kept together, so that a search can skip them all.
 BLOCK = 64
+#: Examples that are sorted into lists at once.
+AT_ONCE = 1000
 #: Assumed examples for each of five votes, which steady the calibration.
 PRIOR = 10.0
 
@@ -101,25 +103,43 @@ class Examples:
 
     @cached_property
     def index(self) -> Index:
-        """Blocks hold examples with the same label and the same most frequent terms, which are mostly of one language."""
-        counts = np.bincount(self.terms, minlength=self.size)
+        """Blocks hold examples with the same label and the same most frequent terms, which are mostly of one language.
+
+        Some examples at a time are sorted into the lists, as each task's process does this.
+        """
+        counts = np.zeros(self.size, np.int64)
+        for _, terms, _ in self.parts():
+            counts += np.bincount(terms, minlength=self.size)
         often = np.argsort(-counts, kind="stable")[:DENSE]
         row = np.full(self.size, -1, np.int32)
         row[often] = np.arange(len(often))
-        owner = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
-        dense = row[self.terms] >= 0
         heads = np.zeros((len(self.sizes), 16), bool)
-        first = dense & (row[self.terms] < 16)
-        heads[owner[first], row[self.terms[first]]] = True
+        for owner, terms, _ in self.parts():
+            first = (row[terms] >= 0) & (row[terms] < 16)
+            heads[owner[first], row[terms[first]]] = True
         order = np.lexsort((*heads.T[::-1], self.labels))
-        place = np.argsort(order).astype(np.int32)[owner]
-        matrix = np.zeros((len(order), len(often)), np.float32)
-        matrix[place[dense], row[self.terms[dense]]] = self.weights[dense]
-        rest = np.flatnonzero(~dense)
-        rest = rest[np.argsort(self.terms[rest], kind="stable")]
+        place = np.argsort(order).astype(np.int32)
         counts[often] = 0
-        return Index(order, row, matrix, np.maximum.reduceat(matrix, np.arange(0, len(order), BLOCK)),
-                     np.cumsum(counts) - counts, counts, place[rest], self.weights[rest])
+        starts = np.cumsum(counts) - counts
+        matrix = np.zeros((len(order), len(often)), np.float32)
+        places, listed, free = np.empty(counts.sum(), np.int32), np.empty(counts.sum(), np.float32), starts.copy()
+        for owner, terms, weights in self.parts():
+            dense = row[terms] >= 0
+            matrix[place[owner[dense]], row[terms[dense]]] = weights[dense]
+            rest = np.flatnonzero(~dense)
+            rest = rest[np.argsort(terms[rest], kind="stable")]
+            found, sizes = np.unique(terms[rest], return_counts=True)
+            at = ranges(free[found], sizes)
+            places[at], listed[at] = place[owner[rest]], weights[rest]
+            free[found] += sizes
+        return Index(order, row, matrix, np.maximum.reduceat(matrix, np.arange(0, len(order), BLOCK)), starts, counts, places, listed)
+
+    def parts(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The number of the example, the term and the weight of all entries, those of AT_ONCE examples at a time."""
+        ends = np.append(0, np.cumsum(self.sizes))
+        for a in range(0, len(self.sizes), AT_ONCE):
+            b = min(a + AT_ONCE, len(self.sizes))
+            yield np.repeat(np.arange(a, b), self.sizes[a:b]), self.terms[ends[a]:ends[b]], self.weights[ends[a]:ends[b]]
 
     def open_blocks(self, frequent: np.ndarray, vectors: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         """Which blocks may hold one of the nearest examples of each vector, and the products without the ``frequent`` terms.
