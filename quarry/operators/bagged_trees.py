@@ -140,14 +140,18 @@ class Forest(NamedTuple):
 
     def transform(self, rows: DataFrame, each: bool = False) -> DataFrame:
         """``rows`` with ``positive``, the mean share of the trees; ``each`` adds the array ``trees`` with those of all."""
+        return self.score_bins(binned(rows, self.features, self.bounds), each).drop("bins")
+
+    def score_bins(self, rows: DataFrame, each: bool = False) -> DataFrame:
+        """The same for rows whose features are given as ``bins``, see binned()."""
         table = pd.DataFrame({"__cell": np.arange(self.shares.shape[1]), "positive": self.shares.mean(axis=0)})
         if each:
             table["trees"] = self.shares.T.tolist()
         cell = F.lit(0).cast("long")
         for k, bounds in enumerate(self.bounds):
             cell = cell * (len(bounds) - 1) + F.col("bins")[k]
-        placed = binned(rows, self.features, self.bounds).withColumn("__cell", cell).drop("bins")
-        return placed.join(F.broadcast(rows.sparkSession.createDataFrame(table)), "__cell").drop("__cell")
+        return rows.withColumn("__cell", cell).join(
+            F.broadcast(rows.sparkSession.createDataFrame(table)), "__cell").drop("__cell")
 
 
 def fit_forest(rows: DataFrame, features: list[str], draw: Column, trees: int, levels: int, tried: int, seed: int) -> Forest:

@@ -111,10 +111,14 @@ def class_report(df: DataFrame, actual: str, predicted: str, classes: Sequence[s
     return spark.createDataFrame(rows, "name string, precision double, recall double, f1 double, support bigint")
 
 
-def grouped_roc_auc(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
-    """ROC AUC per group (ties counting half), from per-(group, score) class counts."""
+def grouped_roc_auc(df: DataFrame, group: str, label: str, score: str, count: str | None = None) -> DataFrame:
+    """ROC AUC per group (ties counting half), from per-(group, score) class counts.
+
+    With ``count``, a row stands for as many equal ones as that column says.
+    """
+    n = F.col(count) if count else F.lit(1)
     grouped = df.groupBy(group, F.col(score).cast("double").alias("s")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+        F.sum(F.when(F.col(label) == 1, n).otherwise(0)).alias("pos"), F.sum(F.when(F.col(label) == 0, n).otherwise(0)).alias("neg"))
     # Running totals go on from one group to the next; a group's smallest one is what came before it.
     cum = prefix_sums(grouped.withColumn("place", F.struct(group, "s")), "place", ["neg"])
     wins = F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") * 0.5)) - F.sum("pos") * F.min("neg_before")

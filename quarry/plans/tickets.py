@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import seeded_hash, seeded_uniform
 from quarry.operators import metrics as M
-from quarry.operators.bagged_trees import Forest, fit_forest as grow_forest
+from quarry.operators.bagged_trees import Forest, binned, fit_forest as grow_forest
 from quarry.operators.models import (c_to_reg, margin, positive_probability, save_pipeline,
                                      scaled_pipeline, tree_leaf_rules)
 from quarry.operators.position import with_position
@@ -430,39 +430,47 @@ def grid_search(spark: SparkSession, data_dir: str, folds: int = 3, model_path:
 def permutation_importance(spark: SparkSession, data_dir: str, repeats: int = 5) -> DataFrame:
     """Drop in test AUC when one feature is permuted among the test rows (Breiman 2001).
 
-    All feature-and-repeat permutations are built in one pass: each copy of
-    the feature's values is ordered by its own seeded hash (one distributed
-    range sort over all copies), paired with the rows by position, scored by
-    the forest in a single transform, and the AUC of every copy comes from one
-    grouped rank-sum.
+    Each copy of a feature's values is put in the order of its own seeded hash and dealt
+    to the rows by position, all copies in one pass. The forest sees only the bins of
+    values, so these are dealt, and it scores each kind of row once: its AUC needs no more
+    than the number of rows of a kind.
     """
     train, test = ticket_data(spark, data_dir)
     model = forest_model(train)
     key = F.concat_ws("|", *[F.col(c).cast("string") for c in ID])
-    base = checkpoint(with_position(test.withColumn("__key", key), "__pos", order=["__key", *FEATURES, "label"]))
-    n = base.count()
-    groups = [(gi * repeats + r, f, r) for gi, f in enumerate(FEATURES) for r in range(repeats)]
-    copies = None
-    for gid, f, r in groups:
-        c = base.select(F.lit(gid).alias("gid"), "__pos", F.col(f).alias("__v"),
-                        seeded_hash(SEED, F.lit(f), F.lit(r), F.col("__key"), F.col("__pos")).alias("__h"))
-        copies = c if copies is None else copies.unionByName(c)
-    ranked = with_position(copies, "__g", order=["gid", "__h", "__pos"])
-    shuffled = ranked.select("gid", (F.col("__g") - F.col("gid") * F.lit(n)).alias("__pos"), "__v")
-    perm = shuffled.join(base, "__pos")
-    for gi, f in enumerate(FEATURES):
-        mine = (F.col("gid") >= gi * repeats) & (F.col("gid") < (gi + 1) * repeats)
-        perm = perm.withColumn(f, F.when(mine, F.col("__v")).otherwise(F.col(f)))
-    scored = model.transform(perm.drop("__v")).select("gid", "label", F.col("positive").alias("p"))
-    aucs = {r["gid"]: r["auc"] for r in M.grouped_roc_auc(scored, "gid", "label", "p").collect()}
-    baseline = M.roc_auc(model.transform(base).select("label", F.col("positive").alias("p")), "label", "p")
+    rows = with_position(test.withColumn("key", key), "position", order=["key", *FEATURES, "label"])
+    hashes = [seeded_hash(SEED, F.lit(f), F.lit(r), F.col("key"), F.col("position")) for f in FEATURES for r in range(repeats)]
+    base = checkpoint(binned(rows, FEATURES, model.bounds).select("position", "bins", "label", F.array(*hashes).alias("hashes")))
+    feature = F.floor(F.col("copy") / repeats).cast("int")
+    copies = base.select("position", "bins", F.posexplode("hashes").alias("copy", "hash")).select(
+        "copy", "hash", "position", F.get("bins", feature).alias("value"))
+    dealt = _by_hash(copies, base.count()).select("copy", F.col("place").alias("position"), "value")
+    permuted = dealt.join(base.select("position", "bins", "label"), "position").select("copy", "label", F.array(
+        *[F.when(feature == k, F.col("value")).otherwise(F.col("bins")[k]) for k in range(len(FEATURES))]).alias("bins"))
+    as_is = base.select(F.lit(-1).alias("copy"), "label", "bins")
+    kinds = union_all(*[r.groupBy("copy", "label", "bins").agg(F.count("*").alias("n")) for r in (as_is, permuted)])
+    aucs = {r["copy"]: r["auc"] for r in M.grouped_roc_auc(model.score_bins(kinds), "copy", "label", "positive", "n").collect()}
     out = []
-    for gi, f in enumerate(FEATURES):
-        drops = [baseline - aucs[gi * repeats + r] for r in range(repeats)]
+    for k, f in enumerate(FEATURES):
+        drops = [aucs[-1] - aucs[k * repeats + r] for r in range(repeats)]
         out.append((f, float(np.mean(drops)), float(np.std(drops, ddof=1)) if len(drops) > 1 else 0.0))
     return spark.createDataFrame(out, "feature string, mean_drop double, std_drop double")
 
 
+def _by_hash(copies: DataFrame, size: int, most: int = 100_000) -> DataFrame:
+    """``copies`` with ``place``, from 1: that of a row in its ``copy`` by ``hash`` and then ``position``.
+
+    Each copy has ``size`` rows. A 32-bit hash says by itself in which part of about ``most`` rows
+    a row is, so parts are sorted apart, and places go on from the number of rows in those before.
+    """
+    parted = copies.withColumn("part", F.shiftright(F.col("hash") * math.ceil(size / most), 32))
+    before = Window.partitionBy("copy").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parted.groupBy("copy", "part").count().select("copy", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("copy", "part").orderBy("hash", "position"))
+    return parted.withColumn("place", within).join(F.broadcast(starts), ["copy", "part"]).withColumn(
+        "place", F.col("start") + F.col("place")).drop("part", "start")
+
+
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = ticket_data(spark, data_dir)
     model = forest_model(train)

@@ -90,6 +90,21 @@ def test_grouped_auc_equals_that_of_each_group(spark):
     assert found == {g: pytest.approx(M.roc_auc(df.where(f"g = {g}"), "y", "s")) for g in range(3)} | {3: None}
 
 
+def test_counted_rows_have_the_auc_of_single_ones(spark):
+    rows = [(k % 2, k * k * 7 % 13 % 3, float(k * k % 11)) for k in range(200)]
+    single = spark.createDataFrame(rows, "g int, y int, s double")
+    counted = single.groupBy("g", "y", "s").count()
+    assert sorted(M.grouped_roc_auc(counted, "g", "y", "s", "count").collect()) == sorted(M.grouped_roc_auc(single, "g", "y", "s").collect())
+
+
+def test_places_by_hash_go_on_from_part_to_part(spark):
+    rows = [(c, (k * 2654435761 + c * 97) % 2**32 // 2**24 * 2**24, k) for c in range(3) for k in range(1, 301)]  # some hashes are equal
+    found = t._by_hash(spark.createDataFrame(rows, "copy int, hash long, position long"), 300, most=40).collect()
+    places = {c: [r.position for r in sorted(found, key=lambda r: r.place) if r.copy == c] for c in range(3)}
+    assert places == {c: [p for _, _, p in sorted(r for r in rows if r[0] == c)] for c in range(3)}
+    assert sorted(r.place for r in found) == sorted([*range(1, 301)] * 3)
+
+
 def test_large_training_data_is_spread_over_more_partitions(spark):
     rows = spark.range(0, 1_000, 1, 2)
     assert t.spread(rows, 100).rdd.getNumPartitions() == 10 and t.spread(rows, 100).count() == 1_000
