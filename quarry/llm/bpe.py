@@ -35,10 +35,10 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEPARATORS = re.compile("[\x1c-\x1f]")
 NEVER = np.int64(1 << 40)
 #: Memory for words that a task has met since it last forgot the ones before, and what one takes besides its letters.
-KNOWN_BYTES = 32 << 20
+KNOWN_BYTES = 16 << 20
 WORD_BYTES = 200
-#: Text that is encoded at once.
-BLOCK_BYTES = 4 << 20
+#: Text that is encoded at once, which takes some 20 times its memory.
+BLOCK_BYTES = 1 << 20
 #: Longer words are merged with a queue, whose time doesn't grow with the square of the length.
 SHORT = 64
 NO_MERGE = (1 << 40, 0)

@@ -192,6 +192,7 @@ def _compare(rows: DataFrame, width: int, work: Callable) -> DataFrame:
             members = group.slice(start, end - start)
             sets = shingle_sets(members.column("text").combine_chunks(), width)
             found += work(members.column("id").to_numpy(), sets, members.column("flag").to_numpy())
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     return rows.select("id", "root", "text", "flag", F.explode("units").alias("unit")).groupBy("unit").applyInArrow(compare, "a long, b long")

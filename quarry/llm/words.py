@@ -115,7 +115,12 @@ def blocks(texts: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], text: str, most_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches cut by blocks()."""
+    """The same rows in batches cut by blocks().
+
+    What Arrow has freed meanwhile goes back to the system after each batch. Workers outlive
+    their tasks, and would keep it from whatever else runs beside them.
+    """
     for batch in batches:
         for part in blocks(batch.column(text), most_bytes):
             yield batch.slice(part.start, part.stop - part.start)
+        pa.default_memory_pool().release_unused()
