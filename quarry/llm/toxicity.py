@@ -51,9 +51,9 @@ PRIOR = 10.0
 def count_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of each text's distinct words, how often each is there, and where each text begins among them."""
     words = find_words(texts, caseless=True, plain=True)
-    owner = words.owner()
-    order = np.lexsort((words.hashes, owner))
-    hashes, owner = words.hashes[order], owner[order]
+    hashes, owner = words.hashes, words.owner()
+    for a, b in zip(words.first[:-1], words.first[1:]):
+        hashes[a:b].sort()
     first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[:len(hashes)])
     return hashes[first], np.diff(np.append(first, len(hashes))), np.searchsorted(owner[first], np.arange(len(texts) + 1))
 
@@ -63,6 +63,18 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def leaders(products: np.ndarray, tops: np.ndarray) -> np.ndarray:
+    """Places of the NEAREST largest products; all if there are fewer.
+
+    ``tops`` has the largest product of each block. So many blocks each have a product that reaches the
+    least of their tops, so that smaller ones need no sorting.
+    """
+    if len(products) <= NEAREST:
+        return np.arange(len(products))
+    places = np.flatnonzero(products >= np.partition(tops, -NEAREST)[-NEAREST]) if len(tops) >= NEAREST else np.arange(len(products))
+    return places[np.argpartition(products[places], -NEAREST)[-NEAREST:]]
+
+
 class Vocabulary(NamedTuple):
     """Sorted hashes of the words that all tasks know, and their weights. ``documents`` were counted."""
 
@@ -157,9 +169,10 @@ class Examples:
             at = ranges(ix.starts[terms], sizes)
             np.add.at(found, ix.places[at], np.repeat(weights.astype(np.float32), sizes) * ix.weights[at])
             if len(found) > NEAREST:
-                lead = np.argpartition(found, -NEAREST)[-NEAREST:]
+                tops = np.maximum.reduceat(found, cuts)
+                lead = leaders(found, tops)
                 least = (found[lead] + ix.matrix[lead] @ frequent[k]).min()
-                wanted[k] = (np.maximum.reduceat(found, cuts) + bounds[k]) * np.float32(1 + 1e-4) >= least
+                wanted[k] = (tops + bounds[k]) * np.float32(1 + 1e-4) >= least
         return wanted, products
 
     def columns(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -179,6 +192,7 @@ class Examples:
         """
         ix, frequent = self.index, self.columns(vectors)
         order = np.lexsort((frequent[:, :16] > 0).T[::-1])
+        cuts = np.arange(0, len(ix.order), BLOCK)
         found = [None] * len(vectors)
         for part in (order[k:k + TOGETHER] for k in range(0, len(order), TOGETHER)):
             wanted, together = self.open_blocks(frequent[part], [vectors[k] for k in part])
@@ -187,8 +201,7 @@ class Examples:
                 together[rows, there] += frequent[part[rows]] @ ix.matrix[there].T
             for k, products in zip(part.tolist(), together):
                 weights = vectors[k][1]
-                last = max(len(products) - NEAREST, 0)
-                least = np.partition(products, last)[last] * np.float32(1 - 1e-5)
+                least = products[leaders(products, np.maximum.reduceat(products, cuts))].min() * np.float32(1 - 1e-5)
                 best = np.flatnonzero(products >= least if least > 0 else products > 0)
                 numbers = ix.order[best]
                 chosen = np.lexsort((numbers, -(products[best] / np.sqrt(weights @ weights)).round(6)))[:NEAREST]

@@ -1,8 +1,10 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
-from quarry.llm.toxicity import Examples
+from quarry.llm import toxicity
+from quarry.llm.toxicity import Examples, count_terms
 
 
 def test_lists_of_examples_take_little_more_memory_than_they_hold():
@@ -22,3 +24,25 @@ def test_lists_of_examples_take_little_more_memory_than_they_hold():
             else:
                 own = slice(index.starts[term], index.starts[term] + index.counts[term])
                 assert index.weights[own][index.places[own] == place[k]].tolist() == [weight]
+
+
+def test_only_products_that_can_lead_are_sorted(monkeypatch):
+    rng, sizes = np.random.default_rng(4), []
+    partition = np.argpartition
+    monkeypatch.setattr(np, "argpartition", lambda values, k: sizes.append(len(values)) or partition(values, k))
+    for n, distinct in ((5000, 10**9), (5000, 40), (5000, 1), (700, 10**9), (15, 9), (1, 1)):  # with ties, and with few blocks
+        products = rng.integers(0, distinct, n).astype(np.float32)
+        found = toxicity.leaders(products, np.maximum.reduceat(products, np.arange(0, n, toxicity.BLOCK)))
+        assert len(set(found.tolist())) == len(found) == min(n, toxicity.NEAREST)
+        assert sorted(products[found]) == sorted(products)[-toxicity.NEAREST:]
+    assert sizes[0] < 100
+
+
+def test_words_of_each_text_are_counted():
+    texts = ["b a, B c", None, "", "a", "c b a b"]
+    terms, counts, cuts = count_terms(pa.array(texts))
+    assert cuts.tolist() == [0, 3, 3, 3, 4, 7]
+    assert all((np.diff(terms[a:b].astype(object)) > 0).all() for a, b in zip(cuts[:-1], cuts[1:]))
+    assert dict(zip(terms[:3].tolist(), counts[:3].tolist())) == dict(zip(terms[4:].tolist(), counts[4:].tolist()))
+    assert sorted(counts[:3].tolist()) == [1, 1, 2] and terms[3] in terms[:3]
+    assert [len(x) for x in count_terms(pa.array([None, ""]))] == [0, 0, 3]
